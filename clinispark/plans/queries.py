@@ -365,3 +365,51 @@ def reconcile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     ct = _clean(spark, tables_dir)
     return R.reconcile(ct.patients, ct.admissions, ct.labs, ct.prescriptions,
                        _store(spark, tables_dir), _registry(spark, tables_dir), k=10)
+
+
+# --------------------------------------------------------------------------- streaming
+def daily_lab_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lab results and admissions per filing day, from lab events read as a stream."""
+    from clinispark.streaming.jobs import daily_lab_arrivals as run
+    return run(spark, table_path(tables_dir, "hosp_labevents"), fresh_dir(spark, "daily-labs"))
+
+
+def late_lab_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lab results filed after their admission's document was stored (lab events as a stream)."""
+    from clinispark.streaming.jobs import late_lab_results as run
+    return run(spark, table_path(tables_dir, "hosp_labevents"), _store(spark, tables_dir),
+               fresh_dir(spark, "late-labs"))
+
+
+def streaming_load_completed_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous load of completed admissions; receipts of the documents it stored."""
+    from clinispark.streaming.jobs import load_completed_admissions as run
+    registry, store = _writable(spark, tables_dir)
+    return run(spark, table_path(tables_dir, "hosp_admissions"), _clean(spark, tables_dir),
+               registry, store, fresh_dir(spark, "stream-load"))
+
+
+# --------------------------------------------------------------------------- remote server
+#: Base address used by the dry-run queries; nothing is sent there.
+DRY_RUN_ENDPOINT = "https://ehr.invalid/ehrbase/rest/openehr/v1"
+
+
+def post_compositions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run of posting every not-yet-stored document: one receipt per request."""
+    from clinispark.sources.rest import DryRunTransport
+    from clinispark.sources.rest import post_compositions as post
+    ct = _clean(spark, tables_dir)
+    registry = J.assign_ehr_ids(ct.patients, _registry(spark, tables_dir))
+    candidates = jobs.load_candidates(ct, _store(spark, tables_dir), registry)
+    docs = jobs.new_documents(ct, candidates).select(
+        "ehr_id", "admission_id", "composition")
+    return post(docs, DRY_RUN_ENDPOINT, DryRunTransport())
+
+
+def provision_ehrs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run of creating a remote EHR for each clean patient without a registry row."""
+    from clinispark.sources.rest import DryRunTransport
+    from clinispark.sources.rest import provision_ehrs as provision
+    ct = _clean(spark, tables_dir)
+    gaps = A.registry_gaps(ct.patients, ct.admissions, _registry(spark, tables_dir))
+    return provision(gaps, DRY_RUN_ENDPOINT, DryRunTransport())
