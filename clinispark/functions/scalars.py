@@ -18,7 +18,8 @@ _PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 #: A number as Python's ``float()`` reads it from text, exponent allowed.
 _FLOAT_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _LEADING_FLOAT = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)(\s|$)"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+#: A zone suffix ('Z', '+05:30', '-0800') directly after a time of day.
+_ZONE_SUFFIX = r"(\d{2}:\d{2}(:\d{2})?)(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def _c(col) -> Column:
@@ -80,7 +81,7 @@ def comparable_timestamp(col) -> Column:
     """
     text = strip_text(_c(col))
     no_frac = F.substring_index(text, ".", 1)
-    no_zone = F.regexp_replace(no_frac, _ZONE_SUFFIX, "")
+    no_zone = F.regexp_replace(no_frac, _ZONE_SUFFIX, "$1")
     return iso_seconds(parse_timestamp(no_zone))
 
 
