@@ -94,7 +94,7 @@ def read_csv(spark: SparkSession, path: str, columns: list[str], null_tokens=(""
     if len(files) <= MAX_BROADCAST_FILES:
         ranks = F.broadcast(ranks)
     out = out.join(ranks, "_file")
-    key = (F.col("_rank").cast("decimal(38,0)") * F.lit(10 ** 25).cast("decimal(38,0)")
-           + F.col("_block").cast("decimal(38,0)") * F.lit(10 ** 12).cast("decimal(38,0)")
+    key = (F.col("_rank").cast("decimal(38,0)") * F.lit(str(10 ** 25)).cast("decimal(38,0)")
+           + F.col("_block").cast("decimal(38,0)") * F.lit(str(10 ** 12)).cast("decimal(38,0)")
            + F.col("_pos").cast("decimal(38,0)"))
     return out.withColumn(ORD, key.cast("decimal(38,0)")).drop("_file", "_block", "_pos", "_rank")
