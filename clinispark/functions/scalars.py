@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Surrounding white space in the Unicode sense (spaces, tabs, newlines, NBSP ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+#: The characters Python's str.strip() removes: ASCII white space and separators,
+#: NEL, no-break space, the Unicode space separators, line and paragraph separators.
+_SPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003"
+                "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 #: ISO-style date or date-time: space or T separator, optional seconds and fraction.
 _ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 #: A plain decimal number: optional sign, digits with an optional fraction, no exponent.
@@ -28,7 +30,7 @@ def _c(col) -> Column:
 
 def strip_text(col) -> Column:
     """Remove surrounding Unicode white space; null stays null, blank becomes empty."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    return F.btrim(_c(col), F.lit(_SPACE_CHARS))
 
 
 def fold_case(col, mode: str = "lower") -> Column:
@@ -90,34 +92,22 @@ def number_text(col) -> Column:
 
     Spark writes 1.0E7 and 1.0E-4 where Python writes 10000000.0 and 0.0001;
     Python switches to exponent form only below 1e-4 or from 1e16 (1e-05, 1e+16).
+    In the plain range the double goes through a decimal, which keeps its
+    shortest digits; in the exponent range Spark's mantissa is reused.
     """
-    s = _c(col).cast("string")
-    neg = s.startswith("-")
-    body = F.regexp_replace(s, "^-", "")
-    mant = F.substring_index(body, "E", 1)
-    exp = F.substring_index(body, "E", -1).try_cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    n = F.length(digits)
-    sci = F.concat(
-        F.substring(digits, 1, 1),
-        F.when(n > 1, F.concat(F.lit("."), F.substring(digits, 2, 1 << 20))).otherwise(F.lit("")),
-        F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    large = F.when(
-        n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0"))
-    ).otherwise(F.concat(F.substring(digits, 1, exp + 1), F.lit("."),
-                         F.substring(digits, exp + 2, 1 << 20)))
-    formatted = (F.when(~body.contains("E"), body)
-                 .when((exp >= 16) | (exp < -4), sci)
-                 .when(exp < 0, small)
-                 .otherwise(large))
-    signed = F.when(neg, F.concat(F.lit("-"), formatted)).otherwise(formatted)
-    return (F.when(s == "NaN", F.lit("nan"))
-            .when(s == "Infinity", F.lit("inf"))
-            .when(s == "-Infinity", F.lit("-inf"))
-            .otherwise(signed))
+    x = _c(col).cast("double")
+    s = x.cast("string")
+    plain = F.rtrim(x.cast("decimal(38,22)").cast("string"), F.lit("0"))
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    mant = F.regexp_replace(F.substring_index(s, "E", 1), r"\.0$", "")
+    exp = F.substring_index(s, "E", -1).try_cast("int")
+    sci = F.concat(mant, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+                   F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    ax = F.abs(x)
+    return (F.when(F.isnan(x) | (ax == float("inf")), F.lower(F.regexp_replace(s, "inity", "")))
+            .when(s == "-0.0", s)
+            .when((ax >= 1e16) | ((ax < 1e-4) & (ax > 0)), sci)
+            .otherwise(plain))
 
 
 def _present(col) -> Column:
