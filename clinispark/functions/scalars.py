@@ -90,23 +90,26 @@ def comparable_timestamp(col) -> Column:
 def number_text(col) -> Column:
     """A double as Python prints it: shortest round-trip digits, '.0' on whole values.
 
-    Spark writes 1.0E7 and 1.0E-4 where Python writes 10000000.0 and 0.0001;
-    Python switches to exponent form only below 1e-4 or from 1e16 (1e-05, 1e+16).
-    In the plain range the double goes through a decimal, which keeps its
-    shortest digits; in the exponent range Spark's mantissa is reused.
+    The digits are the shortest of the 15-, 16- and 17-significant-digit
+    renderings that reads back as the same double (Python's rule).  They are
+    then laid out plain (330.0, 0.0001) or, below 1e-4 and from 1e16, in
+    exponent form with a signed two-digit exponent (1e-05, 1e+16).
     """
     x = _c(col).cast("double")
-    s = x.cast("string")
-    plain = F.rtrim(x.cast("decimal(38,22)").cast("string"), F.lit("0"))
+    fixed = [F.format_string(f"%.{p}e", x) for p in (14, 15)]
+    digits = (F.when(fixed[0].try_cast("double") == x, fixed[0])
+              .when(fixed[1].try_cast("double") == x, fixed[1])
+              .otherwise(F.format_string("%.16e", x)))
+    mant = F.regexp_replace(F.substring_index(digits, "e", 1), r"\.?0+$", "")
+    sci = F.concat(mant, F.lit("e"), F.substring_index(digits, "e", -1))
+    plain = F.rtrim(digits.try_cast("decimal(38,22)").cast("string"), F.lit("0"))
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    mant = F.regexp_replace(F.substring_index(s, "E", 1), r"\.0$", "")
-    exp = F.substring_index(s, "E", -1).try_cast("int")
-    sci = F.concat(mant, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(exp).cast("string"), 2, "0"))
     ax = F.abs(x)
-    return (F.when(F.isnan(x) | (ax == float("inf")), F.lower(F.regexp_replace(s, "inity", "")))
-            .when(s == "-0.0", s)
-            .when((ax >= 1e16) | ((ax < 1e-4) & (ax > 0)), sci)
+    s = x.cast("string")
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(x) | (ax == float("inf")), F.lower(F.regexp_replace(s, "inity", "")))
+            .when(x == 0, F.when(s.startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
+            .when((ax >= 1e16) | (ax < 1e-4), sci)
             .otherwise(plain))
 
 
