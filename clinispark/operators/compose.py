@@ -48,16 +48,20 @@ DEFAULT_PROFILE = DocumentProfile()
 
 # --------------------------------------------------------------------------- node helpers
 def _mk(schema: StructType, **values) -> Column:
-    """A struct of exactly ``schema``'s fields, in order; absent fields are typed nulls."""
+    """A struct of exactly ``schema``'s fields, in order; absent fields are typed nulls.
+
+    Given values are text or structs built by this function, so they already
+    have the field's type and need no cast; only the nulls are typed.
+    """
     cols = []
     for field in schema.fields:
         value = values.get(field.name)
         if value is None:
             col = F.lit(None).cast(field.dataType)
         elif isinstance(value, Column):
-            col = value.cast(field.dataType)
+            col = value
         else:
-            col = F.lit(value).cast(field.dataType)
+            col = F.lit(value)
         cols.append(col.alias(field.name))
     return F.struct(*cols)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinispark.operators.extract import flatten_elements, parsed_documents
+from clinispark.operators.extract import ELEMENT_SCHEMA, flatten_elements, parsed_documents
 from clinispark.schemas import ENCOUNTER_TEMPLATE, LAB_ARCHETYPE, MEDICATION_ARCHETYPE
 
 #: Constraint tables above this many rows are joined without a broadcast.
@@ -34,7 +34,7 @@ def missing_mandatory_nodes(store: DataFrame, template_id: str = ENCOUNTER_TEMPL
     activity whose description holds a number of 'at0070' (Medication item)
     elements other than 1.  Positions are 0-based.
     """
-    docs = parsed_documents(store, template_id)
+    docs = parsed_documents(store, template_id, schema=ELEMENT_SCHEMA)
     entries = docs.select("composition_id",
                           F.posexplode("_doc.content").alias("entry_pos", "entry"))
 
@@ -131,7 +131,7 @@ def conformance_violations(store: DataFrame, constraints: DataFrame,
     too_few = out(too_few, "too_few", F.col("occ_min"), F.col("n"))
 
     # Document-level rules: entry occurrences, non-empty content, lab event times, category code.
-    parsed = parsed_documents(docs, None)
+    parsed = parsed_documents(docs, None, schema=ELEMENT_SCHEMA)
     content = F.col("_doc.content")
     per_doc = parsed.select(
         "composition_id", F.col("_doc.category.defining_code.code_string").alias("category"),

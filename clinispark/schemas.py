@@ -131,3 +131,22 @@ LAB_ARCHETYPE = "openEHR-EHR-OBSERVATION.laboratory_test_result.v1"
 MEDICATION_ARCHETYPE = "openEHR-EHR-INSTRUCTION.medication_order.v3"
 ENCOUNTER_ARCHETYPE = "openEHR-EHR-COMPOSITION.encounter.v1"
 ENCOUNTER_TEMPLATE = "Inpatient_Encounter"
+
+
+def prune(schema: StructType, paths: list[str]) -> StructType:
+    """The part of ``schema`` reached by dotted ``paths`` (arrays are stepped through).
+
+    Parsing JSON with a pruned schema lets the reader skip every other field.
+    """
+    def keep(dtype, rest: list[list[str]]):
+        if isinstance(dtype, ArrayType):
+            return ArrayType(keep(dtype.elementType, rest), dtype.containsNull)
+        if not isinstance(dtype, StructType) or any(not r for r in rest):
+            return dtype
+        fields = []
+        for f in dtype.fields:
+            sub = [r[1:] for r in rest if r[0] == f.name]
+            if sub:
+                fields.append(StructField(f.name, keep(f.dataType, sub), True))
+        return StructType(fields)
+    return keep(schema, [p.split(".") for p in paths])
