@@ -56,15 +56,21 @@ def source_totals(patients: DataFrame, admissions: DataFrame, labs: DataFrame,
     ])
 
 
-def approx_source_totals(patients: DataFrame, admissions: DataFrame, labs: DataFrame,
-                         prescriptions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """As :func:`source_totals`, with HyperLogLog++ distinct counts (relative s.d. ``rsd``).
+def approx_distinct(col: str, lg_k: int = 16):
+    """Distinct non-null count from a mergeable HLL sketch with 2^lg_k buckets.
 
-    A single pass with fixed-size sketches instead of a shuffle of every id.
+    The relative standard error is about 1.04 / sqrt(2^lg_k) (0.4% for the
+    default); partial sketches are merged instead of shuffling every id.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_source_totals(patients: DataFrame, admissions: DataFrame, labs: DataFrame,
+                         prescriptions: DataFrame, lg_k: int = 16) -> DataFrame:
+    """As :func:`source_totals`, with sketch-based distinct patient and admission counts."""
     return _entity_rows([
-        ("patients", patients.agg(F.approx_count_distinct("patient_id", rsd).alias("n"))),
-        ("admissions", admissions.agg(F.approx_count_distinct("admission_id", rsd).alias("n"))),
+        ("patients", patients.agg(approx_distinct("patient_id", lg_k).alias("n"))),
+        ("admissions", admissions.agg(approx_distinct("admission_id", lg_k).alias("n"))),
         ("labs", labs.agg(F.count(F.lit(1)).alias("n"))),
         ("prescriptions", prescriptions.agg(F.count(F.lit(1)).alias("n"))),
     ])
