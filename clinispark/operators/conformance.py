@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinispark.operators.extract import ELEMENT_SCHEMA, flatten_elements, parsed_documents
-from clinispark.schemas import ENCOUNTER_TEMPLATE, LAB_ARCHETYPE, MEDICATION_ARCHETYPE
+from clinispark.operators.extract import _ITEM_FIELDS, ELEMENT_SCHEMA, parsed_documents
+from clinispark.schemas import (
+    DOCUMENT,
+    ENCOUNTER_ARCHETYPE,
+    ENCOUNTER_TEMPLATE,
+    LAB_ARCHETYPE,
+    MEDICATION_ARCHETYPE,
+    prune,
+)
 
 #: Constraint tables above this many rows are joined without a broadcast.
 MAX_BROADCAST_CONSTRAINTS = 100_000
@@ -64,122 +71,170 @@ def missing_mandatory_nodes(store: DataFrame, template_id: str = ENCOUNTER_TEMPL
             .select("composition_id", "entry_pos", "f.child_pos", "f.node", "f.n_found"))
 
 
-def _parent_node(archetype, child_pos, cluster_node):
-    """The template parent of an element: its cluster, the event tree, the activity tree or the entry tree."""
-    return (F.when(cluster_node.isNotNull(), cluster_node)
-            .when(child_pos.isNotNull() & (archetype == LAB_ARCHETYPE), F.lit("at0003"))
-            .when(child_pos.isNotNull() & (archetype == MEDICATION_ARCHETYPE), F.lit("at0002"))
-            .otherwise(F.lit("at0001")))
+#: Fields of a stored document that the node table reads.
+NODE_SCHEMA = prune(DOCUMENT, [
+    "category._type", "category.defining_code.code_string",
+    "content._type", "content.archetype_node_id", "content.data.archetype_node_id",
+    "content.data.events._type", "content.data.events.archetype_node_id",
+    "content.data.events.time._type", "content.data.events.time.value",
+    "content.data.events.data.archetype_node_id",
+    "content.activities._type", "content.activities.archetype_node_id",
+    "content.activities.description.archetype_node_id",
+] + [f"{p}.{f}" for p in ("content.data.items", "content.data.events.data.items",
+                          "content.activities.description.items")
+     for f in _ITEM_FIELDS])
+
+def document_nodes(docs: DataFrame) -> DataFrame:
+    """Every constrained node of every document as one row, from a single parse.
+
+    Rows: the document root's category and content list, each entry, each
+    lab event and its time, each activity, each element and each member of a
+    cluster.  ``parent_node`` and ``archetype`` locate the node in the
+    template; ``child_pos`` and ``cluster_pos`` tell parent instances apart.
+    A marker row (null node_id) stands for the document root itself.
+    """
+    parsed = docs.select("composition_id", F.from_json("composition", NODE_SCHEMA).alias("d"))
+
+    def node(entry_pos, archetype, child_pos, cluster_pos, parent, node_id, label, found_type,
+             has_value, value):
+        pos = F.lit(entry_pos) if not isinstance(entry_pos, F.Column) else entry_pos
+        flag = F.lit(has_value) if isinstance(has_value, bool) else has_value
+        return F.struct(pos.cast("int").alias("entry_pos"), archetype.alias("archetype"),
+                        child_pos.cast("int").alias("child_pos"),
+                        cluster_pos.cast("int").alias("cluster_pos"), parent.alias("parent_node"),
+                        node_id.alias("node_id"), label.alias("label"),
+                        found_type.alias("found_type"), flag.alias("has_value"),
+                        value.alias("value"))
+
+    null_i = F.lit(None).cast("int")
+    null_s = F.lit(None).cast("string")
+    root = F.lit(ENCOUNTER_ARCHETYPE)
+
+    def marker(entry_pos, archetype, child_pos, cluster_pos, parent):
+        """A row standing for one parent instance, so that empty parents are checked too."""
+        return node(entry_pos, archetype, child_pos, cluster_pos, parent, null_s, null_s, null_s,
+                    False, null_s)
+
+    def items_nodes(items, entry_pos, archetype, child_pos, parent):
+        indexed = F.transform(items, lambda it, i: F.struct(it.alias("it"), i.alias("i")))
+        own = F.transform(indexed, lambda x: node(
+            entry_pos, archetype, child_pos, null_i, parent, x["it"]["archetype_node_id"],
+            x["it"]["name"]["value"],
+            F.when(x["it"]["_type"] == "CLUSTER", F.lit("CLUSTER")).otherwise(x["it"]["value"]["_type"]),
+            F.coalesce(x["it"]["_type"], F.lit("")) != "CLUSTER",
+            F.coalesce(x["it"]["value"]["value"], x["it"]["value"]["id"])))
+        members = F.flatten(F.transform(
+            F.filter(indexed, lambda x: x["it"]["_type"] == "CLUSTER"),
+            lambda x: F.concat(
+                F.array(marker(entry_pos, archetype, child_pos, x["i"], x["it"]["archetype_node_id"])),
+                F.transform(F.coalesce(x["it"]["items"], F.array()), lambda leaf: node(
+                    entry_pos, archetype, child_pos, x["i"], x["it"]["archetype_node_id"],
+                    leaf["archetype_node_id"], leaf["name"]["value"], leaf["value"]["_type"], True,
+                    F.coalesce(leaf["value"]["value"], leaf["value"]["id"]))))))
+        return F.concat(F.coalesce(own, F.array()), F.coalesce(members, F.array()))
+
+    def entry_nodes(e, k):
+        arch = e["archetype_node_id"]
+        data_node = e["data"]["archetype_node_id"]
+        header = F.array(node(k, root, null_i, null_i, F.lit("content"), arch, null_s, e["_type"],
+                              False, null_s), marker(k, arch, null_i, null_i, data_node))
+        data_items = items_nodes(e["data"]["items"], k, arch, null_i, data_node)
+        events = F.flatten(F.transform(F.coalesce(e["data"]["events"], F.array()), lambda ev, j: F.concat(
+            F.array(node(k, arch, null_i, null_i, data_node, ev["archetype_node_id"], null_s,
+                         ev["_type"], False, null_s),
+                    marker(k, arch, j, null_i, ev["archetype_node_id"]),
+                    marker(k, arch, j, null_i, ev["data"]["archetype_node_id"])),
+            F.when(ev["time"].isNotNull(), F.array(node(
+                k, arch, j, null_i, ev["archetype_node_id"], F.lit("time"), F.lit("time"),
+                ev["time"]["_type"], True, ev["time"]["value"]))).otherwise(F.array()),
+            items_nodes(ev["data"]["items"], k, arch, j, ev["data"]["archetype_node_id"]))))
+        acts = F.flatten(F.transform(F.coalesce(e["activities"], F.array()), lambda ac, j: F.concat(
+            F.array(node(k, arch, null_i, null_i, F.lit("activities"), ac["archetype_node_id"],
+                         null_s, ac["_type"], False, null_s),
+                    marker(k, arch, j, null_i, ac["description"]["archetype_node_id"])),
+            items_nodes(ac["description"]["items"], k, arch, j,
+                        ac["description"]["archetype_node_id"]))))
+        return F.concat(header, F.coalesce(data_items, F.array()), F.coalesce(events, F.array()),
+                        F.coalesce(acts, F.array()))
+
+    content = F.col("d.content")
+    top = F.array(
+        node(null_i, root, null_i, null_i, F.lit("/"), null_s, null_s, null_s, False, null_s),
+        F.when(F.col("d.category").isNotNull(), node(
+            null_i, root, null_i, null_i, F.lit("/"), F.lit("category"), F.lit("category"),
+            F.col("d.category._type"), True, F.col("d.category.defining_code.code_string"))),
+        F.when(F.size(content) > 0, node(null_i, root, null_i, null_i, F.lit("/"), F.lit("content"),
+                                         F.lit("content"), F.lit("ENTRY"), False, null_s)))
+    nodes = F.concat(F.array_compact(top),
+                     F.flatten(F.transform(F.coalesce(content, F.array()), entry_nodes)))
+    return parsed.select("composition_id", F.inline(nodes))
 
 
 def conformance_violations(store: DataFrame, constraints: DataFrame,
                            template_id: str = ENCOUNTER_TEMPLATE) -> DataFrame:
     """Violations of the template by stored documents of ``template_id``.
 
-    Rules: ``unknown_node`` (no constraint for the element's archetype,
-    parent and node id), ``wrong_type`` (value type differs from the
-    constraint's type), ``null_value`` (element without a value),
-    ``too_many`` / ``too_few`` (occurrences of an element under one parent,
-    of an entry in a document, or of the content list), ``missing_time``
-    (a lab event without a time) and ``wrong_code`` (category code).
+    Rules: ``unknown_node`` (no constraint for the node's archetype, parent
+    and node id), ``wrong_type`` (type differs from the constraint's
+    reference-model type), ``null_value`` (a value node without a value),
+    ``wrong_code`` (a coded node with another code), ``too_many`` and
+    ``too_few`` (occurrences of a node under one parent instance).  The
+    documents are parsed once; every rule is a join with the broadcast
+    constraint table or one aggregation of node counts.
     """
-    rules = constraints.where(F.col("template_id") == template_id)
-    rules = _sized_broadcast(rules.select("archetype_id", "parent_node", "node_id", "rm_type",
-                                          "occ_min", "occ_max", "code"))
-    docs = store.where(F.col("template_id") == template_id)
-    elements = flatten_elements(docs)
-    elements = elements.withColumn(
-        "parent_node", _parent_node(F.col("entry_archetype"), F.col("child_pos"),
-                                    F.col("cluster_node")))
-    keyed = elements.join(
-        rules.withColumnRenamed("archetype_id", "entry_archetype"),
-        ["entry_archetype", "parent_node", "node_id"], "left")
+    rules = constraints.where(F.col("template_id") == template_id).select(
+        F.col("archetype_id").alias("archetype"), "parent_node", "node_id", "rm_type", "occ_min",
+        "occ_max", "code")
+    rules = _sized_broadcast(rules)
+    nodes = document_nodes(store.where(F.col("template_id") == template_id))
+    keyed = nodes.join(rules, ["archetype", "parent_node", "node_id"], "left")
 
     def out(df, rule, expected, found):
-        return df.select("composition_id", F.col("entry_pos").cast("int"),
-                         F.col("child_pos").cast("int"), "parent_node", "node_id",
+        return df.select("composition_id", "entry_pos", "child_pos", "parent_node", "node_id",
                          F.lit(rule).alias("rule"), expected.cast("string").alias("expected"),
                          found.cast("string").alias("found"))
 
-    unknown = out(keyed.where(F.col("rm_type").isNull()), "unknown_node", F.lit(None), F.col("label"))
-    wrong_type = out(keyed.where(F.col("rm_type").isNotNull() & (F.col("rm_type") != "CLUSTER")
-                                 & ~F.col("value_type").eqNullSafe(F.col("rm_type"))),
-                     "wrong_type", F.col("rm_type"), F.col("value_type"))
-    null_value = out(keyed.where(F.col("rm_type").isNotNull() & F.col("value").isNull()
-                                 & (F.col("rm_type") != "CLUSTER")),
-                     "null_value", F.lit(None), F.lit(None))
-    occurrences = (keyed.where(F.col("rm_type").isNotNull())
-                   .groupBy("composition_id", "entry_pos", "child_pos", "cluster_node",
-                            "parent_node", "node_id", "occ_max")
-                   .agg(F.count(F.lit(1)).alias("n")))
-    too_many = out(occurrences.where(F.col("occ_max").isNotNull() & (F.col("n") > F.col("occ_max"))),
+    real = keyed.where(F.col("node_id").isNotNull())
+    known = F.col("rm_type").isNotNull()
+    def finding(rule, expected, found):
+        return F.struct(F.lit(rule).alias("rule"), expected.cast("string").alias("expected"),
+                        found.cast("string").alias("found"))
+
+    none = F.lit(None).cast("string")
+    findings = F.array_compact(F.array(
+        F.when(~known, finding("unknown_node", none, F.col("label"))),
+        F.when(known & ~F.col("found_type").eqNullSafe(F.col("rm_type")),
+               finding("wrong_type", F.col("rm_type"), F.col("found_type"))),
+        F.when(known & F.col("has_value") & F.col("value").isNull(),
+               finding("null_value", none, none)),
+        F.when(known & F.col("code").isNotNull() & ~F.col("value").eqNullSafe(F.col("code")),
+               finding("wrong_code", F.col("code"), F.col("value")))))
+    per_node = (real.select("composition_id", "entry_pos", "child_pos", "parent_node", "node_id",
+                            F.explode(findings).alias("v"))
+                .select("composition_id", "entry_pos", "child_pos", "parent_node", "node_id",
+                        "v.*"))
+
+    # Parent instances are keyed on positions that are null at the upper levels;
+    # the keys below replace null by -1 so that equality joins match them.
+    keyed_nodes = nodes.select(
+        "*", *[F.coalesce(c, F.lit(-1)).alias(f"_{c}") for c in ("entry_pos", "child_pos",
+                                                                  "cluster_pos")],
+        F.coalesce("parent_node", F.lit("")).alias("_parent"))
+    instance = ["composition_id", "_entry_pos", "_child_pos", "_cluster_pos", "archetype", "_parent"]
+    counts = keyed_nodes.groupBy(*instance, "entry_pos", "child_pos", "parent_node", "node_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    with_rules = counts.where(F.col("node_id").isNotNull()).join(
+        rules.select("archetype", "parent_node", "node_id", "occ_max"),
+        ["archetype", "parent_node", "node_id"], "inner")
+    too_many = out(with_rules.where(F.col("occ_max").isNotNull() & (F.col("n") > F.col("occ_max"))),
                    "too_many", F.col("occ_max"), F.col("n"))
-
-    # Mandatory elements: every parent instance present in a document must hold them.
-    parents = elements.select("composition_id", "entry_pos", "child_pos", "entry_archetype",
-                              "parent_node").distinct()
-    mandatory = rules.where(F.col("occ_min") >= 1).withColumnRenamed("archetype_id",
-                                                                     "entry_archetype")
-    expected = parents.join(mandatory.select("entry_archetype", "parent_node", "node_id",
-                                             "occ_min"),
-                            ["entry_archetype", "parent_node"], "inner")
-    found = elements.groupBy("composition_id", "entry_pos", "child_pos", "parent_node",
-                             "node_id").agg(F.count(F.lit(1)).alias("n"))
-    too_few = expected.join(found, ["composition_id", "entry_pos", "child_pos", "parent_node",
-                                    "node_id"], "left").withColumn(
-        "n", F.coalesce("n", F.lit(0))).where(F.col("n") < F.col("occ_min"))
+    parents = counts.select(*instance, "entry_pos", "child_pos", "parent_node").distinct()
+    mandatory = rules.where(F.col("occ_min") >= 1).select(
+        "archetype", F.col("parent_node").alias("_parent"), "node_id", "occ_min")
+    expected = parents.join(mandatory, ["archetype", "_parent"], "inner")
+    found = counts.where(F.col("node_id").isNotNull()).select(*instance, "node_id", "n")
+    too_few = (expected.join(found, instance + ["node_id"], "left")
+               .withColumn("n", F.coalesce("n", F.lit(0)))
+               .where(F.col("n") < F.col("occ_min")))
     too_few = out(too_few, "too_few", F.col("occ_min"), F.col("n"))
-
-    # Document-level rules: entry occurrences, non-empty content, lab event times, category code.
-    parsed = parsed_documents(docs, None, schema=ELEMENT_SCHEMA)
-    content = F.col("_doc.content")
-    per_doc = parsed.select(
-        "composition_id", F.col("_doc.category.defining_code.code_string").alias("category"),
-        F.when(content.isNotNull(), F.size(content)).alias("n_entries"),
-        F.posexplode_outer(F.coalesce(content, F.array())).alias("entry_pos", "entry"))
-    doc_rules = rules.where(F.col("parent_node").isin("/", "content"))
-    code_rows = (per_doc.select("composition_id", "category").distinct()
-                 .withColumn("entry_pos", F.lit(None).cast("int"))
-                 .withColumn("child_pos", F.lit(None).cast("int"))
-                 .withColumn("parent_node", F.lit("/")).withColumn("node_id", F.lit("category")))
-    required = doc_rules.where(F.col("node_id") == "category").select(
-        F.lit("category").alias("node_id"), F.col("code").alias("required_code"))
-    wrong_code = code_rows.join(required, "node_id", "inner").where(
-        ~F.col("category").eqNullSafe(F.col("required_code")))
-    wrong_code = out(wrong_code, "wrong_code", F.col("required_code"), F.col("category"))
-
-    empty = (per_doc.where(F.coalesce("n_entries", F.lit(0)) == 0)
-             .select("composition_id").distinct()
-             .select("composition_id", F.lit(None).alias("entry_pos"), F.lit(None).alias("child_pos"),
-                     F.lit("/").alias("parent_node"), F.lit("content").alias("node_id"),
-                     F.lit("too_few").alias("rule"), F.lit("1").alias("expected"),
-                     F.lit("0").alias("found")))
-    entry_counts = (per_doc.where(F.col("entry").isNotNull())
-                    .groupBy("composition_id", F.col("entry.archetype_node_id").alias("node_id"))
-                    .agg(F.count(F.lit(1)).alias("n"), F.min("entry_pos").alias("entry_pos")))
-    entry_rules = doc_rules.where(F.col("parent_node") == "content").select("node_id", "occ_max")
-    entries_many = entry_counts.join(entry_rules, "node_id", "left")
-    unknown_entry = out(entries_many.where(F.col("occ_max").isNull())
-                        .join(entry_rules.select("node_id"), "node_id", "left_anti")
-                        .withColumn("child_pos", F.lit(None))
-                        .withColumn("parent_node", F.lit("content")),
-                        "unknown_node", F.lit(None), F.col("n"))
-    too_many_entries = out(entries_many.where(F.col("occ_max").isNotNull()
-                                              & (F.col("n") > F.col("occ_max")))
-                           .withColumn("child_pos", F.lit(None)).withColumn("parent_node",
-                                                                           F.lit("content")),
-                           "too_many", F.col("occ_max"), F.col("n"))
-    lab_times = (per_doc.where(F.col("entry.archetype_node_id") == LAB_ARCHETYPE)
-                 .select("composition_id", "entry_pos",
-                         F.posexplode(F.coalesce(F.col("entry.data.events"), F.array()))
-                         .alias("child_pos", "ev"))
-                 .where(F.col("ev.time.value").isNull())
-                 .withColumn("parent_node", F.lit("at0002")).withColumn("node_id", F.lit("time")))
-    missing_time = out(lab_times, "missing_time", F.lit("DV_DATE_TIME"), F.lit(None))
-
-    parts = [unknown, wrong_type, null_value, too_many, too_few, wrong_code,
-             empty.select(*VIOLATION_COLUMNS), unknown_entry, too_many_entries, missing_time]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p.select(*VIOLATION_COLUMNS))
-    return result
+    return per_node.unionByName(too_many).unionByName(too_few)

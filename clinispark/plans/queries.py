@@ -39,6 +39,17 @@ def _clean(spark: SparkSession, tables_dir: str) -> CleanTables:
     return clean_tables(spark, tables_dir)
 
 
+def _clean_written(spark: SparkSession, tables_dir: str) -> CleanTables:
+    """Clean tables written once below the shared folder and read back.
+
+    For jobs that read the clean tables many times: the cascade (patients
+    into admissions into children) is then computed once instead of once per
+    use, and the lineage is cut.
+    """
+    clean, _ = jobs.clean_stage(spark, raw_tables(spark, tables_dir), fresh_dir(spark, "clean"))
+    return clean
+
+
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.DocumentStore(snapshot=table_path(tables_dir, "ehr_compositions")).read(spark)
 
@@ -213,7 +224,7 @@ def assign_ehr_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a document per new clean admission; receipts of this run."""
     registry, store = _writable(spark, tables_dir)
-    return jobs.load_incremental(spark, _clean(spark, tables_dir), registry, store)
+    return jobs.load_incremental(spark, _clean_written(spark, tables_dir), registry, store)
 
 
 def standardize_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,7 +373,7 @@ def audit_source_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve-row reconciliation of the store and registry in ``tables_dir``."""
-    ct = _clean(spark, tables_dir)
+    ct = _clean_written(spark, tables_dir)
     return R.reconcile(ct.patients, ct.admissions, ct.labs, ct.prescriptions,
                        _store(spark, tables_dir), _registry(spark, tables_dir), k=10)
 
@@ -385,7 +396,7 @@ def streaming_load_completed_admissions(spark: SparkSession, tables_dir: str) ->
     """Continuous load of completed admissions; receipts of the documents it stored."""
     from clinispark.streaming.jobs import load_completed_admissions as run
     registry, store = _writable(spark, tables_dir)
-    return run(spark, table_path(tables_dir, "hosp_admissions"), _clean(spark, tables_dir),
+    return run(spark, table_path(tables_dir, "hosp_admissions"), _clean_written(spark, tables_dir),
                registry, store, fresh_dir(spark, "stream-load"))
 
 
@@ -398,7 +409,7 @@ def post_compositions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run of posting every not-yet-stored document: one receipt per request."""
     from clinispark.sources.rest import DryRunTransport
     from clinispark.sources.rest import post_compositions as post
-    ct = _clean(spark, tables_dir)
+    ct = _clean_written(spark, tables_dir)
     registry = J.assign_ehr_ids(ct.patients, _registry(spark, tables_dir))
     candidates = jobs.load_candidates(ct, _store(spark, tables_dir), registry)
     docs = jobs.new_documents(ct, candidates).select(

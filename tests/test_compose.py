@@ -119,7 +119,7 @@ def test_built_documents_conform_except_missing_time(spark, store, sf001):
         f"{sf001}/template_constraints.parquet")
     found = {(r.rule, r.node_id) for r in K.conformance_violations(store, constraints).collect()}
     # The lab without a chart time is the only departure from the template.
-    assert found == {("missing_time", "time")}
+    assert found == {("null_value", "time")}
     missing = K.missing_mandatory_nodes(store).collect()
     assert [(m.node, m.n_found, m.child_pos) for m in missing] == [("time", 0, 1)]
     assert empty_compositions(store).count() == 0
