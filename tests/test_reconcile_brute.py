@@ -234,3 +234,107 @@ def test_unexpected_children(spark, folder, state):
             expected.add((adm, "medication"))
     got = {tuple(r) for r in Q.unexpected_children(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.fixture(scope="module")
+def all_docs(spark, folder):
+    rows = spark.read.parquet(f"{folder}/ehr_compositions.parquet").collect()
+    return [(r.composition_id, r.ehr_id, r.template_id, r.admission_id, json.loads(r.composition))
+            for r in rows]
+
+
+def test_medication_activities_from_store(spark, folder, all_docs):
+    expected = set()
+    for cid, _, tpl, adm, doc in all_docs:
+        if tpl != "Inpatient_Encounter":
+            continue
+        for pos, ac in enumerate((_entry(doc, MED) or {}).get("activities") or []):
+            items = (ac.get("description") or {}).get("items")
+            cluster = _first_item(items, "Order details") or {}
+            expected.add((cid, adm, pos, _items_value(items, "Medication item"),
+                          _items_value(items, "Route"),
+                          _items_value(items, "Overall directions description"),
+                          _comparable(_items_value(cluster.get("items"), "Order start date/time")),
+                          _comparable(_items_value(cluster.get("items"), "Order stop date/time")),
+                          (ac.get("timing") or {}).get("value")))
+    got = {tuple(r) for r in Q.medication_activities_from_store(spark, folder).collect()}
+    assert got == expected
+
+
+def test_episode_fields(spark, folder, all_docs):
+    labels = ["Episode ID", "Admission date", "Reason for admission", "Source category",
+              "Separation date", "Destination category"]
+    expected = set()
+    for cid, _, tpl, _, doc in all_docs:
+        if tpl != "Inpatient_Encounter":
+            continue
+        items = ((_entry(doc, "openEHR-EHR-ADMIN_ENTRY.episode_institution.v0") or {})
+                 .get("data") or {}).get("items")
+        expected.add((cid, *[_items_value(items, label) for label in labels]))
+    got = {tuple(r) for r in Q.episode_fields(spark, folder).collect()}
+    assert got == expected
+
+
+def test_missing_mandatory_nodes(spark, folder, all_docs):
+    expected = set()
+    for cid, _, tpl, _, doc in all_docs:
+        if tpl != "Inpatient_Encounter":
+            continue
+        for k, e in enumerate(doc.get("content") or []):
+            if e.get("archetype_node_id") == LAB:
+                for j, ev in enumerate((e.get("data") or {}).get("events") or []):
+                    n = sum(1 for i in (ev.get("data") or {}).get("items") or []
+                            if i.get("archetype_node_id") == "at0005")
+                    if n != 1:
+                        expected.add((cid, k, j, "at0005", n))
+                    if (ev.get("time") or {}).get("value") is None:
+                        expected.add((cid, k, j, "time", 0))
+            if e.get("archetype_node_id") == MED:
+                for j, ac in enumerate(e.get("activities") or []):
+                    n = sum(1 for i in (ac.get("description") or {}).get("items") or []
+                            if i.get("archetype_node_id") == "at0070")
+                    if n != 1:
+                        expected.add((cid, k, j, "at0070", n))
+    got = {tuple(r) for r in Q.missing_mandatory_nodes(spark, folder).collect()}
+    assert got == expected
+
+
+def test_reconcile_patient_admissions(spark, folder, state, all_docs):
+    clean, _, _ = state
+    patients = {p["patient_id"] for p in clean["patients"]}
+    registry = {r.ehr_id: r.patient_id for r in spark.read.parquet(
+        f"{folder}/ehr_registry.parquet").collect() if r.patient_id in patients}
+    observed = {}
+    for _, ehr, tpl, adm, _ in all_docs:
+        n = _number(adm)
+        if tpl == "Inpatient_Encounter" and ehr in registry and n is not None:
+            observed.setdefault(registry[ehr], set()).add(n)
+    expected_counts = {}
+    for a in clean["admissions"]:
+        expected_counts.setdefault(a["patient_id"], set()).add(a["admission_id"])
+    expected = {(p, len(ids), len(observed.get(p, ())))
+                for p, ids in expected_counts.items() if len(ids) != len(observed.get(p, ()))}
+    got = {tuple(r) for r in Q.reconcile_patient_admissions(spark, folder).collect()}
+    assert got == expected
+
+
+def test_orphan_rows(spark, folder):
+    from clinispark.operators import cleaning as C
+    from clinispark.plans.tables import raw_tables
+    raw = raw_tables(spark, folder)
+    pats = {r.patient_id for r in C.clean_patients(raw["patients"]).collect()}
+    adm = [r.asDict() for r in C.clean_admissions_unlinked(raw["admissions"]).collect()]
+    adm_ids = {a["admission_id"] for a in adm}
+    counts = {}
+    for a in adm:
+        if a["patient_id"] not in pats or a["patient_id"] is None:
+            key = ("admissions->patients", a["patient_id"], a["admission_id"])
+            counts[key] = counts.get(key, 0) + 1
+    for link, df in (("labs->admissions", C.clean_labs_unlinked(raw["labs"])),
+                     ("prescriptions->admissions", C.clean_prescriptions_unlinked(raw["prescriptions"]))):
+        for r in df.select("patient_id", "admission_id").collect():
+            if r.admission_id is None or r.admission_id not in adm_ids:
+                key = (link, r.patient_id, r.admission_id)
+                counts[key] = counts.get(key, 0) + 1
+    got = {tuple(r)[:3]: r.n_rows for r in Q.orphan_rows(spark, folder).collect()}
+    assert got == counts
