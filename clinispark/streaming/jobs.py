@@ -165,9 +165,15 @@ def load_completed_admissions(spark: SparkSession, admissions_path: str, clean:
 
     def load(batch: DataFrame, batch_id: int) -> None:
         done = (batch.where(F.col("discharge_time").isNotNull())
-                .withColumn(ORD, F.lit(0).cast("long")).drop("_pos"))
-        batch_clean = CleanTables(clean.patients, done, clean.labs, clean.prescriptions)
-        jobs.load_incremental(spark, batch_clean, registry, store)
+                .withColumn(ORD, F.lit(0).cast("long")).drop("_pos")).persist()
+        try:
+            # Only this batch's patients are registered and only its admissions built.
+            patients = clean.patients.join(done.select("patient_id").distinct(), "patient_id",
+                                           "left_semi")
+            batch_clean = CleanTables(patients, done, clean.labs, clean.prescriptions)
+            jobs.load_incremental(spark, batch_clean, registry, store)
+        finally:
+            done.unpersist()
 
     _run(firsts.writeStream.outputMode("update").foreachBatch(load)
          .option("checkpointLocation", f"{work_dir}/load-checkpoint")
