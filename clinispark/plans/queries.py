@@ -424,3 +424,16 @@ def provision_ehrs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ct = _clean(spark, tables_dir)
     gaps = A.registry_gaps(ct.patients, ct.admissions, _registry(spark, tables_dir))
     return provision(gaps, DRY_RUN_ENDPOINT, DryRunTransport())
+
+
+def document_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clean admission: lab events, orders and JSON bytes of its encounter document.
+
+    A load sends and stores each document whole, so admissions whose document
+    is very large are worth finding before a load; the largest come first.
+    """
+    ct = _clean(spark, tables_dir)
+    docs = D.build_compositions(ct.admissions, ct.labs, ct.prescriptions)
+    return docs.select("admission_id", "patient_id", "n_labs", "n_meds",
+                       F.octet_length(D.composition_json("document")).cast("long")
+                       .alias("json_bytes"))
