@@ -42,9 +42,11 @@ def _clean(spark: SparkSession, tables_dir: str) -> CleanTables:
 def _clean_written(spark: SparkSession, tables_dir: str) -> CleanTables:
     """Clean tables written once below the shared folder and read back.
 
-    For jobs that read the clean tables many times: the cascade (patients
-    into admissions into children) is then computed once instead of once per
-    use, and the lineage is cut.
+    For jobs that read the clean tables many times (the reconciliation report,
+    every micro-batch of a stream): the cascade (patients into admissions into
+    children) is then computed once instead of once per use, and the lineage is
+    cut.  Jobs that read each table once stay lazy, which avoids writing the
+    largest tables twice.
     """
     clean, _ = jobs.clean_stage(spark, raw_tables(spark, tables_dir), fresh_dir(spark, "clean"))
     return clean
@@ -224,7 +226,7 @@ def assign_ehr_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a document per new clean admission; receipts of this run."""
     registry, store = _writable(spark, tables_dir)
-    return jobs.load_incremental(spark, _clean_written(spark, tables_dir), registry, store)
+    return jobs.load_incremental(spark, _clean(spark, tables_dir), registry, store)
 
 
 def standardize_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,7 +411,7 @@ def post_compositions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run of posting every not-yet-stored document: one receipt per request."""
     from clinispark.sources.rest import DryRunTransport
     from clinispark.sources.rest import post_compositions as post
-    ct = _clean_written(spark, tables_dir)
+    ct = _clean(spark, tables_dir)
     registry = J.assign_ehr_ids(ct.patients, _registry(spark, tables_dir))
     candidates = jobs.load_candidates(ct, _store(spark, tables_dir), registry)
     docs = jobs.new_documents(ct, candidates).select(
