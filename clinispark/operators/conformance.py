@@ -25,10 +25,6 @@ from clinispark.schemas import (
 #: Constraint tables above this many rows are joined without a broadcast.
 MAX_BROADCAST_CONSTRAINTS = 100_000
 
-VIOLATION_COLUMNS = ["composition_id", "entry_pos", "child_pos", "parent_node", "node_id",
-                     "rule", "expected", "found"]
-
-
 def _sized_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_CONSTRAINTS else df
 

@@ -5,7 +5,7 @@ are equi-joins on (admission, item, second) or (admission, drug) with the
 remaining condition as a join predicate, written as semi and anti joins so
 that candidates never multiply output rows.  Mismatch details stay
 distributed as tables; only the twelve summary rows of :func:`reconcile`
-are meant for the driver.
+are meant for the Spark driver.
 """
 
 from __future__ import annotations

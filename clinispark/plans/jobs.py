@@ -8,8 +8,6 @@ never have to be recomputed against an already updated store.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -404,7 +404,7 @@ def streaming_load_completed_admissions(spark: SparkSession, tables_dir: str) ->
 
 # --------------------------------------------------------------------------- remote server
 #: Base address used by the dry-run queries; nothing is sent there.
-DRY_RUN_ENDPOINT = "https://ehr.invalid/ehrbase/rest/openehr/v1"
+DRY_RUN_ENDPOINT = "https://ehr.invalid/rest/openehr/v1"
 
 
 def post_compositions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Small builders of raw and clean frames for tests."""
 
-from pyspark.sql import functions as F
-
 from clinispark.schemas import ORD, RAW_SCHEMAS
 
 
@@ -21,5 +19,3 @@ def sorted_rows(df, *cols):
 def count_where(df, cond):
     return df.where(cond).count()
 
-
-__all__ = ["raw_frame", "sorted_rows", "count_where", "F"]
