@@ -338,3 +338,33 @@ def test_orphan_rows(spark, folder):
                 counts[key] = counts.get(key, 0) + 1
     got = {tuple(r)[:3]: r.n_rows for r in Q.orphan_rows(spark, folder).collect()}
     assert got == counts
+
+
+def test_flatten_elements(spark, folder, all_docs):
+    expected = set()
+
+    def walk(cid, k, arch, child_pos, items):
+        for i, it in enumerate(items or []):
+            if it.get("_type") == "CLUSTER":
+                for j, leaf in enumerate(it.get("items") or []):
+                    v = leaf.get("value") or {}
+                    expected.add((cid, k, arch, child_pos, it.get("archetype_node_id"), j,
+                                  leaf.get("archetype_node_id"), (leaf.get("name") or {}).get("value"),
+                                  v.get("_type"), v.get("value") if v.get("value") is not None
+                                  else v.get("id")))
+            else:
+                v = it.get("value") or {}
+                expected.add((cid, k, arch, child_pos, None, i, it.get("archetype_node_id"),
+                              (it.get("name") or {}).get("value"), v.get("_type"),
+                              v.get("value") if v.get("value") is not None else v.get("id")))
+
+    for cid, _, _, _, doc in all_docs:
+        for k, e in enumerate(doc.get("content") or []):
+            arch = e.get("archetype_node_id")
+            walk(cid, k, arch, None, (e.get("data") or {}).get("items"))
+            for j, ev in enumerate((e.get("data") or {}).get("events") or []):
+                walk(cid, k, arch, j, (ev.get("data") or {}).get("items"))
+            for j, ac in enumerate(e.get("activities") or []):
+                walk(cid, k, arch, j, (ac.get("description") or {}).get("items"))
+    got = [tuple(r) for r in Q.flatten_elements(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
