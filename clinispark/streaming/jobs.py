@@ -54,32 +54,37 @@ def daily_lab_arrivals(spark: SparkSession, labs_path: str, work_dir: str,
     """Lab results and admissions touched per filing day, re-delivered copies counted once.
 
     Copies share their labevent_id and storetime, so deduplication within
-    the watermark suffices; per-day state is dropped once the watermark
-    passes the day.  Each micro-batch writes the updated days; the final
-    answer per day is its latest update.
+    the watermark suffices.  State is kept per (day, admission) rather than
+    as one set of admissions per day, so a busy day spreads over the state
+    partitions instead of growing one state row; it is dropped once the
+    watermark passes the day.  Each micro-batch appends the updated
+    (day, admission) counts; the final answer takes each key's latest count
+    and sums per day.
     """
     events = stream_table(spark, labs_path, RAW_SCHEMAS["hosp_labevents"], max_files_per_trigger)
     deduped = (events.select("labevent_id", "hadm_id", "storetime")
                .withWatermark("storetime", lateness)
                .dropDuplicatesWithinWatermark(["labevent_id"]))
-    daily = (deduped.groupBy(F.window("storetime", "1 day").alias("w"))
-             .agg(F.count(F.lit(1)).alias("n_results"),
-                  F.collect_set(normalize_id("hadm_id")).alias("_adm")))
+    per_admission = (deduped.groupBy(F.window("storetime", "1 day").alias("w"),
+                                     normalize_id("hadm_id").alias("admission_id"))
+                     .agg(F.count(F.lit(1)).alias("n_results")))
     out_path = f"{work_dir}/daily"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.select(F.lit(batch_id).alias("batch_id"), F.to_date("w.start").alias("day"),
-                      "n_results", F.size("_adm").cast("long").alias("n_admissions"))
+                      "admission_id", "n_results")
          .write.mode("append").parquet(out_path))
 
-    _run(daily.writeStream.outputMode("update").foreachBatch(write)
+    _run(per_admission.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{work_dir}/daily-checkpoint")
          .trigger(availableNow=True).start())
     if not path_exists(spark, out_path):
         return spark.createDataFrame([], "day date, n_results bigint, n_admissions bigint")
-    return (spark.read.parquet(out_path).groupBy("day")
-            .agg(F.max_by(F.struct("n_results", "n_admissions"), F.col("batch_id")).alias("v"))
-            .select("day", "v.n_results", "v.n_admissions"))
+    latest = (spark.read.parquet(out_path).groupBy("day", "admission_id")
+              .agg(F.max_by("n_results", "batch_id").alias("n_results")))
+    return (latest.groupBy("day")
+            .agg(F.sum("n_results").cast("long").alias("n_results"),
+                 F.count("admission_id").alias("n_admissions")))
 
 
 # --------------------------------------------------------------------------- late results

@@ -1,6 +1,11 @@
 """Streaming jobs against brute-force batch answers over the same tables."""
 
+import os
+import time
+
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clinispark.functions import normalize_id
@@ -66,3 +71,27 @@ def test_streaming_load_equals_batch_load_of_completed(spark, sf001, scratch):
     assert again.count() == len(got)
     appended = DocumentStore(appended=store.appended).read(spark)
     assert appended.count() == appended.select("admission_id").distinct().count()
+
+
+def test_daily_lab_arrivals_across_batches(spark, sf001, scratch):
+    # The table split into files in filing-time order, read one file per
+    # micro-batch, with the newest rows re-delivered in a last file.
+    pdf = pd.read_parquet(f"{sf001}/hosp_labevents.parquet").sort_values(
+        "storetime", kind="stable").reset_index(drop=True)
+    folder = f"{scratch}/labs"
+    os.makedirs(folder)
+    third = len(pdf) // 3
+    chunks = [pdf.iloc[:third], pdf.iloc[third:2 * third], pdf.iloc[2 * third:]]
+    newest = pdf["storetime"].max()
+    chunks.append(pdf[pdf["storetime"] >= newest - pd.Timedelta(days=1)])
+    for i, chunk in enumerate(chunks):
+        pq.write_table(pa.Table.from_pandas(chunk, preserve_index=False), f"{folder}/part-{i}.parquet")
+        time.sleep(1.1)
+    got = {(r.day, r.n_results, r.n_admissions)
+           for r in S.daily_lab_arrivals(spark, folder, f"{scratch}/work",
+                                         max_files_per_trigger=1).collect()}
+    batch = spark.read.parquet(f"{sf001}/hosp_labevents.parquet").select(
+        "labevent_id", normalize_id("hadm_id").alias("adm"),
+        F.to_date("storetime").alias("day")).toPandas().drop_duplicates("labevent_id")
+    expected = {(day, len(g), g["adm"].dropna().nunique()) for day, g in batch.groupby("day")}
+    assert got == expected
