@@ -16,7 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.speculation": "false",
-    # Streaming state (first row per admission, dedup ids, per-day sets) lives off-heap in RocksDB.
+    # Streaming state (first row per admission, dedup ids, per-day counts) lives off-heap in RocksDB.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
