@@ -225,7 +225,8 @@ def unexpected_children(admissions: DataFrame, labs: DataFrame, prescriptions: D
 
     def kind(count_col, children, name):
         with_children = summary.where(F.col(count_col) > 0).select("admission_id")
-        source = children.select("admission_id").where(F.col("admission_id").isNotNull())
+        source = (children.select("admission_id").where(F.col("admission_id").isNotNull())
+                  .distinct())
         return (with_children.join(source, "admission_id", "left_anti").distinct()
                 .select("admission_id", F.lit(name).alias("kind")))
     return kind("n_lab_events", labs, "lab").unionByName(
@@ -273,10 +274,25 @@ def _lab_key(labs: DataFrame, events: DataFrame) -> Column:
             & labs["l_sec"].eqNullSafe(events["e_sec"]))
 
 
-def _order_match(rx: DataFrame, acts: DataFrame) -> Column:
-    return ((rx["admission_id"] == acts["a_adm"]) & (rx["r_drug"] == acts["a_drug"])
-            & (rx["r_start"].isNull() | acts["a_start"].isNull()
-               | (rx["r_start"] == acts["a_start"])))
+def _unmatched_orders(rx: DataFrame, acts: DataFrame) -> DataFrame:
+    """Orders no activity matches: same admission and drug, and equal or absent start times.
+
+    Activities are first reduced to one row per (admission, drug), flagging a
+    null start, and to their distinct non-null starts; the check is then two
+    equality joins, so a hot admission or drug never compares rows pairwise.
+    """
+    keys = (acts.groupBy("a_adm", "a_drug")
+            .agg(F.bool_or(F.col("a_start").isNull()).alias("_any_start")))
+    starts = acts.where(F.col("a_start").isNotNull()).select(
+        F.col("a_adm").alias("_s_adm"), F.col("a_drug").alias("_s_drug"),
+        F.col("a_start").alias("_s_start")).distinct()
+    keyed = rx.join(keys, (rx["admission_id"] == keys["a_adm"]) & (rx["r_drug"] == keys["a_drug"]),
+                    "left")
+    open_rows = keyed.where(F.col("a_adm").isNull()
+                            | (F.col("r_start").isNotNull() & ~F.col("_any_start")))
+    exact = ((open_rows["admission_id"] == starts["_s_adm"]) & (open_rows["r_drug"] == starts["_s_drug"])
+             & (open_rows["r_start"] == starts["_s_start"]))
+    return open_rows.join(starts, exact, "left_anti").drop("a_adm", "a_drug", "_any_start")
 
 
 def _prepared_labs(labs: DataFrame) -> DataFrame:
@@ -300,11 +316,13 @@ def reconcile_values(admissions: DataFrame, labs: DataFrame, prescriptions: Data
     shared = shared if shared is not None else shared_admissions(admissions, store)
     lab3 = _first_n(_prepared_labs(labs.join(shared, "admission_id", "left_semi")), n)
     events = _stored_events(store, shared)
-    cand = lab3.join(events, _lab_key(lab3, events), "left")
-    decided = (cand.groupBy("admission_id", "pos")
-               .agg(F.min_by(F.struct("conclusion", F.lit(True).alias("found")),
-                             F.col("event_pos")).alias("hit"),
-                    F.first(expected_lab_value("valuenum", "unit", "value")).alias("expected")))
+    # The first event per (admission, item, second), combined map-side, so each lab meets one.
+    first_events = (events.groupBy("e_adm", "e_item", "e_sec")
+                    .agg(F.min_by(F.struct("conclusion", F.lit(True).alias("found")),
+                                  F.col("event_pos")).alias("hit")))
+    decided = (lab3.join(first_events, _lab_key(lab3, first_events), "left")
+               .select("admission_id", "pos", "hit",
+                       expected_lab_value("valuenum", "unit", "value").alias("expected")))
     lab_issue = F.when(F.col("hit.found").isNull(), "missing").when(
         ~value_matches(F.col("expected"), F.col("hit.conclusion")), "value_mismatch")
     lab_issues = decided.select("admission_id", F.lit("lab").alias("kind"), "pos",
@@ -312,7 +330,7 @@ def reconcile_values(admissions: DataFrame, labs: DataFrame, prescriptions: Data
 
     rx3 = _first_n(_prepared_orders(prescriptions.join(shared, "admission_id", "left_semi")), n)
     acts = _stored_activities(store, shared)
-    med_issues = (rx3.join(acts, _order_match(rx3, acts), "left_anti")
+    med_issues = (_unmatched_orders(rx3, acts)
                   .select("admission_id", F.lit("medication").alias("kind"), "pos",
                           F.lit("missing").alias("issue")))
     issues = lab_issues.unionByName(med_issues)
@@ -331,7 +349,7 @@ def strict_lab_value_check(admissions: DataFrame, labs: DataFrame, store: DataFr
     """
     shared = shared_admissions(admissions, store)
     rows = _prepared_labs(labs.join(shared, "admission_id", "left_semi"))
-    events = _stored_events(store, shared)
+    events = _stored_events(store, shared).select("e_adm", "e_item", "e_sec", "conclusion").distinct()
     number_ok = (rows["valuenum"].isNotNull()
                  & (F.abs(leading_number(events["conclusion"]) - rows["valuenum"]) <= F.lit(tol)))
     text_ok = (rows["valuenum"].isNull()
@@ -347,7 +365,7 @@ def medication_mismatches(admissions: DataFrame, prescriptions: DataFrame,
     shared = shared_admissions(admissions, store)
     rows = _prepared_orders(prescriptions.join(shared, "admission_id", "left_semi"))
     acts = _stored_activities(store, shared)
-    return (rows.join(acts, _order_match(rows, acts), "left_anti")
+    return (_unmatched_orders(rows, acts)
             .select("admission_id", "drug", "med_start_time").distinct())
 
 

@@ -146,3 +146,29 @@ def test_sample_is_seeded_and_bounded(spark, loaded):
     assert sorted(a) == sorted(b) and len(a) == min(10, n) == len(set(a))
     assert set(a) <= {r.admission_id for r in shared.collect()}
     assert R.sample_admissions(shared, None).count() == n
+
+
+def test_unmatched_orders_equals_pairwise_rule(spark):
+    # Small made-up orders and stored activities covering every start-time case:
+    # equal starts, a null start on either side, no activity, another drug,
+    # repeated activities, a null admission and a hot admission with many rows.
+    orders = [(1, "a", "2020-01-01T10:00:00"), (1, "a", "2020-01-01T11:00:00"),
+              (1, "b", None), (2, "a", "2020-01-02T10:00:00"), (3, "c", "2020-01-03T10:00:00"),
+              (None, "a", "2020-01-01T10:00:00"), (4, None, None), (5, "d", None)]
+    orders += [(9, "h", f"2020-02-01T{h:02d}:00:00") for h in range(24)]
+    acts = [(1, "a", "2020-01-01T10:00:00"), (1, "a", "2020-01-01T10:00:00"),
+            (1, "b", "2020-01-01T09:00:00"), (2, "a", None), (3, "x", None),
+            (None, "a", "2020-01-01T10:00:00"), (4, None, None)]
+    acts += [(9, "h", f"2020-02-01T{h:02d}:00:00") for h in range(0, 24, 2)] * 3
+    rx = spark.createDataFrame(orders, "admission_id long, r_drug string, r_start string")
+    ac = spark.createDataFrame(acts, "a_adm long, a_drug string, a_start string")
+
+    def key(t):
+        return tuple((x is None, x) for x in t)
+    got = sorted((tuple(r) for r in R._unmatched_orders(rx, ac).collect()), key=key)
+
+    def matches(o, a):
+        return (o[0] is not None and o[0] == a[0] and o[1] is not None and o[1] == a[1]
+                and (o[2] is None or a[2] is None or o[2] == a[2]))
+    expected = sorted((o for o in orders if not any(matches(o, a) for a in acts)), key=key)
+    assert got == expected
