@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinispark.llm.frames import WHITE_SPACE, column, others, stored, utf8, with_computed
@@ -16,7 +16,9 @@ SHARD_KEYS = 1 << 18
 #: Lines that one task looks up, about: the shard of a very common line is copied to more tasks.
 TASK_LINES = 1 << 18
 GAMMA, MAX_LEVELS = 2.0, 32
-INDEX = "slots array<int>, bits binary, prints binary, counts binary, keepers binary"
+WHITE = WHITE_SPACE.encode()
+#: Binary columns only: Spark sizes Arrow batches row by row, which is slow with arrays.
+INDEX = "slots binary, bits binary, prints binary, counts binary, keepers binary"
 
 
 def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -65,10 +67,13 @@ class PerfectHash:
         return places
 
 
-def line_key(line: Column) -> Column:
+def line_key(line: bytes) -> bytes:
     """The line without white space at its ends, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)),
-                       "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return line.strip(WHITE).lower()
+
+
+def _hash(key: bytes) -> int:
+    return xxhash.xxh64_intdigest(key, 0)
 
 
 def _line_hashes(documents: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:
@@ -76,10 +81,22 @@ def _line_hashes(documents: DataFrame, key: str, text: str, min_chars: int) -> D
 
     ``line`` and ``print`` are two independent 64-bit hashes of the key.
     """
-    keys = F.array_distinct(F.filter(F.transform(F.split(column(text), "\n", -1), line_key),
-                                     lambda k: F.length(k) >= min_chars))
-    return (documents.select(column(key).alias("doc"), F.explode(keys).alias("k"))
-            .select("doc", F.xxhash64("k").alias("line"), F.xxhash64(F.lit(1), "k").alias("print")))
+    def run(batches):
+        for batch in batches:
+            docs, keys = [], []
+            for i, t in enumerate(utf8(batch.column("text"))):
+                found = {line_key(x) for x in (t or b"").split(b"\n") if len(x) >= min_chars}
+                found = [k for k in found if len(k) >= 4 * min_chars or len(k.decode("utf-8", "replace")) >= min_chars]
+                docs.append(np.full(len(found), i))
+                keys += found
+            hashes = [np.fromiter(map(f, keys), np.uint64, len(keys)).view(np.int64)
+                      for f in (_hash, lambda k: xxhash.xxh64_intdigest(k, 1))]
+            where = pa.array(np.concatenate([np.zeros(0, np.int64), *docs]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc").take(where), *map(pa.array, hashes)],
+                                             ["doc", "line", "print"])
+
+    return (documents.select(column(key).cast("long").alias("doc"), column(text).alias("text"))
+            .mapInArrow(run, "doc long, line long, print long"))
 
 
 def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
@@ -89,7 +106,7 @@ def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
     index = PerfectHash.build(keys)
     order = np.argsort(index.place(keys))
     part = {name: rows[name].to_numpy(np.int64)[order].tobytes() for name in ("print", "n", "keeper")}
-    return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "slots": [index.slots],
+    return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "slots": [np.array(index.slots, np.int64).tobytes()],
                          "bits": [np.packbits(index.bits).tobytes()], "prints": [part["print"]],
                          "counts": [part["n"]], "keepers": [part["keeper"]]})
 
@@ -106,8 +123,9 @@ def _probe(batches):
             if start >= 0:
                 row = {c: batch.column(c)[int(start)].as_py()
                        for c in ("slots", "bits", "prints", "keepers")}
-                bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(row["slots"]))
-                index = PerfectHash(row["slots"], bits.astype(bool))
+                slots = np.frombuffer(row["slots"], np.int64).tolist()
+                bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(slots))
+                index = PerfectHash(slots, bits.astype(bool))
                 arrays = [np.frombuffer(row[c], np.int64) for c in ("prints", "keepers")]
             part = slice(start + 1, end)
             if index is None or start + 1 >= end:
@@ -153,12 +171,11 @@ def shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
             .mapInArrow(_probe, "doc long, line long"))
 
 
-def _kept_lines(lines: list[bytes], lost: list[int] | None) -> list[bytes]:
+def _kept_lines(lines: list[bytes], lost: str | None) -> list[bytes]:
     if not lost:
         return lines
-    dropped = {x % (1 << 64) for x in lost}
-    white = WHITE_SPACE.encode()
-    return [x for x in lines if xxhash.xxh64_intdigest(x.strip(white).lower(), 42) not in dropped]
+    dropped = {int(x) % (1 << 64) for x in lost.split(",")}
+    return [x for x in lines if _hash(line_key(x)) not in dropped]
 
 
 def drop_shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -175,7 +192,7 @@ def drop_shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "te
     or ``n_dropped`` are replaced.
     """
     lost = (shared_lines(documents, key, text, min_chars, min_documents)
-            .groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("line").alias("__lost")))
+            .groupBy(F.col("doc").alias("__doc")).agg(F.array_join(F.collect_set("line"), ",").alias("__lost")))
     joined = documents.join(lost, column(key) == F.col("__doc"), "left")
 
     def compute(texts, losses):
