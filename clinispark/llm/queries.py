@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinispark.llm import decontamination, line_dedup, mixing, quality_classifier, simhash
+from clinispark.llm import (
+    decontamination,
+    html_extraction,
+    license_scan,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+)
 
 #: Labelled documents that a quality model is trained on, at most.
 TRAINING_ROWS = 8000
@@ -15,6 +24,24 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def quality_rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: word, symbol and repetition counts, and whether rules and boosted trees keep it."""
+    documents = table(spark, tables_dir, "documents")
+    trees = quality_rules.fit(quality_classifier.labelled_examples(
+        documents, table(spark, tables_dir, "labels"), "quality", TRAINING_ROWS))
+    return quality_rules.with_quality_rules(documents, trees, keep=["doc_id"])
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the licences it states or contains, and where."""
+    return license_scan.with_licenses(table(spark, tables_dir, "documents"), keep=["doc_id"])
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its article, without what the pages of its site share and without page furniture."""
+    return html_extraction.extract_main_text(table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+
+
 def line_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: lines, lines dropped because many documents share them, digest of the rest."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
