@@ -48,6 +48,40 @@ def time_order_violations(raw_admissions: DataFrame) -> DataFrame:
     return df.where(F.col("discharge_time") < F.col("admit_time")).distinct()
 
 
+def lab_items_per_day(labs: DataFrame, filings: DataFrame) -> DataFrame:
+    """Per admission and chart day: clean results, distinct items, and results filed again unchanged.
+
+    ``filings`` are the lab rows before duplicates were removed.  Re-delivered
+    copies share their labevent_id and count once; results without a time form
+    one row per admission.
+    """
+    keys = ["admission_id", F.to_date("observation_time").alias("chart_day")]
+    results = (labs.groupBy(*keys, "lab_item_id").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("admission_id", "chart_day")
+               .agg(F.sum("n").alias("n_results"), F.count("lab_item_id").alias("n_items")))
+    filed = (filings.select(*keys, "labevent_id").distinct()
+             .groupBy(F.col("admission_id").alias("a"), F.col("chart_day").alias("d"))
+             .agg(F.count("labevent_id").alias("n_filed")))
+    return (results.join(filed, (F.col("admission_id") == F.col("a")) & F.col("chart_day").eqNullSafe(F.col("d")))
+            .select("admission_id", "chart_day", "n_results", "n_items",
+                    (F.col("n_filed") - F.col("n_results")).alias("n_refiled")))
+
+
+def receipts_per_patient(admissions: DataFrame, receipts: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per patient with clean admissions: documents that a load committed, and admissions it skipped."""
+    committed = receipts.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("n_committed"), F.array_sort(F.collect_list("admission_id")).alias("committed_ids"),
+        F.sum("n_labs").alias("n_labs"), F.sum("n_meds").alias("n_meds"))
+    return (admissions.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_admissions"))
+            .join(registry.select("patient_id", "ehr_id"), "patient_id", "left")
+            .join(committed, "patient_id", "left")
+            .select("patient_id", "ehr_id", "n_admissions",
+                    F.coalesce("n_committed", F.lit(0)).alias("n_committed"),
+                    (F.col("n_admissions") - F.coalesce("n_committed", F.lit(0))).alias("n_skipped"),
+                    F.coalesce("committed_ids", F.array().cast("array<bigint>")).alias("committed_ids"),
+                    F.coalesce("n_labs", F.lit(0)).alias("n_labs"), F.coalesce("n_meds", F.lit(0)).alias("n_meds")))
+
+
 def encounter_summary(admissions: DataFrame, labs: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Per clean admission row: document start and end, lab and order counts."""
     n_labs = labs.groupBy("admission_id").agg(F.count(F.lit(1)).alias("n_labs"))

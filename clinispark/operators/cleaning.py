@@ -46,11 +46,6 @@ def _num(df: DataFrame, name: str) -> Column:
 
 
 # --------------------------------------------------------------------------- rules
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename source columns to clean names."""
-    return df.withColumnsRenamed(mapping)
-
-
 def drop_exact_duplicates(df: DataFrame, cols: list[str]) -> DataFrame:
     """Keep one row per distinct value of ``cols``: the first in source order.
 
@@ -152,14 +147,7 @@ def clean_admissions(raw: DataFrame, patients: DataFrame) -> DataFrame:
     return keep_with_parent(clean_admissions_unlinked(raw), patients, "patient_id")
 
 
-def clean_labs_unlinked(raw: DataFrame) -> DataFrame:
-    """Raw lab events to typed results, before the check against clean admissions.
-
-    The raw valuenum must be present; it is parsed only after the required
-    fields are checked, so junk numbers survive as null.
-    """
-    df = keep_present(raw, "valuenum")
-    df = drop_exact_duplicates(df, RAW_LAB_COLUMNS)
+def _typed_labs(df: DataFrame) -> DataFrame:
     df = strip_all_text(df)
     df = df.select(
         _id(df, "subject_id").alias("patient_id"),
@@ -169,11 +157,25 @@ def clean_labs_unlinked(raw: DataFrame) -> DataFrame:
         "value", "valuenum",
         F.lower("valueuom").alias("unit"),
         _num(df, "ref_range_lower"), _num(df, "ref_range_upper"), "flag",
-        *([ORD] if ORD in df.columns else []))
+        *(c for c in ("labevent_id", ORD) if c in df.columns))
     df = require_fields(df, ["patient_id", "admission_id", "lab_item_id"])
     return df.withColumn("valuenum", parse_number("valuenum"))
 
 
+def clean_labs_unlinked(raw: DataFrame) -> DataFrame:
+    """Raw lab events to typed results, before the check against clean admissions.
+
+    The raw valuenum must be present; it is parsed only after the required
+    fields are checked, so junk numbers survive as null.
+    """
+    return _typed_labs(drop_exact_duplicates(keep_present(raw, "valuenum"), RAW_LAB_COLUMNS))
+
+
+def lab_filings(raw: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Lab rows as :func:`clean_labs` types and filters them, with ``labevent_id`` and all duplicates."""
+    return keep_with_parent(_typed_labs(keep_present(raw, "valuenum")), admissions, "admission_id")
+
+
 def clean_labs(raw: DataFrame, admissions: DataFrame) -> DataFrame:
     """Typed lab results of admissions that survive cleaning (patient_id is not compared)."""
     return keep_with_parent(clean_labs_unlinked(raw), admissions, "admission_id")

@@ -150,13 +150,6 @@ def first_per_key(df: DataFrame, key: str, order: str = ORD) -> DataFrame:
     return df.groupBy(key).agg(picked).select(key, "_row.*")
 
 
-def last_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``: the row with the largest ``order``."""
-    others = [c for c in df.columns if c != key]
-    picked = F.max_by(F.struct(*others), F.col(order)).alias("_row")
-    return df.groupBy(key).agg(picked).select(key, "_row.*")
-
-
 # --------------------------------------------------------------------------- document parts
 def encounter_header(profile: DocumentProfile = DEFAULT_PROFILE) -> dict:
     """Root metadata and coded constants of an encounter document."""

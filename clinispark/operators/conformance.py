@@ -2,32 +2,28 @@
 
 The template is given as a constraint table: per archetype, the allowed
 node ids under each parent node, their reference-model type, occurrence
-bounds and, for coded nodes, the required code.  Documents are flattened
-to elements and checked with joins against that table, so the check runs
-on the executors and grows with the store, not with the template.
+bounds and, for coded nodes, the required code.  All rules concern one
+document, so each is checked where it is read, without a shuffle.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clinispark.operators.extract import _ITEM_FIELDS, ELEMENT_SCHEMA, parsed_documents
+from clinispark.operators.extract import ELEMENT_SCHEMA, parsed_documents
 from clinispark.schemas import (
-    DOCUMENT,
     ENCOUNTER_ARCHETYPE,
     ENCOUNTER_TEMPLATE,
     LAB_ARCHETYPE,
     MEDICATION_ARCHETYPE,
-    prune,
 )
-
-#: Constraint tables above this many rows are joined without a broadcast.
-MAX_BROADCAST_CONSTRAINTS = 100_000
-
-def _sized_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_CONSTRAINTS else df
-
+from clinispark.session import ship_by_value
 
 def missing_mandatory_nodes(store: DataFrame, template_id: str = ENCOUNTER_TEMPLATE) -> DataFrame:
     """Lab events and activities lacking a node the template requires exactly once.
@@ -67,103 +63,132 @@ def missing_mandatory_nodes(store: DataFrame, template_id: str = ENCOUNTER_TEMPL
             .select("composition_id", "entry_pos", "f.child_pos", "f.node", "f.n_found"))
 
 
-#: Fields of a stored document that the node table reads.
-NODE_SCHEMA = prune(DOCUMENT, [
-    "category._type", "category.defining_code.code_string",
-    "content._type", "content.archetype_node_id", "content.data.archetype_node_id",
-    "content.data.events._type", "content.data.events.archetype_node_id",
-    "content.data.events.time._type", "content.data.events.time.value",
-    "content.data.events.data.archetype_node_id",
-    "content.activities._type", "content.activities.archetype_node_id",
-    "content.activities.description.archetype_node_id",
-] + [f"{p}.{f}" for p in ("content.data.items", "content.data.events.data.items",
-                          "content.activities.description.items")
-     for f in _ITEM_FIELDS])
-
-def document_nodes(docs: DataFrame) -> DataFrame:
-    """Every constrained node of every document as one row, from a single parse.
-
-    Rows: the document root's category and content list, each entry, each
-    lab event and its time, each activity, each element and each member of a
-    cluster.  ``parent_node`` and ``archetype`` locate the node in the
-    template; ``child_pos`` and ``cluster_pos`` tell parent instances apart.
-    A marker row (null node_id) stands for the document root itself.
+# --------------------------------------------------------------------------- whole template
+Rules = dict[tuple[str, str], dict[str, dict]]
+
+
+def template_rules(constraints: DataFrame, template_id: str = ENCOUNTER_TEMPLATE) -> Rules:
+    """The constraints of one template by (archetype, parent node) and node id.
+
+    A template has at most a few thousand nodes, however many documents use it.
+    """
+    rules: Rules = {}
+    for r in constraints.where(F.col("template_id") == template_id).toLocalIterator():
+        rules.setdefault((r.archetype_id, r.parent_node), {})[r.node_id] = r.asDict()
+    return rules
+
+
+def _tree_nodes(rules: Rules, archetype: str) -> tuple[str | None, str | None]:
+    """Node ids of the parts of an entry that hold events, and that hold elements.
+
+    They are parents in the constraint table without being nodes there, so a
+    document that lacks such a part is still checked for what it must hold.
     """
-    parsed = docs.select("composition_id", F.from_json("composition", NODE_SCHEMA).alias("d"))
-
-    def node(entry_pos, archetype, child_pos, cluster_pos, parent, node_id, label, found_type,
-             has_value, value):
-        pos = F.lit(entry_pos) if not isinstance(entry_pos, F.Column) else entry_pos
-        flag = F.lit(has_value) if isinstance(has_value, bool) else has_value
-        return F.struct(pos.cast("int").alias("entry_pos"), archetype.alias("archetype"),
-                        child_pos.cast("int").alias("child_pos"),
-                        cluster_pos.cast("int").alias("cluster_pos"), parent.alias("parent_node"),
-                        node_id.alias("node_id"), label.alias("label"),
-                        found_type.alias("found_type"), flag.alias("has_value"),
-                        value.alias("value"))
-
-    null_i = F.lit(None).cast("int")
-    null_s = F.lit(None).cast("string")
-    root = F.lit(ENCOUNTER_ARCHETYPE)
-
-    def marker(entry_pos, archetype, child_pos, cluster_pos, parent):
-        """A row standing for one parent instance, so that empty parents are checked too."""
-        return node(entry_pos, archetype, child_pos, cluster_pos, parent, null_s, null_s, null_s,
-                    False, null_s)
-
-    def items_nodes(items, entry_pos, archetype, child_pos, parent):
-        indexed = F.transform(items, lambda it, i: F.struct(it.alias("it"), i.alias("i")))
-        own = F.transform(indexed, lambda x: node(
-            entry_pos, archetype, child_pos, null_i, parent, x["it"]["archetype_node_id"],
-            x["it"]["name"]["value"],
-            F.when(x["it"]["_type"] == "CLUSTER", F.lit("CLUSTER")).otherwise(x["it"]["value"]["_type"]),
-            F.coalesce(x["it"]["_type"], F.lit("")) != "CLUSTER",
-            F.coalesce(x["it"]["value"]["value"], x["it"]["value"]["id"])))
-        members = F.flatten(F.transform(
-            F.filter(indexed, lambda x: x["it"]["_type"] == "CLUSTER"),
-            lambda x: F.concat(
-                F.array(marker(entry_pos, archetype, child_pos, x["i"], x["it"]["archetype_node_id"])),
-                F.transform(F.coalesce(x["it"]["items"], F.array()), lambda leaf: node(
-                    entry_pos, archetype, child_pos, x["i"], x["it"]["archetype_node_id"],
-                    leaf["archetype_node_id"], leaf["name"]["value"], leaf["value"]["_type"], True,
-                    F.coalesce(leaf["value"]["value"], leaf["value"]["id"]))))))
-        return F.concat(F.coalesce(own, F.array()), F.coalesce(members, F.array()))
-
-    def entry_nodes(e, k):
-        arch = e["archetype_node_id"]
-        data_node = e["data"]["archetype_node_id"]
-        header = F.array(node(k, root, null_i, null_i, F.lit("content"), arch, null_s, e["_type"],
-                              False, null_s), marker(k, arch, null_i, null_i, data_node))
-        data_items = items_nodes(e["data"]["items"], k, arch, null_i, data_node)
-        events = F.flatten(F.transform(F.coalesce(e["data"]["events"], F.array()), lambda ev, j: F.concat(
-            F.array(node(k, arch, null_i, null_i, data_node, ev["archetype_node_id"], null_s,
-                         ev["_type"], False, null_s),
-                    marker(k, arch, j, null_i, ev["archetype_node_id"]),
-                    marker(k, arch, j, null_i, ev["data"]["archetype_node_id"])),
-            F.when(ev["time"].isNotNull(), F.array(node(
-                k, arch, j, null_i, ev["archetype_node_id"], F.lit("time"), F.lit("time"),
-                ev["time"]["_type"], True, ev["time"]["value"]))).otherwise(F.array()),
-            items_nodes(ev["data"]["items"], k, arch, j, ev["data"]["archetype_node_id"]))))
-        acts = F.flatten(F.transform(F.coalesce(e["activities"], F.array()), lambda ac, j: F.concat(
-            F.array(node(k, arch, null_i, null_i, F.lit("activities"), ac["archetype_node_id"],
-                         null_s, ac["_type"], False, null_s),
-                    marker(k, arch, j, null_i, ac["description"]["archetype_node_id"])),
-            items_nodes(ac["description"]["items"], k, arch, j,
-                        ac["description"]["archetype_node_id"]))))
-        return F.concat(header, F.coalesce(data_items, F.array()), F.coalesce(events, F.array()),
-                        F.coalesce(acts, F.array()))
-
-    content = F.col("d.content")
-    top = F.array(
-        node(null_i, root, null_i, null_i, F.lit("/"), null_s, null_s, null_s, False, null_s),
-        F.when(F.col("d.category").isNotNull(), node(
-            null_i, root, null_i, null_i, F.lit("/"), F.lit("category"), F.lit("category"),
-            F.col("d.category._type"), True, F.col("d.category.defining_code.code_string"))),
-        F.when(F.size(content) > 0, node(null_i, root, null_i, null_i, F.lit("/"), F.lit("content"),
-                                         F.lit("content"), F.lit("ENTRY"), False, null_s)))
-    nodes = F.concat(F.array_compact(top),
-                     F.flatten(F.transform(F.coalesce(content, F.array()), entry_nodes)))
-    return parsed.select("composition_id", F.inline(nodes))
+    own = {parent: nodes for (a, parent), nodes in rules.items() if a == archetype}
+    nodes = {n for found in own.values() for n in found}
+    trees = [p for p in own if p not in nodes and p != "activities"]
+    events = [p for p in trees if any((r["rm_type"] or "").endswith("EVENT") for r in own[p].values())]
+    items = [p for p in trees if p not in events]
+    return (events or [None])[0], (items or [None])[0]
+
+
+class DocumentCheck:
+    """Findings of one document; each part is visited once, together with its siblings."""
+
+    def __init__(self, rules: Rules):
+        self.rules = rules
+        self.trees = {a: _tree_nodes(rules, a) for a, _ in rules}
+
+    def __call__(self, text: str | None) -> list[tuple]:
+        self.found: list[tuple] = []
+        try:
+            document = json.loads(text or "")
+        except ValueError:
+            document = None
+        if not isinstance(document, dict):
+            return [(None, None, "/", None, "unreadable", None, None)]
+        category, entries = _dict(document, "category"), _dicts(document, "content")
+        top = [("content", "ENTRY", "content", False, None)] if entries else []
+        if category:
+            code = _dict(category, "defining_code").get("code_string")
+            top.append(("category", category.get("_type"), "category", True, code))
+        self._siblings(None, None, ENCOUNTER_ARCHETYPE, "/", top)
+        self._siblings(None, None, ENCOUNTER_ARCHETYPE, "content", [_node(e) for e in entries], each_entry=True)
+        for k, entry in enumerate(entries):
+            self._entry(k, entry)
+        return self.found
+
+    def _entry(self, k: int, entry: dict) -> None:
+        archetype = entry.get("archetype_node_id")
+        for_events, for_items = self.trees.get(archetype, (None, None))
+        data = _dict(entry, "data")
+        if (archetype, "activities") in self.rules or "activities" in entry:
+            activities = _dicts(entry, "activities")
+            self._siblings(k, None, archetype, "activities", [_node(a) for a in activities])
+            for j, activity in enumerate(activities):
+                self._items(k, j, archetype, _dict(activity, "description"), for_items)
+        if for_events or "events" in data:
+            events = _dicts(data, "events")
+            self._siblings(k, None, archetype, data.get("archetype_node_id") or for_events, [_node(e) for e in events])
+            for j, event in enumerate(events):
+                time = _dict(event, "time")
+                self._siblings(k, j, archetype, event.get("archetype_node_id"),
+                               [("time", time.get("_type"), "time", True, time.get("value"))] if time else [])
+                self._items(k, j, archetype, _dict(event, "data"), for_items)
+        elif "data" in entry or (archetype, "activities") not in self.rules:
+            self._items(k, None, archetype, data, for_items)
+
+    def _items(self, k, j, archetype, tree: dict, expected: str | None) -> None:
+        """Elements of an item tree or cluster, which is checked as ``expected`` if it is missing."""
+        items = _dicts(tree, "items")
+        self._siblings(k, j, archetype, tree.get("archetype_node_id") or expected, [_node(i) for i in items])
+        for item in items:
+            if item.get("_type") == "CLUSTER":
+                self._items(k, j, archetype, item, None)
+
+    def _siblings(self, k, j, archetype, parent, nodes: list[tuple], each_entry: bool = False) -> None:
+        """Check the nodes under one parent: each by itself, then how often each occurs."""
+        rules, counts = self.rules.get((archetype, parent), {}), Counter(n[0] for n in nodes)
+        for i, (node, kind, label, has_value, value) in enumerate(nodes):
+            at, rule = (i if each_entry else k, j, parent, node), rules.get(node)
+            if rule is None:
+                self.found.append((*at, "unknown_node", None, label))
+                continue
+            if kind != rule["rm_type"]:
+                self.found.append((*at, "wrong_type", rule["rm_type"], kind))
+            if has_value and value is None:
+                self.found.append((*at, "null_value", None, None))
+            if rule["code"] is not None and value != rule["code"]:
+                self.found.append((*at, "wrong_code", rule["code"], value))
+        for node, rule in rules.items():
+            n, least, most = counts[node], rule["occ_min"] or 0, rule["occ_max"]
+            if n < least:
+                self.found.append((k, j, parent, node, "too_few", str(least), str(n)))
+            if most is not None and n > most:
+                self.found.append((k, j, parent, node, "too_many", str(most), str(n)))
+
+
+def _dict(parent: dict, name: str) -> dict:
+    found = parent.get(name)
+    return found if isinstance(found, dict) else {}
+
+
+def _dicts(parent: dict, name: str) -> list[dict]:
+    found = parent.get(name)
+    return [x for x in found if isinstance(x, dict)] if isinstance(found, list) else []
+
+
+def _node(part: dict) -> tuple:
+    """``node id, type, label, whether it must have a value, value`` of an entry, event, activity or element."""
+    value = _dict(part, "value")
+    is_element = part.get("_type") == "ELEMENT"
+    found = value.get("value") if value.get("value") is not None else value.get("id")
+    return (part.get("archetype_node_id"), value.get("_type") if is_element else part.get("_type"),
+            _dict(part, "name").get("value"), is_element, None if found is None else str(found))
+
+
+FINDINGS = ("entry_pos int, child_pos int, parent_node string, node_id string, rule string, "
+            "expected string, found string")
 
 
 def conformance_violations(store: DataFrame, constraints: DataFrame,
@@ -174,63 +199,23 @@ def conformance_violations(store: DataFrame, constraints: DataFrame,
     and node id), ``wrong_type`` (type differs from the constraint's
     reference-model type), ``null_value`` (a value node without a value),
     ``wrong_code`` (a coded node with another code), ``too_many`` and
-    ``too_few`` (occurrences of a node under one parent instance).  The
-    documents are parsed once; every rule is a join with the broadcast
-    constraint table or one aggregation of node counts.
+    ``too_few`` (occurrences of a node under one parent; parts that a document
+    lacks altogether count as parents without children), ``unreadable`` (no
+    JSON object).  Every document is parsed once where it is read, and only
+    violations leave the task.
     """
-    rules = constraints.where(F.col("template_id") == template_id).select(
-        F.col("archetype_id").alias("archetype"), "parent_node", "node_id", "rm_type", "occ_min",
-        "occ_max", "code")
-    rules = _sized_broadcast(rules)
-    nodes = document_nodes(store.where(F.col("template_id") == template_id))
-    keyed = nodes.join(rules, ["archetype", "parent_node", "node_id"], "left")
-
-    def out(df, rule, expected, found):
-        return df.select("composition_id", "entry_pos", "child_pos", "parent_node", "node_id",
-                         F.lit(rule).alias("rule"), expected.cast("string").alias("expected"),
-                         found.cast("string").alias("found"))
-
-    real = keyed.where(F.col("node_id").isNotNull())
-    known = F.col("rm_type").isNotNull()
-    def finding(rule, expected, found):
-        return F.struct(F.lit(rule).alias("rule"), expected.cast("string").alias("expected"),
-                        found.cast("string").alias("found"))
-
-    none = F.lit(None).cast("string")
-    findings = F.array_compact(F.array(
-        F.when(~known, finding("unknown_node", none, F.col("label"))),
-        F.when(known & ~F.col("found_type").eqNullSafe(F.col("rm_type")),
-               finding("wrong_type", F.col("rm_type"), F.col("found_type"))),
-        F.when(known & F.col("has_value") & F.col("value").isNull(),
-               finding("null_value", none, none)),
-        F.when(known & F.col("code").isNotNull() & ~F.col("value").eqNullSafe(F.col("code")),
-               finding("wrong_code", F.col("code"), F.col("value")))))
-    per_node = (real.select("composition_id", "entry_pos", "child_pos", "parent_node", "node_id",
-                            F.explode(findings).alias("v"))
-                .select("composition_id", "entry_pos", "child_pos", "parent_node", "node_id",
-                        "v.*"))
-
-    # Parent instances are keyed on positions that are null at the upper levels;
-    # the keys below replace null by -1 so that equality joins match them.
-    keyed_nodes = nodes.select(
-        "*", *[F.coalesce(c, F.lit(-1)).alias(f"_{c}") for c in ("entry_pos", "child_pos",
-                                                                  "cluster_pos")],
-        F.coalesce("parent_node", F.lit("")).alias("_parent"))
-    instance = ["composition_id", "_entry_pos", "_child_pos", "_cluster_pos", "archetype", "_parent"]
-    counts = keyed_nodes.groupBy(*instance, "entry_pos", "child_pos", "parent_node", "node_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    with_rules = counts.where(F.col("node_id").isNotNull()).join(
-        rules.select("archetype", "parent_node", "node_id", "occ_max"),
-        ["archetype", "parent_node", "node_id"], "inner")
-    too_many = out(with_rules.where(F.col("occ_max").isNotNull() & (F.col("n") > F.col("occ_max"))),
-                   "too_many", F.col("occ_max"), F.col("n"))
-    parents = counts.select(*instance, "entry_pos", "child_pos", "parent_node").distinct()
-    mandatory = rules.where(F.col("occ_min") >= 1).select(
-        "archetype", F.col("parent_node").alias("_parent"), "node_id", "occ_min")
-    expected = parents.join(mandatory, ["archetype", "_parent"], "inner")
-    found = counts.where(F.col("node_id").isNotNull()).select(*instance, "node_id", "n")
-    too_few = (expected.join(found, instance + ["node_id"], "left")
-               .withColumn("n", F.coalesce("n", F.lit(0)))
-               .where(F.col("n") < F.col("occ_min")))
-    too_few = out(too_few, "too_few", F.col("occ_min"), F.col("n"))
-    return per_node.unionByName(too_many).unionByName(too_few)
+    rules = template_rules(constraints, template_id)
+    schema = T.StructType([T.StructField("composition_id", T.StringType()), *T.StructType.fromDDL(FINDINGS)])
+
+    def run(batches):
+        check = DocumentCheck(rules)
+        for batch in batches:
+            rows = [(key, *found) for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                    for found in check(text)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], pa.int32() if i in (1, 2) else pa.string())
+                 for i in range(len(schema))], schema.names)
+
+    ship_by_value(__name__)
+    return (store.where(F.col("template_id") == template_id)
+            .select("composition_id", "composition").mapInArrow(run, schema))

@@ -310,7 +310,7 @@ def reconcile_values(admissions: DataFrame, labs: DataFrame, prescriptions: Data
 
     Lab: the first stored event with the same item and second decides
     ('missing' if none, 'value_mismatch' if its conclusion does not carry
-    the expected value).  Order: any activity with the same normalised drug
+    the expected value; a lab without a value has none to carry).  Order: any activity with the same normalised drug
     and a compatible start time matches, else 'missing'.
     """
     shared = shared if shared is not None else shared_admissions(admissions, store)
@@ -324,7 +324,7 @@ def reconcile_values(admissions: DataFrame, labs: DataFrame, prescriptions: Data
                .select("admission_id", "pos", "hit",
                        expected_lab_value("valuenum", "unit", "value").alias("expected")))
     lab_issue = F.when(F.col("hit.found").isNull(), "missing").when(
-        ~value_matches(F.col("expected"), F.col("hit.conclusion")), "value_mismatch")
+        F.col("expected").isNotNull() & ~value_matches(F.col("expected"), F.col("hit.conclusion")), "value_mismatch")
     lab_issues = decided.select("admission_id", F.lit("lab").alias("kind"), "pos",
                                 lab_issue.alias("issue")).where(F.col("issue").isNotNull())
 
@@ -426,11 +426,11 @@ def reconcile(patients: DataFrame, admissions: DataFrame, labs: DataFrame,
 
     shared = shared_admissions(admissions, store)
     sample = sample_admissions(shared, k, seed)
-    issues = reconcile_values(admissions, labs, prescriptions, store, shared=sample)
-    extra = _union_all([
-        sample.select(F.lit(1).alias("s"), F.lit(0).alias("i")),
-        issues.select(F.lit(0).alias("s"), F.lit(1).alias("i")),
-    ])
+    sampled = admissions.join(sample, "admission_id", "left_semi")
+    issues = [reconcile_values(admissions, labs, prescriptions, store, shared=sample),
+              reconcile_admit_times(sampled, store), unexpected_children(sampled, labs, prescriptions, store)]
+    extra = _union_all([sample.select(F.lit(1).alias("s"), F.lit(0).alias("i")),
+                        *(x.select(F.lit(0).alias("s"), F.lit(1).alias("i")) for x in issues)])
     sums = extra.agg(F.coalesce(F.sum("s"), F.lit(0)).alias("s"),
                      F.coalesce(F.sum("i"), F.lit(0)).alias("n"))
     rows.append(_report_row(8, "sample_values", sums, None, F.col("n"),

@@ -22,9 +22,10 @@ from clinispark.operators.compose import (
 from clinispark.operators.quality import gate_passed, quality_gate
 from clinispark.operators.reconcile import reconcile
 from clinispark.operators.registry import COMPOSITION_NAMESPACE, new_registry_rows, uuid_text
-from clinispark.plans.tables import CleanTables, raw_tables
+from clinispark.plans.tables import CleanTables
 from clinispark.schemas import ORD
 from clinispark.session import fresh_dir
+from clinispark.sources import rest
 from clinispark.sources.store import DocumentStore, Registry, loaded_admission_ids
 
 SYSTEM_ID = "clinispark.local"
@@ -103,7 +104,7 @@ def new_documents(clean: CleanTables, candidates: DataFrame,
         F.concat_ws("::", uid, F.lit(SYSTEM_ID), F.lit("1")).alias("composition_id"),
         "ehr_id", F.lit(profile.template_id).alias("template_id"),
         F.col("admission_id").cast("string").alias("admission_id_text"),
-        F.localtimestamp().cast("timestamp").alias("committed_at"),
+        F.localtimestamp().alias("committed_at"),
         composition_json("document").alias("composition"),
         "admission_id", "patient_id", "n_labs", "n_meds")
 
@@ -125,6 +126,30 @@ def load_incremental(spark: SparkSession, clean: CleanTables, registry: Registry
     return staged.select(*RECEIPT_COLUMNS)
 
 
+def load_remote(spark: SparkSession, clean: CleanTables, registry: Registry, store: DocumentStore,
+                endpoint: str, transport=None, profile: DocumentProfile = DEFAULT_PROFILE, **settings) -> DataFrame:
+    """Load a remote document server; return one receipt per posted document.
+
+    EHRs are created for patients without one and the returned ids are saved in
+    the registry; then each new document is posted under its patient's saved id.
+    Documents that arrived are noted in the store, so a second run posts only
+    what is missing.
+    """
+    patients = new_registry_rows(clean.patients, registry.read(spark))
+    created = rest.provision_ehrs(patients, endpoint, transport, **settings)
+    registry.append(rest.registry_rows_from_receipts(created))
+    candidates = load_candidates(clean, store.read(spark), registry.read(spark))
+    staged_dir = fresh_dir(spark, "remote-stage")
+    new_documents(clean, candidates, profile).write.parquet(staged_dir)
+    staged = spark.read.parquet(staged_dir)
+    receipts = rest.post_compositions(staged.select("ehr_id", "admission_id", "composition"), endpoint, transport,
+                                      **settings)
+    arrived = receipts.where("composition_id is not null").select("admission_id", "composition_id")
+    store.append(staged.drop("composition_id", "admission_id").withColumnRenamed("admission_id_text", "admission_id")
+                 .join(arrived, "admission_id"))
+    return receipts
+
+
 # --------------------------------------------------------------------------- whole job
 def standardize(spark: SparkSession, raw: dict[str, DataFrame], registry: Registry,
                 store: DocumentStore, clean_dir: str, k: int | None = 10,
@@ -154,8 +179,3 @@ def overall_status(report: DataFrame) -> str:
     row = report.agg(F.count_if(F.col("status") == "FAIL").alias("f"),
                      F.count_if(F.col("status") == "WARN").alias("w")).first()
     return "FAIL" if row["f"] else ("WARN" if row["w"] else "PASS")
-
-
-def raw_folder_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The four raw extracts of a folder (see :func:`clinispark.plans.tables.raw_tables`)."""
-    return raw_tables(spark, tables_dir)

@@ -26,9 +26,10 @@ from clinispark.operators import reconcile as R
 from clinispark.operators import registry as J
 from clinispark.plans import jobs
 from clinispark.plans.tables import CleanTables, clean_tables, raw_tables
-from clinispark.schemas import RAW_SCHEMAS
+from clinispark.schemas import EPISODE_ARCHETYPE, LAB_ARCHETYPE, MEDICATION_ARCHETYPE, RAW_SCHEMAS
 from clinispark.session import fresh_dir
 from clinispark.sources import records as io
+from clinispark.sources import rest
 from clinispark.sources import result_sets as rs
 from clinispark.sources import store as st
 from clinispark.sources.tables import read_raw, table_path
@@ -408,24 +409,58 @@ DRY_RUN_ENDPOINT = "https://ehr.invalid/rest/openehr/v1"
 
 
 def post_compositions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry run of posting every not-yet-stored document: one receipt per request."""
-    from clinispark.sources.rest import DryRunTransport
-    from clinispark.sources.rest import post_compositions as post
-    ct = _clean(spark, tables_dir)
-    registry = J.assign_ehr_ids(ct.patients, _registry(spark, tables_dir))
-    candidates = jobs.load_candidates(ct, _store(spark, tables_dir), registry)
-    docs = jobs.new_documents(ct, candidates).select(
-        "ehr_id", "admission_id", "composition")
-    return post(docs, DRY_RUN_ENDPOINT, DryRunTransport())
+    """Check every request that would post a not-yet-stored document; nothing is sent."""
+    ct = _clean_written(spark, tables_dir)
+    candidates = jobs.load_candidates(ct, _store(spark, tables_dir), _registry(spark, tables_dir))
+    return rest.post_compositions(jobs.new_documents(ct, candidates), DRY_RUN_ENDPOINT, rest.DryRun())
 
 
 def provision_ehrs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry run of creating a remote EHR for each clean patient without a registry row."""
-    from clinispark.sources.rest import DryRunTransport
-    from clinispark.sources.rest import provision_ehrs as provision
-    ct = _clean(spark, tables_dir)
-    gaps = A.registry_gaps(ct.patients, ct.admissions, _registry(spark, tables_dir))
-    return provision(gaps, DRY_RUN_ENDPOINT, DryRunTransport())
+    """Check every request that would create an EHR for a clean patient without one; nothing is sent."""
+    new = J.new_registry_rows(_clean(spark, tables_dir).patients, _registry(spark, tables_dir))
+    return rest.provision_ehrs(new, DRY_RUN_ENDPOINT, rest.DryRun())
+
+
+def load_remote_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole remote load, EHRs first, without sending: one receipt per document to post."""
+    registry, store = _writable(spark, tables_dir)
+    return jobs.load_remote(spark, _clean_written(spark, tables_dir), registry, store, DRY_RUN_ENDPOINT, rest.DryRun())
+
+
+def lab_items_per_admission_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per admission and chart day: results, distinct items, and results filed again under a new id."""
+    raw = raw_tables(spark, tables_dir)
+    admissions = C.clean_admissions(raw["admissions"], C.clean_patients(raw["patients"]))
+    return A.lab_items_per_day(C.clean_labs(raw["labs"], admissions), C.lab_filings(raw["labs"], admissions))
+
+
+def load_receipts_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run a load, then per patient: documents committed, admissions skipped, labs and orders loaded."""
+    registry, store = _writable(spark, tables_dir)
+    ct = _clean_written(spark, tables_dir)
+    receipts = jobs.load_incremental(spark, ct, registry, store)
+    return A.receipts_per_patient(ct.admissions, receipts, registry.read(spark))
+
+
+def lookup_compositions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored documents that exported query answers point to."""
+    asked = rs.read_result_sets(read_raw(spark, tables_dir, "aql_result_sets"))
+    return st.lookup_compositions(_store(spark, tables_dir),
+                                  asked.select("ehr_id", F.col("composition_id").alias("requested_id")))
+
+
+#: Values that analysts read most often, by archetype path.
+COMMON_PATHS = {
+    "episode_id": f"content[{EPISODE_ARCHETYPE}]/data[at0001]/items[at0014]/value/id",
+    "lab_conclusion": f"content[{LAB_ARCHETYPE}]/data[at0001]/events[at0002]/data[at0003]/items[at0057]/value/value",
+    "order_start": f"content[{MEDICATION_ARCHETYPE}]/activities[at0001]/description[at0002]/items[at0113]"
+                   "/items[at0012]/value/value",
+}
+
+
+def select_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episode ids, lab conclusions and order starts of stored documents, read by archetype path."""
+    return X.select_paths(_store(spark, tables_dir), COMMON_PATHS)
 
 
 def document_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

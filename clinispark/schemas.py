@@ -18,11 +18,10 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    TimestampType,
 )
 
 S, L, I, D = StringType(), LongType(), IntegerType(), DoubleType()
-TS, TS_NTZ = TimestampType(), TimestampNTZType()
+TS_NTZ = TimestampNTZType()
 
 
 def _struct(*fields: tuple) -> StructType:
@@ -41,7 +40,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("race", S), ("edregtime", S), ("hospital_expire_flag", I)),
     "hosp_labevents": _struct(
         ("labevent_id", L), ("subject_id", L), ("hadm_id", S), ("specimen_id", L), ("itemid", L),
-        ("order_provider", S), ("charttime", S), ("storetime", TS), ("value", S), ("valuenum", S),
+        ("order_provider", S), ("charttime", S), ("storetime", TS_NTZ), ("value", S), ("valuenum", S),
         ("valueuom", S), ("ref_range_lower", D), ("ref_range_upper", D), ("flag", S),
         ("priority", S), ("comments", S)),
     "hosp_prescriptions": _struct(
@@ -49,12 +48,12 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("stoptime", S), ("drug_type", S), ("drug", S), ("formulary_drug_cd", S),
         ("prod_strength", S), ("form_rx", S), ("dose_val_rx", S), ("dose_unit_rx", S),
         ("form_val_disp", S), ("doses_per_24_hrs", D), ("route", S)),
-    "ehr_registry": _struct(("patient_id", L), ("ehr_id", S), ("created_at", TS)),
+    "ehr_registry": _struct(("patient_id", L), ("ehr_id", S), ("created_at", TS_NTZ)),
     "ehr_compositions": _struct(
         ("composition_id", S), ("ehr_id", S), ("template_id", S), ("admission_id", S),
-        ("committed_at", TS), ("composition", S)),
+        ("committed_at", TS_NTZ), ("composition", S)),
     "aql_result_sets": _struct(
-        ("response_id", L), ("query_name", S), ("fetched_at", TS), ("body", S)),
+        ("response_id", L), ("query_name", S), ("fetched_at", TS_NTZ), ("body", S)),
     "template_constraints": _struct(
         ("constraint_id", L), ("template_id", S), ("archetype_id", S), ("parent_node", S),
         ("node_id", S), ("node_name", S), ("rm_type", S), ("occ_min", I), ("occ_max", I),

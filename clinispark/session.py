@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 #: Settings a job of this library expects; callers building their own
@@ -54,3 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module: str) -> None:
+    """Send a module's functions to Python workers by value, so they need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])

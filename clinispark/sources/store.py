@@ -60,13 +60,14 @@ class DocumentStore:
             parts.append(spark.read.schema(schema).parquet(self.appended).select(*STORE_COLUMNS))
         if not parts:
             parts.append(spark.createDataFrame([], schema).select(*STORE_COLUMNS))
-        return _union(parts).withColumn("committed_at", F.col("committed_at").cast("timestamp_ntz"))
+        return _union(parts)
 
     def append(self, rows: DataFrame) -> None:
         """Append document rows (store columns) to the writable folder."""
         if not self.appended:
             raise ValueError("this store has no writable folder")
-        (rows.select(*STORE_COLUMNS).write.mode("append").partitionBy("template_id")
+        (rows.select(*STORE_COLUMNS).withColumn("committed_at", F.col("committed_at").cast("timestamp_ntz"))
+         .write.mode("append").partitionBy("template_id")
          .parquet(self.appended))
 
 
@@ -86,13 +87,12 @@ class Registry:
             parts.append(spark.read.schema(schema).parquet(self.appended))
         if not parts:
             parts.append(spark.createDataFrame([], schema))
-        return (_union([p.select(*REGISTRY_COLUMNS) for p in parts])
-                .withColumn("created_at", F.col("created_at").cast("timestamp_ntz")))
+        return _union([p.select(*REGISTRY_COLUMNS) for p in parts])
 
     def append(self, rows: DataFrame) -> None:
         if not self.appended:
             raise ValueError("this registry has no writable folder")
-        (rows.select(*REGISTRY_COLUMNS).withColumn("created_at", F.col("created_at").cast("timestamp"))
+        (rows.select(*REGISTRY_COLUMNS).withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
          .write.mode("append").parquet(self.appended))
 
 
@@ -102,11 +102,6 @@ def template_documents(store: DataFrame, template_id: str = ENCOUNTER_TEMPLATE)
     return store.where(F.col("template_id") == template_id)
 
 
-def with_admission_number(docs: DataFrame) -> DataFrame:
-    """Add ``admission_number``: the stored admission id text read as a truncated integer."""
-    return docs.withColumn("admission_number", normalize_id("admission_id"))
-
-
 def loaded_admission_ids(store: DataFrame, template_id: str = ENCOUNTER_TEMPLATE) -> DataFrame:
     """Distinct stored episode ids that are integers ('123.0', 'EP-1' and null are skipped)."""
     ids = strict_integer("admission_id").alias("admission_id")
@@ -141,7 +136,16 @@ def scan_compositions(store: DataFrame, template_id: str = ENCOUNTER_TEMPLATE) -
                     array_count(meds).cast("int").alias("n_med_activities")))
 
 
-def lookup_compositions(store: DataFrame, keys: DataFrame) -> DataFrame:
-    """Stored rows matching ``keys`` by ``ehr_id``, or by ``ehr_id`` and ``composition_id``."""
-    cols = [c for c in ("ehr_id", "composition_id") if c in keys.columns]
-    return store.join(keys.select(*cols).distinct(), cols, "left_semi")
+def lookup_compositions(store: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored documents that ``requests`` (``ehr_id, requested_id``) ask for.
+
+    With a ``requested_id`` that is the document with both ids, else every
+    document of the EHR.  A request that finds nothing gives one row with nulls;
+    ids compare exactly.
+    """
+    asked = requests.where(F.col("ehr_id").isNotNull()).select("ehr_id", "requested_id").distinct()
+    docs = store.select("ehr_id", "composition_id", "template_id", "composition")
+    by_both = (asked.where(F.col("requested_id").isNotNull())
+               .join(docs.withColumn("requested_id", F.col("composition_id")), ["ehr_id", "requested_id"], "left"))
+    by_ehr = asked.where(F.col("requested_id").isNull()).join(docs, "ehr_id", "left")
+    return by_both.unionByName(by_ehr).select("ehr_id", "requested_id", "composition_id", "template_id", "composition")

@@ -18,8 +18,6 @@ from pyspark.sql.types import StructType
 
 from clinispark.schemas import ORD, RAW_SCHEMAS
 
-#: Largest file list joined by broadcast; beyond it the rank join shuffles.
-MAX_BROADCAST_FILES = 200_000
 _ROW_BITS = 40
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):/+"
 
@@ -37,23 +35,21 @@ def _norm_py(path: str) -> str:
     return re.sub(_SCHEME, lambda m: m.group(1) + ":///", path)
 
 
-def _file_ranks(spark: SparkSession, df: DataFrame) -> DataFrame | None:
+def _file_ranks(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``_file, _rank`` of the scanned files: one row per file, a list that every scan holds anyway."""
     files = sorted({_norm_py(p) for p in df.inputFiles()})
-    if len(files) <= 1:
-        return None
-    ranks = spark.createDataFrame(list(zip(files, range(len(files)))), "_file string, _rank long")
-    return F.broadcast(ranks) if len(files) <= MAX_BROADCAST_FILES else ranks
+    return F.broadcast(spark.createDataFrame(list(zip(files, range(len(files)))), "_file string, _rank long"))
 
 
 def with_source_order(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Add ``_ord`` (long) to a Parquet scan: file rank, then row index in the file."""
-    row_index = F.col("_metadata.row_index")
-    ranks = _file_ranks(spark, df)
-    if ranks is None:
-        return df.withColumn(ORD, row_index)
-    joined = df.withColumn("_file", _norm_col(F.col("_metadata.file_path"))).join(ranks, "_file")
-    return joined.withColumn(ORD, F.shiftleft(F.col("_rank"), _ROW_BITS) + row_index).drop(
-        "_file", "_rank")
+    if len(df.inputFiles()) <= 1:
+        return df.withColumn(ORD, F.col("_metadata.row_index"))
+    # The hidden metadata column ends at the join, so the row index is taken before it.
+    placed = df.select("*", F.col("_metadata.row_index").alias("_row"),
+                       _norm_col(F.col("_metadata.file_path")).alias("_file"))
+    return (placed.join(_file_ranks(spark, df), "_file")
+            .withColumn(ORD, F.shiftleft("_rank", _ROW_BITS) + F.col("_row")).drop("_file", "_rank", "_row"))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType,
@@ -89,11 +85,7 @@ def read_csv(spark: SparkSession, path: str, columns: list[str], null_tokens=(""
         return out.drop("_file", "_block")
     part_pos = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     out = out.withColumn("_pos", part_pos).withColumn("_file", _norm_col(F.col("_file")))
-    files = sorted({_norm_py(p) for p in df.inputFiles()})
-    ranks = spark.createDataFrame(list(zip(files, range(len(files)))), "_file string, _rank long")
-    if len(files) <= MAX_BROADCAST_FILES:
-        ranks = F.broadcast(ranks)
-    out = out.join(ranks, "_file")
+    out = out.join(_file_ranks(spark, df), "_file")
     key = (F.col("_rank").cast("decimal(38,0)") * F.lit(str(10 ** 25)).cast("decimal(38,0)")
            + F.col("_block").cast("decimal(38,0)") * F.lit(str(10 ** 12)).cast("decimal(38,0)")
            + F.col("_pos").cast("decimal(38,0)"))

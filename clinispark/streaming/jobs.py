@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinispark.functions import normalize_id
-from clinispark.operators import cleaning as C
+from clinispark.operators.compose import first_per_key
 from clinispark.plans import jobs
 from clinispark.plans.tables import CleanTables
 from clinispark.schemas import ORD, RAW_SCHEMAS
-from clinispark.sources.store import DocumentStore, Registry, path_exists, template_documents
+from clinispark.sources.store import DocumentStore, Registry, template_documents
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType,
@@ -48,41 +48,33 @@ def _run(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _filed(spark: SparkSession, events: DataFrame, work_dir: str, name: str) -> DataFrame:
+    """Rows of a stream, written as they arrive and read back when the available input is done.
+
+    The stream keeps no state: copies are told apart when the rows are read, so
+    results of any age count, whatever the order of their files.
+    """
+    out_path = f"{work_dir}/{name}"
+    _run(events.writeStream.format("parquet").option("path", out_path)
+         .option("checkpointLocation", f"{work_dir}/{name}-checkpoint")
+         .trigger(availableNow=True).start())
+    return spark.read.schema(events.schema).parquet(out_path)
+
+
 # --------------------------------------------------------------------------- daily arrivals
 def daily_lab_arrivals(spark: SparkSession, labs_path: str, work_dir: str,
-                       lateness: str = "7 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Lab results and admissions touched per filing day, re-delivered copies counted once.
 
-    Copies share their labevent_id and storetime, so deduplication within
-    the watermark suffices.  State is kept per (day, admission) rather than
-    as one set of admissions per day, so a busy day spreads over the state
-    partitions instead of growing one state row; it is dropped once the
-    watermark passes the day.  Each micro-batch appends the updated
-    (day, admission) counts; the final answer takes each key's latest count
-    and sums per day.
+    Counts are built up per (day, result) and (day, admission), so a busy day
+    spreads over all tasks.
     """
     events = stream_table(spark, labs_path, RAW_SCHEMAS["hosp_labevents"], max_files_per_trigger)
-    deduped = (events.select("labevent_id", "hadm_id", "storetime")
-               .withWatermark("storetime", lateness)
-               .dropDuplicatesWithinWatermark(["labevent_id"]))
-    per_admission = (deduped.groupBy(F.window("storetime", "1 day").alias("w"),
-                                     normalize_id("hadm_id").alias("admission_id"))
-                     .agg(F.count(F.lit(1)).alias("n_results")))
-    out_path = f"{work_dir}/daily"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.lit(batch_id).alias("batch_id"), F.to_date("w.start").alias("day"),
-                      "admission_id", "n_results")
-         .write.mode("append").parquet(out_path))
-
-    _run(per_admission.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{work_dir}/daily-checkpoint")
-         .trigger(availableNow=True).start())
-    if not path_exists(spark, out_path):
-        return spark.createDataFrame([], "day date, n_results bigint, n_admissions bigint")
-    latest = (spark.read.parquet(out_path).groupBy("day", "admission_id")
-              .agg(F.max_by("n_results", "batch_id").alias("n_results")))
-    return (latest.groupBy("day")
+    filed = _filed(spark, events.select("labevent_id", F.to_date("storetime").alias("day"),
+                                        normalize_id("hadm_id").alias("admission_id")), work_dir, "daily")
+    results = filed.groupBy("day", "labevent_id").agg(F.min("admission_id").alias("admission_id"))
+    per_admission = results.groupBy("day", "admission_id").agg(F.count(F.lit(1)).alias("n_results"))
+    return (per_admission.groupBy("day")
             .agg(F.sum("n_results").cast("long").alias("n_results"),
                  F.count("admission_id").alias("n_admissions")))
 
@@ -97,59 +89,29 @@ def first_commit_per_admission(store: DataFrame) -> DataFrame:
 
 
 def late_lab_results(spark: SparkSession, labs_path: str, store: DataFrame, work_dir: str,
-                     lateness: str = "7 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Lab results filed after their admission's first document was stored.
 
-    A stream-static join against the first commit per admission; the
-    output sink is an exactly-once Parquet sink.
+    A stream-static join against the first commit per admission; only late
+    results are written.
     """
     events = stream_table(spark, labs_path, RAW_SCHEMAS["hosp_labevents"], max_files_per_trigger)
-    commits = first_commit_per_admission(store)
     late = (events.select("labevent_id", normalize_id("hadm_id").alias("admission_id"), "storetime")
-            .join(commits, "admission_id", "inner")
-            .where(F.col("storetime").cast("timestamp_ntz") > F.col("committed_at"))
-            .withWatermark("storetime", lateness)
-            .dropDuplicatesWithinWatermark(["labevent_id"]))
-    out_path = f"{work_dir}/late"
-    _run(late.writeStream.format("parquet").option("path", out_path)
-         .option("checkpointLocation", f"{work_dir}/late-checkpoint")
-         .trigger(availableNow=True).start())
-    found = spark.read.schema("labevent_id bigint, admission_id bigint, storetime timestamp, "
-                              "committed_at timestamp_ntz").parquet(out_path)
-    return (found.groupBy("labevent_id")
+            .join(first_commit_per_admission(store), "admission_id", "inner")
+            .where(F.col("storetime") > F.col("committed_at"))
+            .select("labevent_id", "admission_id", "storetime", "committed_at"))
+    return (_filed(spark, late, work_dir, "late").groupBy("labevent_id")
             .agg(F.min_by(F.struct("admission_id", "storetime", "committed_at"),
                           F.col("storetime")).alias("v"))
-            .select("labevent_id", "v.admission_id",
-                    F.col("v.storetime").cast("timestamp_ntz").alias("storetime"),
-                    "v.committed_at"))
+            .select("labevent_id", "v.admission_id", "v.storetime", "v.committed_at"))
 
 
 # --------------------------------------------------------------------------- continuous load
-def completed_admissions(stream: DataFrame) -> DataFrame:
-    """First clean row (source order) per admission id, updated as rows arrive.
-
-    Rows are typed and filtered row by row as the batch cleaner does; the
-    first row per id is kept in streaming state by a grouped ``min_by`` on
-    (file, row position), so a later row never replaces it.
-    """
-    typed = C.strip_all_text(stream.select(*C.RAW_ADMISSION_COLUMNS,
-                                           F.struct(F.col("_metadata.file_path").alias("f"),
-                                                    F.col("_metadata.row_index").alias("r"))
-                                           .alias("_pos")))
-    typed = typed.select(
-        F.col("subject_id").cast("long").alias("patient_id"),
-        F.col("hadm_id").cast("long").alias("admission_id"),
-        C.parse_timestamp("admittime").alias("admit_time"),
-        C.parse_timestamp("dischtime").alias("discharge_time"),
-        C.parse_timestamp("deathtime").alias("death_time"),
-        "admission_type", "admission_location", "discharge_location",
-        C.default_flag("hospital_expire_flag").alias("hospital_expired"), "_pos")
-    typed = C.require_fields(typed, ["patient_id", "admission_id", "admit_time"])
-    typed = C.keep_ordered_interval(typed, "admit_time", "discharge_time")
-    cols = [c for c in typed.columns if c not in ("admission_id",)]
-    return (typed.groupBy("admission_id")
-            .agg(F.min_by(F.struct(*cols), F.col("_pos")).alias("first"))
-            .select("admission_id", "first.*"))
+def completed_admissions(arrived: DataFrame, clean: CleanTables) -> DataFrame:
+    """First clean row (source order) of each arrived admission, if it has a discharge time."""
+    ids = arrived.select(F.col("hadm_id").alias("admission_id")).distinct()
+    rows = clean.admissions.join(ids, "admission_id", "left_semi")
+    return first_per_key(rows, "admission_id", ORD).where(F.col("discharge_time").isNotNull())
 
 
 def load_completed_admissions(spark: SparkSession, admissions_path: str, clean: CleanTables,
@@ -157,20 +119,17 @@ def load_completed_admissions(spark: SparkSession, admissions_path: str, clean:
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Load a document for each admission once its first clean row has a discharge time.
 
-    The admission stream drives ``foreachBatch``: each micro-batch takes the
-    admissions whose first row changed, keeps the completed ones of listed
-    patients, and loads them like the incremental batch load (register,
-    skip stored, build, stage, append).  Which admissions are stored lives in
-    the store itself, so a replayed micro-batch appends nothing twice.
-    Returns receipts for every document this store's append folder holds.
+    The stream of raw admissions tells which ids arrived; each micro-batch looks
+    up their first rows in the written clean table and loads the completed ones
+    like the incremental batch load (register, skip stored, build, stage,
+    append).  Nothing is kept between micro-batches but the store itself, so a
+    replayed micro-batch appends nothing twice.  Returns receipts for every
+    document this store's append folder holds.
     """
-    stream = stream_table(spark, admissions_path, RAW_SCHEMAS["hosp_admissions"],
-                          max_files_per_trigger)
-    firsts = completed_admissions(stream)
+    stream = stream_table(spark, admissions_path, RAW_SCHEMAS["hosp_admissions"], max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        done = (batch.where(F.col("discharge_time").isNotNull())
-                .withColumn(ORD, F.lit(0).cast("long")).drop("_pos")).persist()
+        done = completed_admissions(batch, clean).persist()
         try:
             # Only this batch's patients are registered and only its admissions built.
             patients = clean.patients.join(done.select("patient_id").distinct(), "patient_id",
@@ -180,7 +139,7 @@ def load_completed_admissions(spark: SparkSession, admissions_path: str, clean:
         finally:
             done.unpersist()
 
-    _run(firsts.writeStream.outputMode("update").foreachBatch(load)
+    _run(stream.select("hadm_id").writeStream.foreachBatch(load)
          .option("checkpointLocation", f"{work_dir}/load-checkpoint")
          .trigger(availableNow=True).start())
     return appended_receipts(spark, clean, registry, store)

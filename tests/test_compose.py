@@ -149,6 +149,41 @@ def test_conformance_finds_damaged_documents(spark, store, sf001):
     assert {r.composition_id for r in empty_compositions(damaged).collect()} == {"bad-2"}
 
 
+def test_conformance_finds_absent_parts(spark, store, sf001):
+    constraints = spark.read.schema(RAW_SCHEMAS["template_constraints"]).parquet(
+        f"{sf001}/template_constraints.parquet")
+    good = json.loads(store.where("admission_id = '10'").first().composition)
+    lab, order = (next(i for i, e in enumerate(good["content"]) if e["_type"] == kind)
+                  for kind in ("OBSERVATION", "INSTRUCTION"))
+
+    def damaged(change):
+        document = json.loads(json.dumps(good))
+        change(document["content"])
+        return json.dumps(document)
+
+    # Deliberately damaged copies of one document, each without a part that the template demands.
+    copies = {
+        "no activities": damaged(lambda c: c[order].pop("activities")),
+        "no data": damaged(lambda c: c[lab].pop("data")),
+        "no description": damaged(lambda c: c[order]["activities"][0].pop("description")),
+        "no JSON": "{",
+    }
+    rows = spark.createDataFrame([(k, "Inpatient_Encounter", v) for k, v in copies.items()],
+                                 "composition_id string, template_id string, composition string")
+    found = {(r.composition_id, r.rule, r.parent_node, r.node_id)
+             for r in K.conformance_violations(rows, constraints).collect() if r.rule != "null_value"}
+    assert found == {("no activities", "too_few", "activities", "at0001"), ("no data", "too_few", "at0001", "at0002"),
+                     ("no description", "too_few", "at0002", "at0070"), ("no JSON", "unreadable", "/", None)}
+
+
+def test_select_paths(store):
+    events = "content[openEHR-EHR-OBSERVATION.laboratory_test_result.v1]/data[at0001]/events[at0002]"
+    paths = {"id": "content[openEHR-EHR-ADMIN_ENTRY.episode_institution.v0]/data[at0001]/items[at0014]/value/id",
+             "test": f"{events}/data[at0003]/items[at0005]/value/value", "nothing": "content[x]/data/value"}
+    got = {(r.path, r.pos, r.value) for r in X.select_paths(store, paths).where("composition_id = 'doc-10'").collect()}
+    assert got == {("id", 0, "10"), ("test", 0, "Lab Item 51"), ("test", 1, "Lab Item 52"), ("test", 2, "Lab Item 50")}
+
+
 def test_flatten_elements_returns_inputs(store):
     rows = X.flatten_elements(store).where("composition_id = 'doc-10'").collect()
     values = {(r.entry_archetype.split(".")[0], r.node_id, r.value) for r in rows}

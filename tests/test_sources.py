@@ -1,13 +1,15 @@
 """Sources and sinks: exported answers, JSON records, CSV scans and remote requests."""
 
 import json
-
-import pytest
+import os
+import uuid
 
 from clinispark.operators import cleaning as C
+from clinispark.plans import jobs
 from clinispark.plans.tables import clean_tables
 from clinispark.schemas import CLEAN_PATIENTS, ORD
 from clinispark.sources import records, rest, result_sets
+from clinispark.sources.store import DocumentStore, Registry, lookup_compositions
 from clinispark.sources.tables import read_csv
 
 
@@ -58,47 +60,77 @@ def test_csv_scan_by_header(spark, scratch):
     assert ORD in raw.columns
 
 
-class FlakyTransport:
-    """Fails twice with 503, then accepts; the last patient always gets a 400."""
+class Server:
+    """A made-up server that notes each request in a folder; busy twice, and it refuses bad documents."""
 
-    def __init__(self):
-        self.calls = {}
+    def __init__(self, folder, busy=2):
+        self.folder, self.busy, self.calls = folder, busy, {}
 
     def send(self, method, url, body, headers, timeout):
         key = (url, body)
         self.calls[key] = self.calls.get(key, 0) + 1
         if body and b'"bad"' in body:
-            return 400, {}, b"invalid composition"
-        if self.calls[key] <= 2:
+            return 400, {}, b"invalid composition " * 50
+        if self.calls[key] <= self.busy:
             return 503, {}, b"busy"
-        return 201, {"ETag": '"uid-1::node::1"', "Location": f"{url}/ehr-9"}, b""
+        uid = uuid.uuid4().hex
+        with open(f"{self.folder}/{uid}", "w") as note:
+            note.write(f"{method} {url}")
+        if method == "PUT":
+            return 201, {"Location": f"{url}-returned"}, b""
+        return 201, {"ETag": f'"{uid}::node::1"'}, b""
+
+    def requests(self):
+        return sorted(open(os.path.join(self.folder, f)).read() for f in os.listdir(self.folder))
 
 
-def test_post_compositions_retries_and_records_failures(spark):
+def test_post_compositions_retries_and_sends_once(spark, scratch):
     docs = spark.createDataFrame([("e1", 1, '{"ok":1}'), ("e2", 2, '{"bad":1}')],
                                  "ehr_id string, admission_id long, composition string")
-    out = {r.admission_id: r for r in rest.post_compositions(
-        docs, "http://server.invalid", FlakyTransport(), partitions=1, backoff=0.0).collect()}
-    assert out["1"].status == 201 and out["1"].composition_id == "uid-1::node::1"
-    assert out["1"].attempts == 3
+    server = Server(scratch)
+    receipts = rest.post_compositions(docs, "http://server.invalid", server, backoff=0.0)
+    out = {r.admission_id: r for r in receipts.collect()}
+    assert receipts.count() == 2 and len(server.requests()) == 1
+    assert out["1"].status == 201 and out["1"].composition_id.endswith("::node::1")
+    assert out["1"].attempts == 3 and out["1"].sent
     assert out["2"].status == 400 and out["2"].composition_id is None
-    assert out["2"].error == "invalid composition"
-
-
-def test_provision_ehrs_reads_location(spark):
-    patients = spark.createDataFrame([(1,), (2,), (None,)], "patient_id long")
-    out = rest.provision_ehrs(patients, "http://server.invalid", rest.DryRunTransport(),
-                              partitions=2).collect()
-    assert sorted(r.patient_id for r in out) == [1, 2]
-    assert all(r.status == 201 and r.ehr_id for r in out)
-    assert len({r.ehr_id for r in out}) == 2
-    rows = rest.registry_rows_from_receipts(spark.createDataFrame(
-        [(r.patient_id, r.status, r.ehr_id, r.error, r.attempts) for r in out],
-        rest.EHR_RECEIPT_SCHEMA))
-    assert rows.count() == 2
-
-
-@pytest.mark.parametrize("bad", ["{", "not json"])
-def test_dry_run_rejects_malformed(bad):
-    status, _, _ = rest.DryRunTransport().send("POST", "http://x.invalid", bad.encode(), {}, 1.0)
-    assert status == 400
+    assert out["2"].error == "invalid composition " * 50
+
+
+def test_remote_load_posts_under_returned_ids_and_only_once(spark, sf001, scratch):
+    ct = clean_tables(spark, sf001)
+    registry = Registry(snapshot=f"{sf001}/ehr_registry.parquet", appended=f"{scratch}/registry")
+    store = DocumentStore(snapshot=f"{sf001}/ehr_compositions.parquet", appended=f"{scratch}/documents")
+    known = {r.ehr_id for r in registry.read(spark).collect()}
+    os.makedirs(f"{scratch}/requests")
+    server = Server(f"{scratch}/requests", busy=0)
+    receipts = jobs.load_remote(spark, ct, registry, store, "http://server.invalid", server)
+    posted = receipts.collect()
+    receipts.count()
+    requests = server.requests()
+    created = [x for x in requests if x.startswith("PUT")]
+    assert posted and created and len(requests) == len(created) + len(posted) == len(set(requests)) + (
+        len(posted) - len({(r.ehr_id) for r in posted}))
+    assert all(r.ehr_id in known or r.ehr_id.endswith("-returned") for r in posted)
+    assert any(r.ehr_id.endswith("-returned") for r in posted)
+    again = jobs.load_remote(spark, ct, registry, store, "http://server.invalid", server)
+    assert again.count() == 0 and len(server.requests()) == len(requests)
+
+
+def test_dry_run_says_so_and_names_malformed_payloads(spark):
+    docs = spark.createDataFrame([("e1", 1, "{}"), ("e2", 2, "{")],
+                                 "ehr_id string, admission_id long, composition string")
+    out = {r.admission_id: r for r in rest.post_compositions(docs, "http://server.invalid", rest.DryRun()).collect()}
+    assert all(not r.sent and r.status is None and r.composition_id is None and r.attempts == 0 for r in out.values())
+    assert out["1"].error is None and out["2"].error
+
+
+def test_lookup_compositions(spark):
+    store = spark.createDataFrame(
+        [("e1", "c1", "t", "x"), ("e1", "c2", "t", "y"), ("e2", "c3", "u", "z")],
+        "ehr_id string, composition_id string, template_id string, composition string")
+    asked = spark.createDataFrame([("e1", "c1"), ("e1", "c1"), ("e1", "c3"), ("e1", None), ("e9", None), (None, "c1")],
+                                  "ehr_id string, requested_id string")
+    got = sorted(tuple(str(x) for x in r[:3]) for r in lookup_compositions(store, asked).collect())
+    assert got == [("e1", "None", "c1"), ("e1", "None", "c2"), ("e1", "c1", "c1"), ("e1", "c3", "None"),
+                   ("e9", "None", "None")]

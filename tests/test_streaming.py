@@ -1,16 +1,15 @@
 """Streaming jobs against brute-force batch answers over the same tables."""
 
 import os
-import time
 
 import pandas as pd
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clinispark.functions import normalize_id
+from clinispark.operators.compose import first_per_key
 from clinispark.plans import jobs
-from clinispark.plans.tables import clean_tables
+from clinispark.plans.tables import clean_tables, raw_tables
 from clinispark.sources.store import DocumentStore, Registry
 from clinispark.streaming import jobs as S
 
@@ -73,25 +72,40 @@ def test_streaming_load_equals_batch_load_of_completed(spark, sf001, scratch):
     assert appended.count() == appended.select("admission_id").distinct().count()
 
 
-def test_daily_lab_arrivals_across_batches(spark, sf001, scratch):
-    # The table split into files in filing-time order, read one file per
-    # micro-batch, with the newest rows re-delivered in a last file.
-    pdf = pd.read_parquet(f"{sf001}/hosp_labevents.parquet").sort_values(
-        "storetime", kind="stable").reset_index(drop=True)
-    folder = f"{scratch}/labs"
+def _one_file_per_batch(path, folder, parts=4):
+    """A table in its own row order, cut into files with the last rows delivered again in one more."""
+    rows = pq.read_table(path)
     os.makedirs(folder)
-    third = len(pdf) // 3
-    chunks = [pdf.iloc[:third], pdf.iloc[third:2 * third], pdf.iloc[2 * third:]]
-    newest = pdf["storetime"].max()
-    chunks.append(pdf[pdf["storetime"] >= newest - pd.Timedelta(days=1)])
+    size = len(rows) // parts + 1
+    chunks = [rows.slice(i * size, size) for i in range(parts)] + [rows.slice(len(rows) - 50)]
     for i, chunk in enumerate(chunks):
-        pq.write_table(pa.Table.from_pandas(chunk, preserve_index=False), f"{folder}/part-{i}.parquet")
-        time.sleep(1.1)
-    got = {(r.day, r.n_results, r.n_admissions)
-           for r in S.daily_lab_arrivals(spark, folder, f"{scratch}/work",
-                                         max_files_per_trigger=1).collect()}
-    batch = spark.read.parquet(f"{sf001}/hosp_labevents.parquet").select(
-        "labevent_id", normalize_id("hadm_id").alias("adm"),
-        F.to_date("storetime").alias("day")).toPandas().drop_duplicates("labevent_id")
-    expected = {(day, len(g), g["adm"].dropna().nunique()) for day, g in batch.groupby("day")}
-    assert got == expected
+        pq.write_table(chunk, f"{folder}/part-{i}.parquet")
+        os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i * 10,) * 2)
+    return folder
+
+
+def test_lab_streams_across_batches_give_the_batch_answer(spark, sf001, scratch):
+    path = f"{sf001}/hosp_labevents.parquet"
+    folder = _one_file_per_batch(path, f"{scratch}/labs")
+    store = DocumentStore(snapshot=f"{sf001}/ehr_compositions.parquet").read(spark)
+    for run in (lambda p, d, n: S.daily_lab_arrivals(spark, p, d, n),
+                lambda p, d, n: S.late_lab_results(spark, p, store, d, n)):
+        whole = sorted(map(tuple, run(path, f"{scratch}/{id(run)}-whole", None).collect()))
+        assert sorted(map(tuple, run(folder, f"{scratch}/{id(run)}-parts", 1).collect())) == whole and whole
+
+
+def test_streaming_load_on_odd_rows_across_batches(spark, odd_dir, scratch):
+    clean, _ = jobs.clean_stage(spark, raw_tables(spark, odd_dir), f"{scratch}/clean")
+    folder = _one_file_per_batch(f"{odd_dir}/hosp_admissions.parquet", f"{scratch}/admissions", 2)
+    ends = {}
+    for name in ("stream", "batch"):
+        registry = Registry(snapshot=f"{odd_dir}/ehr_registry.parquet", appended=f"{scratch}/{name}-registry")
+        store = DocumentStore(snapshot=f"{odd_dir}/ehr_compositions.parquet", appended=f"{scratch}/{name}-documents")
+        if name == "stream":
+            ends[name] = S.load_completed_admissions(spark, folder, clean, registry, store, f"{scratch}/work", 1)
+        else:
+            first = first_per_key(clean.admissions, "admission_id").where("discharge_time is not null")
+            ends[name] = jobs.load_incremental(spark, clean, registry, store).join(first, "admission_id", "left_semi")
+    got, expected = (sorted((r.admission_id, r.patient_id, r.n_labs, r.n_meds) for r in ends[n].collect())
+                     for n in ("stream", "batch"))
+    assert got == expected and got
