@@ -115,8 +115,8 @@ def train(rows: np.ndarray, labels: np.ndarray, signs: Sequence[int], settings:
     if it may only fall, 0 for no constraint.  Without rows every score is 0.5.
     """
     rows = np.asarray(rows, float).reshape(-1, len(signs))
-    edges = [np.unique(np.quantile(x, np.linspace(0, 1, settings.bins + 1)[1:-1])) if len(x) else np.zeros(0)
-             for x in rows.T]
+    edges = [np.unique(np.quantile(x, np.linspace(0, 1, settings.bins + 1)[1:-1], method="lower"))
+             if len(x) else np.zeros(0) for x in rows.T]
     bins = np.stack([np.searchsorted(e, x, "left") for e, x in zip(edges, rows.T, strict=True)], axis=1)
     grower = _Grower(bins, edges, np.asarray(signs), settings)
     share = np.clip(np.mean(labels), 1e-3, 1 - 1e-3) if len(labels) else 0.5

@@ -69,15 +69,18 @@ def known_sentences(text: str) -> list[tuple[int, str, int, int]]:
 
 
 def _match(found: list, at: int, rule: tuple[str, ...]) -> list[int] | None:
-    """Places of a rule's sentences from ``at`` on, in order and close together."""
-    places = []
-    for name in rule:
-        while at < len(found) and found[at][1] != name and places and found[at][0] - found[places[-1]][0] <= GAP:
+    """Places of a rule's sentences from ``at`` on, in order and close together.
+
+    Known sentences of other licences may lie between, but none of the rule's own.
+    """
+    places = [at]
+    for name in rule[1:]:
+        at = places[-1] + 1
+        while at < len(found) and found[at][1] not in rule:
             at += 1
-        if at == len(found) or found[at][1] != name or (places and found[at][0] - found[places[-1]][0] > GAP + 1):
+        if at == len(found) or found[at][1] != name or found[at][0] - found[places[-1]][0] > GAP + 1:
             return None
         places.append(at)
-        at += 1
     return places
 
 
