@@ -107,12 +107,12 @@ def with_quality_rules(documents: DataFrame, trees: boosted_trees.Trees, text: s
     statistics at ``threshold`` or more.  Null and empty texts have no words, so
     they fail the base rules.  Existing columns of these names are replaced.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(trees)
+    sent = documents.sparkSession.sparkContext.broadcast(vars(trees))  # plain arrays, which workers can read without this library
 
     def compute(texts):
         made = [statistics(t) for t in utf8(texts)]
         counts = np.array([c for c, _ in made], np.int64).reshape(-1, len(COUNTS))
-        scores = sent.value.score(np.array([f for _, f in made]).reshape(-1, len(FEATURES)))
+        scores = boosted_trees.Trees(**sent.value).score(np.array([f for _, f in made]).reshape(-1, len(FEATURES)))
         return [*(x.tolist() for x in counts.T), scores.tolist()]
 
     schema = ", ".join(f"{c} long" for c in COUNTS) + ", score double"
