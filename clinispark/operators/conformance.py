@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinispark.operators.extract import ELEMENT_SCHEMA, parsed_documents
+from clinispark.operators.extract import ELEMENT_SCHEMA, each_part, parsed_documents
 from clinispark.schemas import (
     ENCOUNTER_ARCHETYPE,
     ENCOUNTER_TEMPLATE,
@@ -34,8 +34,7 @@ def missing_mandatory_nodes(store: DataFrame, template_id: str = ENCOUNTER_TEMPL
     elements other than 1.  Positions are 0-based.
     """
     docs = parsed_documents(store, template_id, schema=ELEMENT_SCHEMA)
-    entries = docs.select("composition_id",
-                          F.posexplode("_doc.content").alias("entry_pos", "entry"))
+    entries = each_part(docs, "_doc.content", "entry_pos", "entry", "composition_id")
 
     def count_node(items, node):
         return F.size(F.filter(F.coalesce(items, F.array()),

@@ -8,6 +8,7 @@ never have to be recomputed against an already updated store.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,12 +169,22 @@ def standardize(spark: SparkSession, raw: dict[str, DataFrame], registry: Regist
     if not gate_passed(gate):
         return gate_rows
     load_incremental(spark, clean, registry, store, profile)
-    report = reconcile(clean.patients, clean.admissions, clean.labs, clean.prescriptions,
-                       store.read(spark), registry.read(spark), k=k)
+    report = reconcile_saved(spark, clean, registry, store, k)
     return gate_rows.unionByName(report.select(F.lit("reconcile").alias("stage"), "seq", "check",
                                                "observed", "status"))
 
 
+def reconcile_saved(spark: SparkSession, clean: CleanTables, registry: Registry, store: DocumentStore,
+                    k: int | None = 10) -> DataFrame:
+    """The reconciliation report, or its one failed row if store or registry can't be read."""
+    try:
+        rows, ids = store.read(spark), registry.read(spark)
+    except AnalysisException:
+        return spark.range(1).selectExpr("0 AS seq", "'store_readable' AS check", "CAST(1 AS bigint) AS expected",
+                                         "CAST(0 AS bigint) AS observed", "'FAIL' AS status")
+    return reconcile(clean.patients, clean.admissions, clean.labs, clean.prescriptions, rows, ids, k=k)
+
+
 def overall_status(report: DataFrame) -> str:
     """'FAIL' if any row failed, else 'WARN' if any warned, else 'PASS'."""
     row = report.agg(F.count_if(F.col("status") == "FAIL").alias("f"),

@@ -376,9 +376,8 @@ def audit_source_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve-row reconciliation of the store and registry in ``tables_dir``."""
-    ct = _clean_written(spark, tables_dir)
-    return R.reconcile(ct.patients, ct.admissions, ct.labs, ct.prescriptions,
-                       _store(spark, tables_dir), _registry(spark, tables_dir), k=10)
+    registry, store = _writable(spark, tables_dir)
+    return jobs.reconcile_saved(spark, _clean_written(spark, tables_dir), registry, store)
 
 
 # --------------------------------------------------------------------------- streaming

@@ -172,3 +172,48 @@ def test_unmatched_orders_equals_pairwise_rule(spark):
                 and (o[2] is None or a[2] is None or o[2] == a[2]))
     expected = sorted((o for o in orders if not any(matches(o, a) for a in acts)), key=key)
     assert got == expected
+
+
+def test_standardize_loads_and_reconciles_after_a_passed_gate(spark, sf001, scratch):
+    # Raw rows that pass the gate: every patient, admission, lab and order key once, all values sound.
+    raw = raw_tables(spark, sf001)
+    once = lambda df, key: df.join(df.groupBy(key).count().where("count = 1").select(key), key, "left_semi")
+    raw["patients"] = once(raw["patients"].where("subject_id is not null"), "subject_id")
+    raw["admissions"] = once(raw["admissions"], "hadm_id")
+    raw["labs"] = raw["labs"].where("valuenum rlike '^[0-9.]+$' and charttime is not null")
+    registry, store = Registry(appended=f"{scratch}/registry"), DocumentStore(appended=f"{scratch}/documents")
+    report = jobs.standardize(spark, raw, registry, store, f"{scratch}/clean").collect()
+    status = {(r.stage, r.seq): r.status for r in report}
+    assert {s for (stage, _), s in status.items() if stage == "gate"} <= {"PASS", "WARN"}
+    assert [status["reconcile", i] for i in range(1, 13)] == ["PASS"] * 12
+
+
+def test_report_shows_a_lost_order_and_unexpected_orders(spark, loaded):
+    ct, store, registry = loaded
+
+    def report(orders):
+        rows = R.reconcile(ct.patients, ct.admissions, ct.labs, orders, store, registry, k=None).collect()
+        return {r.seq: (r.observed, r.status) for r in rows}
+
+    order = ct.prescriptions.join(ct.prescriptions.groupBy("admission_id").count().where("count > 1"),
+                                  "admission_id").first()
+    fewer = ct.prescriptions.where(F.col("_ord") != order["_ord"])
+    assert [r.admission_id for r in R.reconcile_medication_counts(fewer, store).collect()] == [order.admission_id]
+    found = report(fewer)
+    assert found[5] == found[6] == found[8] == (0, "PASS") and found[7] == (1, "FAIL") and found[4][1] == "FAIL"
+    # Without any orders of the admission, its document has some that the source lacks.
+    assert report(ct.prescriptions.where(F.col("admission_id") != order.admission_id))[8] == (1, "FAIL")
+
+
+def test_unreadable_store_fails_the_report(spark, loaded, scratch):
+    ct, _, _ = loaded
+    report = jobs.reconcile_saved(spark, ct, Registry(), DocumentStore(snapshot=f"{scratch}/missing")).collect()
+    assert [(r.check, r.status) for r in report] == [("store_readable", "FAIL")]
+
+
+def test_lab_without_a_value_is_no_mismatch(spark, loaded):
+    ct, store, _ = loaded
+    # A lab with a flag only: its own document says nothing about a value.
+    labs = ct.labs.withColumn("valuenum", F.lit(None).cast("double")).withColumn("value", F.lit(None).cast("string"))
+    issues = R.reconcile_values(ct.admissions, labs, ct.prescriptions, store).where("kind = 'lab'")
+    assert issues.count() == 0

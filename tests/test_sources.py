@@ -48,6 +48,15 @@ def test_records_round_trip(spark, sf001, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
 
 
+def test_records_with_ids_as_floats(spark, scratch):
+    with open(f"{scratch}/records.json", "w") as f:
+        f.write('[{"patient_id": 29600294.0, "gender": "F", "age": 52, "death_date": null},\n'
+                ' {"patient_id": null, "gender": "M", "age": 7.0, "death_date": "2150-01-02T00:00:00.000"}]')
+    rows = records.read_records(spark, f"{scratch}/records.json", CLEAN_PATIENTS, json_array=True)
+    assert rows.schema == CLEAN_PATIENTS
+    assert [(r.patient_id, r.age) for r in rows.collect()] == [(29600294, 52), (None, 7)]
+
+
 def test_csv_scan_by_header(spark, scratch):
     # A made-up CSV whose columns are not in schema order, with a quoted comma.
     path = f"{scratch}/patients.csv"
