@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame
 
 from clinispark.llm.frames import utf8, with_computed
-from clinispark.llm.license_texts import ANCHORS, LONGEST, RULES, sentence_id, words
+from clinispark.llm.license_texts import LONGEST, POSSIBLE, RULES, sentence_id, words
 
 #: Where a sentence surely ends: at a stop or semicolon before white space, a colon at a line's end, a blank line.
 SENTENCE_END = re.compile(r"(?<=[.!?;])\s+|(?<=:)[ \t]*\n|\n[ \t\r]*\n")
@@ -38,12 +38,14 @@ def _known_in(text: str, start: int, end: int):
         if found:
             lines.append((at, at + len(line), found))
         at += len(line) + 1
+    if not POSSIBLE.search(_joined(lines)):
+        return
     first = 0
     while first < len(lines):
         run, ends = [], []
         for _, line_end, found in lines[first:]:
             run += found
-            if len(run) > LONGEST + 20:
+            if ends and len(run) > LONGEST + 20:
                 break
             ends.append((line_end, len(run)))
         for n in range(len(ends), 0, -1):
@@ -116,8 +118,7 @@ def with_licenses(documents: DataFrame, text: str = "text", keep: list[str] | No
     def compute(texts):
         names, spans, rest = [], [], []
         for t in utf8(texts):
-            low = (t or b"").lower()
-            found, other = licenses(t.decode("utf-8", "replace")) if any(a in low for a in ANCHORS) else ([], [])
+            found, other = licenses((t or b"").decode("utf-8", "replace"))
             names.append(sorted({x[0] for x in found}))
             spans.append([{"license": x, "start": s, "length": e - s} for x, s, e in found])
             rest.append(other)

@@ -6,11 +6,13 @@ import re
 from itertools import product
 
 WORDS = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
-#: "This work is released under the terms of the ...", in any of its usual forms but no denial.
-NOTICE = re.compile(
-    r"^(?:(?!no |not |nor |never |cannot |was |were |formerly |previously )[a-z0-9]+ ){0,6}?"
-    r"(?:licensed|licenced|released|distributed|available|published|provided|covered|redistributed|shared) "
-    r"(?:to you )?(?:under|subject to|according to) (?:the )?(?:terms (?:and conditions )?of )?(.+)$")
+#: What comes before the licence name in "This work is released under the terms of the ...", in any of its usual forms.
+GRANT = (r"\b(?:licensed|licenced|released|distributed|available|published|provided|covered|redistributed|shared) "
+         r"(?:to you )?(?:under|subject to|according to) ")
+NOTICE = re.compile(rf"^(.* )?{GRANT}(?:the )?(?:terms (?:and conditions )?of )?(.+)$")
+#: Words before a notice that deny it; those of the second kind only if no "is" or "are" follows them.
+DENIAL = re.compile(r"\b(?:no|nor|none|neither|nothing) |"
+                    r"\b(?:not|never|cannot|was|were|formerly|previously) (?!(?:.* )?(?:is|are) (?!not |never |no ))")
 SPDX = re.compile(r"^spdx license identifier (.+)$")
 FREE_SOFTWARE = re.compile(r"^this [a-z]+ is free software ")
 #: Words that don't tell licence names apart.
@@ -134,9 +136,8 @@ KNOWN |= {" ".join(words(GNU_GRANT.format(name=f"gnu {middle}general public lice
           f"notice {kind}-{_dotted(version)}-or-later"
           for kind, middle in (("GPL", ""), ("LGPL", "lesser "), ("AGPL", "affero ")) for version in GNU_VERSIONS[kind]}
 LONGEST = max(len(k.split()) for k in KNOWN)
-#: Every known sentence holds one of these.
-ANCHORS = (b"licen", b"copyright", b"warrant", b"permission", b"redistribut", b"liability", b"as is", b"free to copy",
-           b"public domain")
+#: Found in the words of everything that sentence_id recognises.
+POSSIBLE = re.compile("|".join(["spdx license identifier ", GRANT, *sorted({" ".join(k.split()[:4]) for k in KNOWN})]))
 
 
 def sentence_id(normalised: str) -> str | None:
@@ -145,5 +146,7 @@ def sentence_id(normalised: str) -> str | None:
     if normalised in KNOWN:
         return KNOWN[normalised]
     found = SPDX.match(normalised) or NOTICE.match(normalised)
-    name = found and LICENSE_NAMES.get(_name_key(found[1].split()))
-    return f"notice {name}" if name else None
+    name = found and LICENSE_NAMES.get(_name_key(found[found.re.groups].split()))
+    if not name or found.re is NOTICE and DENIAL.search(found[1] or ""):
+        return None
+    return f"notice {name}"

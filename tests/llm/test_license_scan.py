@@ -1,5 +1,5 @@
 from clinispark.llm import license_scan
-from clinispark.llm.license_texts import ANCHORS, KNOWN, RULES, SENTENCES, sentence_id
+from clinispark.llm.license_texts import KNOWN, POSSIBLE, RULES, SENTENCES, sentence_id
 from tests.llm.rows import documents, empty, frame
 
 
@@ -26,13 +26,25 @@ def test_notices():
     assert name("Text is available under the Creative Commons Attribution-ShareAlike License 3.0") == "CC-BY-SA-3.0"
     assert name("This is not released under the MIT License") == ""
     assert name("He was licensed under an old law") == ""
+    assert name("No part of this large and very old work is released under the MIT License") == ""
+    assert name("The tool was once, many years ago, released under the MIT License") == ""
+    assert name("The tool was written by two people and is released under the MIT License") == "MIT"
 
 
 def test_every_known_sentence_can_be_found():
-    assert all(any(a.decode() in k for a in ANCHORS) for k in KNOWN)
+    assert all(POSSIBLE.search(k) and license_scan.known_sentences(k) for k in KNOWN)
     assert {s for _, rule in RULES for s in rule if not s.startswith("notice")} <= set(SENTENCES)
 
 
+def test_notices_without_the_word_licence(spark):
+    texts = {"Released under CC BY 4.0.": ["CC-BY-4.0"], "Distributed under GPL v3.": ["GPL-3.0-only"],
+             "Shared subject\nto CC BY-SA 4.0.": ["CC-BY-SA-4.0"], "Provided according to the MPL 2.0.": ["MPL-2.0"],
+             "The source code and documentation of this project are released under the MIT License": ["MIT"],
+             "The code, " + "the text, " * 99 + "all are released under GPL v3.": ["GPL-3.0-only"]}
+    made = license_scan.with_licenses(frame(spark, [(i, t, *[None] * 5) for i, t in enumerate(texts)]))
+    assert {r.text: r.licenses for r in made.collect()} == texts
+
+
 def test_documents(spark):
     rows = documents() + [(900, "é.\nReleased under the MIT License.\nMore text", *[None] * 5),
                           (901, "x" * 5000 + "\n\nLicensed under CC BY-NC 4.0.", *[None] * 5)]
