@@ -71,3 +71,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: The column that :func:`numbered` adds.
+ROW = "__row_number"
+
+
+def numbered(df: DataFrame, label: str) -> DataFrame:
+    """``df``, stored, with an id of its own for each row, whatever its key is.
+
+    The ids are written with the rows, so all later steps see the same ones.
+    """
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), label)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinispark.llm.frames import WHITE_SPACE, column, others, stored
+from clinispark.llm.frames import ROW, WHITE_SPACE, column, numbered, others, stored
 
 #: Documents in one range of a source's random order, about: what one task sorts at a time.
 RANGE_ROWS = 5000
@@ -66,15 +66,23 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     is a source of its own; repeated keys are ordered by size; an empty table
     gives an empty result.
     """
+    return _plan(documents, key, key, text, source, weights, share, most_epochs).withColumnRenamed("id", key)
+
+
+def _plan(documents: DataFrame, id_: str, key: str, text: str, source: str,
+          weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most_epochs: float = 2.0) -> DataFrame:
+    """:func:`mix_sources` with the column ``id_``, as ``id``, in place of the key."""
+    # Rows without a key are spread by their text.
+    order = F.xxhash64(F.lit(SEED), column(key), F.when(column(key).isNull(), column(text)))
     sized = stored(documents.select(
-        column(key).alias("key"), column(source).cast("string").alias("source"),
+        column(id_).alias("id"), order.alias("order"), column(source).cast("string").alias("source"),
         word_count(column(text)).alias("size")), "document-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                          F.count(F.lit(1)).alias("n"))
     targets = source_targets(totals.select("source", "source_size"), weights, share, most_epochs)
     plan = (totals.select(F.col("source").alias("s"), (F.col("n") / RANGE_ROWS + 1).cast("int").alias("ranges"))
             .join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("source"))
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "key"), 1)
+    place = F.shiftrightunsigned("order", 1)
     # 31 leading bits of the place, spread over the source's ranges in order.
     placed = (sized.join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("s")
               .withColumn("place", place)
@@ -83,7 +91,7 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
               .withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy("range"))
                           - F.col("words"))
               .select(F.col("source").alias("s"), F.col("range").alias("r"), "before"))
-    in_range = Window.partitionBy("source", "range").orderBy("place", "key", "size")
+    in_range = Window.partitionBy("source", "range").orderBy("place", "size", "id")
     start = (F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
              + F.col("before"))
     budget = F.round("target").cast("long")
@@ -92,8 +100,7 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), last - F.col("start")))
     return (placed.join(before, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
             .withColumn("start", start)
-            .select(F.col("key").alias(key), "size", "source_size", "target",
-                    taken.cast("long").alias("taken")))
+            .select("id", "size", "source_size", "target", taken.cast("long").alias("taken")))
 
 
 def mixed_documents(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -101,17 +108,18 @@ def mixed_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     """The mix itself: one row per taken copy of a document, with ``epoch`` (from 1).
 
     The columns are those of ``documents``.  A document that the budget cuts
-    appears in that epoch with its first words only.  Keys must be unique and
-    not null.
+    appears in that epoch with its first words only.  Rows are planned and
+    taken one by one, so those with a null or repeated key count like any other.
     """
-    mix = (mix_sources(documents, key, text, source, **settings).where("taken > 0")
-           .select(F.col(key), F.col("size").alias("__size"), F.col("taken").alias("__taken")))
+    rows = numbered(documents, "documents")
+    mix = (_plan(rows, ROW, key, text, source, **settings).where("taken > 0")
+           .select(F.col("id").alias(ROW), F.col("size").alias("__size"), F.col("taken").alias("__taken")))
     copies = F.ceil(F.col("__taken") / F.col("__size")).cast("int")
     left = F.col("__taken") - (F.col("epoch") - 1) * F.col("__size")
     words = F.split(column(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])", -1)
     lead = F.when(F.substring(column(text), 1, 1).rlike(r"[\x20\x09-\x0D]"), 1).otherwise(0)
     cut = F.array_join(F.slice(words, 1, (left + lead).cast("int")), "")
     whole = F.when(left < F.col("__size"), cut).otherwise(column(text)).alias(text)
-    return (documents.select(*map(column, others(documents, ["epoch"]))).join(mix, key)
+    return (rows.select(*map(column, others(rows, ["epoch"]))).join(mix, ROW)
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), copies)))
             .select(*(whole if c == text else column(c) for c in others(documents, ["epoch"])), "epoch"))

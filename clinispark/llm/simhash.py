@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinispark.llm.components import connected_components
-from clinispark.llm.frames import others, stored, utf8, with_computed
+from clinispark.llm.frames import ROW, column, numbered, others, stored, utf8, with_computed
 
 #: Fingerprint bits by segment; a table leaves out one segment and is keyed by the others.
 SEGMENTS = (range(0, 22), range(22, 43), range(43, 64))
@@ -126,9 +126,13 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
                          shingle: int = 3, distance: int = 2) -> DataFrame:
     """Keep the document with the smallest key of each near-duplicate group.
 
-    Needs a key that is unique and not null; rows that share their group's
-    smallest key all stay.  The columns are those of ``documents``.
+    Exactly one row of each group stays: of rows that repeat the smallest key
+    any one, and a row with a null key only if the group has no other.  The
+    columns are those of ``documents``.
     """
-    groups = near_duplicate_groups(documents, key, text, shingle, distance)
-    dropped = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return documents.join(dropped, key, "left_anti").select(*others(documents, []))
+    rows = numbered(documents, "documents")
+    name = F.struct(column(key).isNull().alias("last"), column(key).alias("key"), F.col(ROW).alias("row"))
+    groups = near_duplicate_groups(rows.select(name.alias("name"), column(text).alias("text")),
+                                   "name", "text", shingle, distance)
+    dropped = groups.where("name != component_id").select(F.col("name.row").alias(ROW))
+    return rows.join(dropped, ROW, "left_anti").select(*map(column, documents.columns))

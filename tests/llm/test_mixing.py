@@ -67,6 +67,17 @@ def test_repeated_rows_null_keys_and_empty_tables(spark):
     assert mixing.mixed_documents(empty(spark)).collect() == []
 
 
+def test_mixed_documents_take_rows_without_a_key_of_their_own_as_planned(spark):
+    rows = [(None, "a b c", None, "x", 1, None, None)] * 2 + [(1, "d e f", None, "x", 1, None, None)] * 3
+    rows += [(2, "g h", None, "y", 1, None, None)] * 2
+    planned, got = defaultdict(int), defaultdict(int)
+    for r in mixing.mix_sources(frame(spark, rows)).collect():
+        planned[r.doc_id] += r.taken
+    for r in mixing.mixed_documents(frame(spark, rows)).collect():
+        got[r.doc_id] += size(r.text)
+    assert got == planned and sum(got.values()) == 28
+
+
 def test_word_count(spark):
     df = frame(spark).select("text", mixing.word_count(F.col("text")).alias("n"))
     assert all(r.n == size(r.text) for r in df.collect())

@@ -55,6 +55,15 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == groups
 
 
+def test_one_row_stays_of_repeated_and_null_keys(spark):
+    texts = [(1, "one text of some words"), (1, "one text of some words"), (None, "one text of some words"),
+             (None, "another thing is said here"), (None, "another thing is said here"), (None, "alone and without a key")]
+    kept = simhash.drop_near_duplicates(frame(spark, [(*t, *[None] * 5) for t in texts]))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [
+        ("alone and without a key", None), ("another thing is said here", None), ("one text of some words", 1)]
+    assert simhash.drop_near_duplicates(empty(spark)).collect() == []
+
+
 def test_long_chains_and_empty_tables(spark):
     chain = [(i, i + 1) for i in range(100)] + [(200, 300), (300, 250), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
