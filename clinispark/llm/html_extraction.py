@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,44 +75,58 @@ def host(url: Column) -> Column:
 def _subtrees(pages: DataFrame) -> DataFrame:
     """``page, host, subtree, around`` for the containers of each page, with the hash of what is around them.
 
-    A container that holds over half of a page's text is no template.
+    ``first`` is 1 where a subtree comes first on its page, else 0.  A row
+    without a subtree stands for the page itself.  A container that holds over
+    half of a page's text is no template.
     """
     def run(batches):
         for batch in batches:
-            where, subtree, around = [], [], []
+            where, subtree, around, first = [], [], [], []
             for i, html in enumerate(batch.column("html").to_pylist()):
-                tree = Tree(html or "")
+                tree, seen = Tree(html or ""), {None}
+                where.append(i)
+                subtree.append(None)
+                around.append(0)
+                first.append(1)
                 for k, name in enumerate(tree.names):
                     if name in CONTAINERS and 0 < 2 * tree.lengths[k] <= tree.lengths[0]:
                         where.append(i)
                         subtree.append(tree.digests[k])
                         around.append(tree.around(k))
+                        first.append(int(tree.digests[k] not in seen))
+                        seen.add(tree.digests[k])
             rows = pa.array(where, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page").take(rows), batch.column("host").take(rows),
-                 *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (subtree, around))], ["page", "host", "subtree", "around"])
+                 *(pa.array(x, pa.uint64()).view(pa.int64()) for x in (subtree, around)), pa.array(first, pa.int32())],
+                ["page", "host", "subtree", "around", "first"])
 
-    return pages.mapInArrow(run, "page long, host long, subtree long, around long")
+    return pages.mapInArrow(run, "page long, host long, subtree long, around long, first int")
 
 
-def site_templates(subtrees: DataFrame, min_pages: int) -> DataFrame:
-    """``host, subtree`` of the subtrees that occur in ``min_pages`` different surroundings of a host.
+def site_templates(subtrees: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """``host, subtree`` of the subtrees in ``min_pages`` different surroundings and ``min_share`` of a host's pages.
 
     Copies of one page surround their parts alike and count once, so a copied
-    article doesn't turn into a template.
+    article doesn't turn into a template.  The share keeps what some articles
+    of a large host have in common, such as a quoted table.
     """
-    return (subtrees.select("host", "subtree", "around").distinct()
-            .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= min_pages).select("host", "subtree"))
+    counted = (subtrees.groupBy("host", "subtree", "around").agg(F.sum("first").alias("pages"))
+               .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"), F.sum("pages").alias("pages")))
+    # On smaller hosts ``min_pages`` is the larger share.
+    large = (counted.where("subtree is null").where(F.col("pages") * min_share > min_pages)
+             .select("host", (F.col("pages") * min_share).alias("least")))
+    return (counted.where("subtree is not null").where(F.col("n") >= min_pages).join(large, "host", "left")
+            .where(F.col("pages") >= F.coalesce("least", F.lit(0.0))).select("host", "subtree"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
-                      min_pages: int = 5, keep: list[str] | None = None) -> DataFrame:
+                      min_pages: int = 5, keep: list[str] | None = None, min_share: float = 0.2) -> DataFrame:
     """Add ``text``, the main text of each page, and ``n_chars``, its code points.
 
     Element subtrees are hashed and counted per host; those that recur on
-    ``min_pages`` or more pages of a host are deleted from its pages before the
-    article is read (:func:`main_text`).  Character references are decoded,
+    ``min_pages`` or more pages of a host, and on at least ``min_share`` of all
+    its pages, are deleted from its pages before the article is read (:func:`main_text`).  Character references are decoded,
     white space inside a block becomes one space, and blocks are joined by line
     feeds.  Counting works on hashes only, so a host of any size spreads over
     all tasks.
@@ -126,7 +139,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
                          column(html).alias("html"), host(column(url)).isNotNull().alias("has_host"))
     subtrees = stored(_subtrees(known.where("has_host and page is not null").select(
         F.xxhash64("page").alias("page"), "host", "html")), "page-subtrees")
-    found = (subtrees.select("page", "host", "subtree").join(site_templates(subtrees, min_pages), ["host", "subtree"])
+    found = (subtrees.select("page", "host", "subtree").join(site_templates(subtrees, min_pages, min_share), ["host", "subtree"])
              .groupBy(F.col("page").alias("__page")).agg(F.array_join(F.collect_set("subtree"), ",").alias("__template")))
     kept = [c for c in others(pages, ["text", "n_chars"]) if keep is None or c in keep]
     joined = (pages.select(*(column(c) for c in dict.fromkeys([*kept, key, html])))
