@@ -76,8 +76,9 @@ def _subtrees(pages: DataFrame) -> DataFrame:
     """``page, host, subtree, around`` for the containers of each page, with the hash of what is around them.
 
     ``first`` is 1 where a subtree comes first on its page, else 0.  A row
-    without a subtree stands for the page itself.  A container that holds over
-    half of a page's text is no template.
+    without a subtree stands for the page itself.  ``around`` is null for a
+    container that holds over half of its page's text: that page is no sign of
+    a template, but loses the container if other pages show it to be one.
     """
     def run(batches):
         for batch in batches:
@@ -89,10 +90,10 @@ def _subtrees(pages: DataFrame) -> DataFrame:
                 around.append(0)
                 first.append(1)
                 for k, name in enumerate(tree.names):
-                    if name in CONTAINERS and 0 < 2 * tree.lengths[k] <= tree.lengths[0]:
+                    if name in CONTAINERS and tree.lengths[k]:
                         where.append(i)
                         subtree.append(tree.digests[k])
-                        around.append(tree.around(k))
+                        around.append(tree.around(k) if 2 * tree.lengths[k] <= tree.lengths[0] else None)
                         first.append(int(tree.digests[k] not in seen))
                         seen.add(tree.digests[k])
             rows = pa.array(where, pa.int64())
@@ -112,7 +113,7 @@ def site_templates(subtrees: DataFrame, min_pages: int, min_share: float) -> Dat
     of a large host have in common, such as a quoted table.
     """
     counted = (subtrees.groupBy("host", "subtree", "around").agg(F.sum("first").alias("pages"))
-               .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"), F.sum("pages").alias("pages")))
+               .groupBy("host", "subtree").agg(F.count("around").alias("n"), F.sum("pages").alias("pages")))
     # On smaller hosts ``min_pages`` is the larger share.
     large = (counted.where("subtree is null").where(F.col("pages") * min_share > min_pages)
              .select("host", (F.col("pages") * min_share).alias("least")))
