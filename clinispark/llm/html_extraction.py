@@ -49,8 +49,8 @@ def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset(
     """The article of a page as one line per text block.
 
     Left out are the subtrees whose hash is in ``template`` and page furniture
-    (menus, footers, forms, adverts, comments, ...).  Of the ``article``
-    elements that remain the longest is taken, else ``main``, else the page.  A
+    (menus, footers, forms, adverts, comments, ...).  All ``article`` elements
+    that remain are taken, in page order, else ``main``, else the page.  A
     header belongs to the text only inside an article.
     """
     tree = Tree(html or "")
@@ -63,7 +63,7 @@ def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset(
     for kind in ("article", "main"):
         found = [i for i, n in enumerate(names) if n == kind and not dropped[i]]
         if found:
-            return tree.text(dropped, max(found, key=lambda i: (tree.lengths[i], -i)))
+            return tree.text(dropped, found)
     return tree.text(tree.inherited([d or n == "header" for d, n in zip(dropped, names)]))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 
 import xxhash
@@ -166,9 +167,10 @@ class Tree:
             marked[i] = marked[i] or marked[self.parents[i]]
         return marked
 
-    def text(self, dropped: list[bool], inside: int = 0) -> str:
-        """The blocks of text inside an element, one per line, without the ``dropped`` elements."""
-        within = self.inherited([i == inside for i in range(len(self.names))]) if inside else None
+    def text(self, dropped: list[bool], inside: Collection[int] = ()) -> str:
+        """The blocks of text inside some elements (default: all), one per line, without the ``dropped`` ones."""
+        marked = frozenset(inside)
+        within = self.inherited([i in marked for i in range(len(self.names))]) if marked else None
         blocks, block = [], []
         for element, piece in [*self.pieces, (0, None)]:
             if piece is None:
