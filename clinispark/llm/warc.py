@@ -6,6 +6,7 @@ import codecs
 import hashlib
 import json
 import re
+import zlib
 from base64 import b32encode
 from html import unescape
 from uuid import UUID, uuid5
@@ -20,6 +21,8 @@ from clinispark.llm.html_tree import BLOCK, MARKUP, RAW, attributes, lines, one_
 NAMESPACE = UUID("5f0c4f0e-9d0b-5c5a-8f6b-6d1d5a3f7e21")
 VERSION = "WARC/1.1"
 CHARSET = re.compile(r"""charset\s*=\s*["']?([^\s"';>]+)""", re.I)
+#: The size line of a chunk.
+CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 RECORD = "struct<record_type:string,record_id:string,refers_to:string,header:string,block:binary>"
 
 
@@ -79,6 +82,59 @@ def page(html: str) -> tuple[str, dict]:
     return "\n".join(lines(unescape("".join([*parts, html[at:]])))), found
 
 
+def unchunked(body: bytes) -> bytes:
+    """A body without its chunk sizes; as it is if it has none, and up to its end if it is cut off."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+        at += 2 * (body[at:at + 2] == b"\r\n")
+    return b"".join(parts) if parts or size else body
+
+
+def _inflated(data: bytes, bits: int) -> bytes | None:
+    """All members of compressed data, as far as they can be read; None if nothing can."""
+    parts = []
+    while data:
+        member = zlib.decompressobj(bits)
+        try:
+            for at in range(0, len(data), 1 << 14):  # what comes before damaged data is kept
+                parts.append(member.decompress(data[at:at + (1 << 14)]))
+                if member.eof:
+                    data = member.unused_data + data[at + (1 << 14):]
+                    break
+            else:
+                break
+        except zlib.error:
+            return b"".join(parts) or None
+    return b"".join(parts)
+
+
+def content(payload: bytes, http: dict[str, str]) -> bytes | None:
+    """A payload without chunks and compression; None if its compression isn't gzip or deflate.
+
+    Some crawlers store the plain body under the headers of the encoded one, so
+    a body that is not encoded as its headers say is taken as it is.
+    """
+    codings = f"{field(http, 'Content-Encoding') or ''},{field(http, 'Transfer-Encoding') or ''}".lower().split(",")
+    for coding in reversed([c.strip() for c in codings]):
+        if coding == "chunked":
+            payload = unchunked(payload)
+        elif coding in ("gzip", "x-gzip"):
+            plain = _inflated(payload, 31)
+            payload = payload if plain is None else plain
+        elif coding == "deflate":  # with or without the zlib header
+            plain = _inflated(payload, 15)
+            plain = _inflated(payload, -15) if plain is None else plain
+            payload = payload if plain is None else plain
+        elif coding not in ("", "identity"):
+            return None
+    return payload
+
+
 def _decoded(payload: bytes, content_type: str) -> str:
     named = CHARSET.search(content_type) or CHARSET.search(payload[:1024].decode("latin-1"))
     try:
@@ -109,7 +165,7 @@ def derive(header: str | None, block: bytes | None) -> tuple[dict, dict | None]:
     status, _, rest = http.decode("latin-1").partition("\r\n")
     http_fields = fields(rest)
     content_type = field(http_fields, "Content-Type") or ""
-    encoded = (field(http_fields, "Content-Encoding") or "identity").lower() != "identity"
+    plain = content(payload, http_fields)
     key = field(source, "WARC-Record-ID") or f"{field(source, 'WARC-Target-URI')} {digest(block)}"
     about = {"source": source, "http": {"status": status or None, "headers": http_fields}}
     given = field(source, "WARC-Payload-Digest")
@@ -117,8 +173,8 @@ def derive(header: str | None, block: bytes | None) -> tuple[dict, dict | None]:
                         "digest_holds": _same_digest(payload, given) if given else None}
     kind = content_type.partition(";")[0].strip().lower()
     conversion = None
-    if not encoded and (kind.startswith("text/") or kind in ("", "application/xhtml+xml")):
-        text = _decoded(payload, content_type)
+    if plain is not None and (kind.startswith("text/") or kind in ("", "application/xhtml+xml")):
+        text = _decoded(plain, content_type)
         if kind in ("", "text/html", "application/xhtml+xml"):
             text, about["html"] = page(text)
         conversion = _record("conversion", source, key, "text/plain; charset=utf-8", text.encode("utf-8", "replace"),
@@ -143,8 +199,9 @@ def derivatives(responses: DataFrame, header: str = "header", block: str = "bloc
 
     New columns: ``record_type, record_id, refers_to, header, block``; the columns
     in ``keep`` (default: all others) come with them.  A null or empty response
-    gives a metadata record and an empty text.  A compressed payload gives
-    metadata only.
+    gives a metadata record and an empty text.  Chunked, gzip and deflate
+    payloads are decoded for the text, while lengths and digests are those of
+    the stored bytes; a payload in another compression gives metadata only.
     """
     def compute(headers, blocks):
         made = [derive(*x) for x in zip(headers.to_pylist(), blocks.to_pylist())]

@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 from clinispark.llm import warc
 
@@ -46,7 +47,24 @@ def test_odd_responses(spark):
     got = {}
     for r in warc.derivatives(spark.createDataFrame(rows, "id int, header string, block binary")).collect():
         got.setdefault(r.id, {})[r.record_type] = bytes(r.block)
-    assert [got[i].get("conversion") for i in range(1, 7)] == [b"", b"", None, None, b"other", b""]
+    assert [got[i].get("conversion") for i in range(1, 7)] == [b"", b"", None, b"x", b"other", b""]
     assert json.loads(got[5]["metadata"])["payload"]["digest_holds"] is False
     nothing = spark.createDataFrame([], "id int, header string, block binary")
     assert warc.derivatives(nothing).collect() == []
+
+
+def test_text_of_encoded_bodies():
+    page, raw = b"<p>Some text</p>" * 9, zlib.compressobj(wbits=-15)
+    packed = gzip.compress(page[:64]) + gzip.compress(page[64:])
+    chunked = b"".join(b"%X;x=1\r\n%s\r\n" % (len(p), p) for p in (packed[:30], packed[30:], b""))
+    bodies = [(packed, "Content-Encoding: gzip\r\n"), (zlib.compress(page), "Content-Encoding: deflate\r\n"),
+              (raw.compress(page) + raw.flush(), "Content-Encoding: deflate\r\n"),
+              (b"90\r\n" + page + b"\r\n0\r\n\r\n", "Transfer-Encoding: chunked\r\n"),
+              (chunked, "Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n"),
+              (page, "Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n")]  # decoded by the crawler
+    for body, extra in bodies:
+        metadata, text = warc.derive(*response(body, extra=extra))
+        assert text["block"].decode() == "\n".join(["Some text"] * 9), extra
+        assert json.loads(metadata["block"])["payload"] == {
+            "length": len(body), "digest": warc.digest(body), "digest_holds": True}
+    assert warc.derive(*response(b"?", extra="Content-Encoding: br\r\n"))[1] is None
