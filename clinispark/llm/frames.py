@@ -61,15 +61,15 @@ def utf8(texts: pa.Array) -> list[bytes | None]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps read the written rows, so they survive lost executors and
-    nothing before them runs twice.
+    nothing before them runs twice.  ``options`` are those of the Parquet writer.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -14,6 +14,8 @@ from clinispark.llm import (
     quality_classifier,
     quality_rules,
     simhash,
+    token_alignment,
+    token_counts,
 )
 
 #: Labelled documents that a quality model is trained on, at most.
@@ -81,3 +83,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality_classifier.with_quality(table(spark, tables_dir, "documents"),
                                              quality_weights(spark, tables_dir), keep=["doc_id"])
     return scored.select("doc_id", quality_classifier.held_out().alias("held_out"), "score", "predicted")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes and tokens of its whole text, and whether it exceeds a context of 2048 tokens."""
+    return token_counts.with_token_counts(table(spark, tables_dir, "documents"), "word_bpe_49k.json", keep=["doc_id"])
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers align, and how common its linked pairs are."""
+    return token_alignment.align_tokens(table(spark, tables_dir, "documents"), "byte_bpe_50k.json",
+                                        "piece_bpe_32k.model", keep=["doc_id"])
