@@ -7,6 +7,8 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+
 #: Between a word and a single space or line feed with a word behind it: no token crosses such a place.
 CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: Characters that are encoded at once, about; longer texts are sliced at a cut.
@@ -42,6 +44,28 @@ def balanced(texts: Iterable[str], size: int = SLICE) -> Iterator[tuple[list[int
         yield places, batch
 
 
+class Places(dict):
+    """Numbers distinct parts in the order of their first use; ``new`` lists those not yet taken from it."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, part: str) -> int:
+        self[part] = place = len(self)
+        self.new.append(part)
+        return place
+
+    def of(self, text: str) -> np.ndarray:
+        """The places of the parts of a text that starts and ends at a cut."""
+        parts = CUT.split(text) if text else []
+        return np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
+
+    def take_new(self) -> list[str]:
+        new, self.new = self.new, []
+        return new
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names on this worker."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

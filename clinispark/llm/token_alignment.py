@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinispark.llm.encoders import CUT, MEMO, ByteLevelVocabulary, Vocabulary, balanced
+from clinispark.llm.encoders import MEMO, ByteLevelVocabulary, Places, Vocabulary, balanced
 from clinispark.llm.frames import ROW, column, others, stored, with_computed
 
 #: Pairs of tokens whose counts are sent to every task, at most (12 bytes each); rarer ones are joined.
 COMMON_PAIRS = 1 << 20
 #: A linked pair as one number: the first tokenizer's id in the high bits, the second's in the low ones.
 ID_BITS = 20
+#: What can follow an id in the text of a window's groups: more of its side, the other side, a group, the end.
+MARKS = ",|;\n"
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
@@ -42,23 +44,25 @@ class Windows:
         self.sides = first, second
         self.tokens = [side.tokens() for side in self.sides]
         self.sizes = [np.array(list(map(len, t)), np.int64) for t in self.tokens]
-        self.names = list(map(str, range(max(map(len, self.tokens)))))
+        ids = range(max(map(len, self.tokens)))
+        self.names = np.array([f"{i}{mark}" for i in ids for mark in MARKS], object)
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[str, int] = {}
+        self.places = Places()
         self.texts: list[str | None] = []
         self.numbers = np.zeros((0, 4), np.int64)
         self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.starts = np.zeros(1, np.int64)
 
-    def learn(self, parts: set[str]) -> None:
-        """Encode and align the windows that are new."""
-        if len(self.place) > MEMO:
+    def of(self, texts: list[str]) -> list[np.ndarray]:
+        """The windows of each text; new ones are encoded and aligned."""
+        if len(self.places) > MEMO:
             self.clear()
-        if new := list(parts.difference(self.place)):
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        found = list(map(self.places.of, texts))
+        if new := self.places.take_new():
             self._align([p.encode() for p in new], *(side.encode(new) for side in self.sides))
+        return found
 
     def _given_back(self, windows: list[bytes], ids: tuple) -> np.ndarray:
         """Which windows both sides' tokens give back byte by byte."""
@@ -97,30 +101,25 @@ class Windows:
         n_pairs = np.zeros(len(windows), np.int64)
         n_pairs[same] = np.bincount(np.repeat(window[at], of_group[at]), minlength=len(good))
 
-        self._keep_texts(same, ids, held, n_groups)
+        self._keep_texts(same, ids, held, groups, np.cumsum(n_groups) - 1)
         numbers = np.zeros((len(windows), 4), np.int64)
         numbers[same] = np.stack([*counts, n_groups, n_links], 1)
         self.numbers = np.concatenate([self.numbers, numbers])
         self.pairs, self.times = np.concatenate([self.pairs, pair]), np.concatenate([self.times, times])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(n_pairs)])
 
-    def _keep_texts(self, same, ids, held, n_groups) -> None:
-        names = [[self.names[i] for i in side.tolist()] for side in ids]
-        ends = [np.cumsum(h).tolist() for h in held]
-        groups, a, b = [], 0, 0
-        for end_a, end_b in zip(*ends):
-            groups.append(f"{','.join(names[0][a:end_a])}|{','.join(names[1][b:end_b])}")
-            a, b = end_a, end_b
-        at = 0
-        for good, end in zip(same.tolist(), self._spread(same, np.cumsum(n_groups))):
-            self.texts.append(";".join(groups[at:end]) if good else None)
-            at = end if good else at
-
-    @staticmethod
-    def _spread(same: np.ndarray, values: np.ndarray) -> list[int]:
-        out = np.zeros(len(same), np.int64)
-        out[same] = values
-        return out.tolist()
+    def _keep_texts(self, same, ids, held, groups, last_groups) -> None:
+        """The groups of each window as text: every id is written with the mark that follows it."""
+        before = [_offsets(h) for h in held]
+        marks = [np.zeros(len(i), np.int64) for i in ids]
+        marks[0][before[0][1:] - 1] = MARKS.index("|")
+        marks[1][before[1][1:] - 1] = MARKS.index(";")
+        marks[1][before[1][last_groups + 1] - 1] = MARKS.index("\n")
+        written = np.empty(sum(map(len, ids)), object)
+        for side, others in ((0, before[1][groups[0]]), (1, before[0][groups[1] + 1])):
+            written[np.arange(len(ids[side])) + others] = self.names[ids[side] * len(MARKS) + marks[side]]
+        texts = iter("".join(written.tolist()).split("\n"))
+        self.texts += [next(texts) if s else None for s in same.tolist()]
 
 
 class Aligner:
@@ -135,11 +134,8 @@ class Aligner:
             self.windows = Windows(ByteLevelVocabulary(first, self.folder), Vocabulary(second, self.folder))
         made = [None] * len(texts)
         for places, batch in balanced(" " + t if t else "" for t in texts.to_pylist()):
-            parts = [CUT.split(x) if x else [] for x in batch]
-            self.windows.learn(set().union(*parts))
-            for i, found in zip(places, parts, strict=True):
-                windows = np.fromiter(map(self.windows.place.__getitem__, found), np.int64, len(found))
-                made[i] = self._add(made[i], windows)
+            for i, found in zip(places, self.windows.of(batch), strict=True):
+                made[i] = self._add(made[i], found)
         return tuple(map(list, zip(*map(self._finish, made)))) if made else ([],) * 7
 
     def _add(self, sums, found: np.ndarray):

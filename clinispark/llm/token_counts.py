@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinispark.llm.encoders import CUT, MEMO, Vocabulary, balanced
+from clinispark.llm.encoders import MEMO, Places, Vocabulary, balanced
 from clinispark.llm.frames import column, others, with_computed
 
 
@@ -18,25 +19,22 @@ class TokenCounter:
 
     def __init__(self, vocabulary: str, folder: str | None):
         self.source, self.vocabulary = (vocabulary, folder), None
-        self.known: dict[str, int] = {}
+        self.places, self.lengths = Places(), np.zeros(0, np.int64)
 
     def __call__(self, texts) -> tuple[list[int]]:
         self.vocabulary = self.vocabulary or Vocabulary(*self.source)
         before = " " if self.vocabulary.spaced else ""
         counts = [0] * len(texts)
-        for places, batch in balanced(before + t if t else "" for t in texts.to_pylist()):
-            parts = [CUT.split(x) if x else [] for x in batch]
-            self._learn(parts)
-            for i, found in zip(places, parts, strict=True):
-                counts[i] += sum(map(self.known.__getitem__, found))
+        for indexes, batch in balanced(before + t if t else "" for t in texts.to_pylist()):
+            if len(self.places) > MEMO:
+                self.places, self.lengths = Places(), self.lengths[:0]
+            parts = list(map(self.places.of, batch))
+            if new := self.places.take_new():
+                self.lengths = np.concatenate([self.lengths, self.vocabulary.lengths(new)])
+            for i, found in zip(indexes, parts, strict=True):
+                counts[i] += int(self.lengths[found].sum())
         return (counts,)
 
-    def _learn(self, parts: list[list[str]]) -> None:
-        if len(self.known) > MEMO:
-            self.known = {}
-        new = list(set().union(*parts).difference(self.known))
-        self.known.update(zip(new, self.vocabulary.lengths(new), strict=True))
-
 
 def with_token_counts(documents: DataFrame, vocabulary: str, text: str = "text", limit: int = 2048,
                       folder: str | None = None, keep: list[str] | None = None) -> DataFrame:
