@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinispark.llm import (
+    collocations,
     decontamination,
     html_extraction,
     license_scan,
@@ -94,3 +95,8 @@ def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how the tokens of two tokenizers align, and how common its linked pairs are."""
     return token_alignment.align_tokens(table(spark, tables_dir, "documents"), "byte_bpe_50k.json",
                                         "piece_bpe_32k.model", keep=["doc_id"])
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: the 2000 phrases whose words go together most, with their counts."""
+    return collocations.mine_phrases(table(spark, tables_dir, "documents"))
