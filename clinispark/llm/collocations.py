@@ -22,7 +22,7 @@ BREAK = b"."
 TABLE = bytes(BREAK[0] if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c
               for c in range(256))
 #: Bytes of text that a task counts at once, about.
-CHUNK = 1 << 22
+CHUNK = 1 << 24
 #: Distinct suffixes in one group, about: bounds the memory that builds a subtree.
 GROUP_SUFFIXES = 1 << 18
 #: Bits of the filter of frequent words or pairs, at most: what it wrongly lets through is counted exactly later.

@@ -8,12 +8,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clinispark.llm.frames import WHITE_SPACE, column, others, stored, utf8, with_computed
 
 #: Keys in one shard of the index, about: bounds the memory that builds or probes a shard.
 SHARD_KEYS = 1 << 18
-#: Lines that one task looks up, about: the shard of a very common line is copied to more tasks.
+#: Lines that one task looks up, about: a shard that more lines ask for is copied to more tasks.
 TASK_LINES = 1 << 18
 GAMMA, MAX_LEVELS = 2.0, 32
 WHITE = WHITE_SPACE.encode()
@@ -146,8 +147,7 @@ def shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
     ``SHARD_KEYS``: a minimal perfect hash over arrays of fingerprints, counts
     and the largest document id.  The documents' line hashes go to the shards
     and probe these arrays in streams, so no task holds more than one shard; a
-    shard with very common lines is copied to as many tasks as its counts ask
-    for.
+    shard is copied to one task for every ``TASK_LINES`` lines that look it up.
     """
     lines = stored(_line_hashes(documents.where(column(key).isNotNull()), key, text, min_chars),
                    "line-hashes")
@@ -156,18 +156,21 @@ def shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
                     .where(F.col("n") >= min_documents), "shared-lines")
     n_shards = shared.count() // SHARD_KEYS + 1
     shard = F.pmod(F.shiftrightunsigned("line", 20), F.lit(n_shards)).cast("int")
-    copies = (shared.groupBy(shard.alias("shard"))
-              .agg((F.sum("n") / TASK_LINES + 1).cast("int").alias("copies")))
+    held = shared.select(shard.alias("shard")).distinct()
+    copies = F.floor(F.count(F.lit(1)) / TASK_LINES).cast("int") + 1
+    # One row for each shard; every copy of a shard is a task of its own.
+    tasks = stored(lines.groupBy(shard.alias("shard")).agg(copies.alias("copies")).join(held, "shard", "left_semi")
+                   .withColumn("end", F.sum("copies").over(Window.orderBy("shard"))), "line-tasks")
+    n_tasks = tasks.agg(F.coalesce(F.max("end"), F.lit(1))).first()[0]
     index = (shared.withColumn("shard", shard).groupBy("shard")
-             .applyInPandas(_build_shard, f"shard int, {INDEX}")
-             .join(copies, "shard")
-             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))))
-    asked = (lines.withColumn("shard", shard).join(copies, "shard")
-             .withColumn("copy", F.pmod(F.xxhash64("doc"), "copies").cast("int")))
-    both = asked.select("shard", "copy", "doc", "line", "print").unionByName(
-        index.drop("copies"), allowMissingColumns=True)
-    return (both.repartition("shard", "copy")
-            .sortWithinPartitions("shard", "copy", F.col("slots").isNull())
+             .applyInPandas(_build_shard, f"shard int, {INDEX}").join(tasks, "shard")
+             .withColumn("task", F.explode(F.expr("transform(sequence(end - copies, end - 1), t -> int(t))"))))
+    asked = (lines.withColumn("shard", shard).join(tasks, "shard")
+             .withColumn("task", (F.col("end") - 1 - F.pmod(F.xxhash64("doc", "line"), "copies")).cast("int")))
+    both = asked.select("task", "doc", "line", "print").unionByName(
+        index.drop("shard", "copies", "end"), allowMissingColumns=True)
+    return (both.repartitionById(n_tasks, "task")
+            .sortWithinPartitions(F.col("slots").isNull())
             .mapInArrow(_probe, "doc long, line long"))
 
 

@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from clinispark.llm import line_dedup
 from tests.llm.rows import documents, empty, frame
@@ -44,6 +45,20 @@ def test_many_shards_and_copies(spark, monkeypatch):
     assert got == expected(documents())
 
 
+def test_lines_spread_over_tasks_however_few_are_shared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TASK_LINES", 500)
+
+    def probe(batches):
+        rows = sum(b.num_rows for b in batches)
+        yield pa.RecordBatch.from_arrays([pa.array([rows]), pa.array([0])], ["doc", "line"])
+
+    monkeypatch.setattr(line_dedup, "_probe", probe)
+    rows = [(i, f"line number {i:020} that no other text has\n" + "one line that a few texts share" * (i < 3),
+             None, None, None, None, None) for i in range(5000)]
+    tasks = [r.doc for r in line_dedup.shared_lines(frame(spark, rows)).collect()]
+    assert sum(tasks) >= 5003 and max(tasks) < 700
+
+
 def test_null_keys_keep_their_lines_and_empty_tables_stay_empty(spark):
     line = "a line that four rows share"
     rows = [(None, line, None, None, None, None, None)] + [
