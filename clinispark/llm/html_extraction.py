@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,18 +18,29 @@ NEVER_TEXT = frozenset(
     "aside audio button canvas datalist dialog fieldset footer form head iframe input label map menu nav noembed "
     "noframes noscript object option script search select style svg template textarea title video xmp".split())
 #: Words in class names, ids and roles of page furniture.
-FURNITURE = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|consent|"
-    r"contentinfo|cookies?|dialog|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
-    r"notification|pagination|paywall|popup|promos?|promotion|related|replies|respond|search|share|sharing|"
-    r"sidebar|signup|skip|social|sponsor|sponsored|subscribe|subscription|toolbar|widget)(?![a-z])")
-#: Such words in these names describe the page, not the element: ``has-sidebar``, ``no-comments``.
-ABOUT_PAGE = re.compile(r"^(has|no|with|without|is)[-_]")
-
-
-@lru_cache(maxsize=1 << 14)
-def is_furniture(name: str, tag: str) -> bool:
-    """Whether an element is page furniture by its name, role, class or id."""
+FURNITURE = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice notices notification pagination paywall popup promo promos promotion related "
+    "replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription "
+    "toolbar widget".split())
+#: Words that say nothing about the content, only how it is laid out.
+LAYOUT = frozenset(
+    "area articles bar block body bottom box button buttons container content form group head header holder icon "
+    "icons inner item items label left link links list main outer panel post posts right row section site slot title "
+    "to top unit widgets wrap wrapper".split())
+FURNITURE_ONLY = FURNITURE | LAYOUT
+#: Names that begin so describe the page (``has-sidebar``) or its subject (``category-social``), not the element.
+NOT_ITSELF = re.compile(r"(has|no|with|without|is|category|tag|topic|format|type|status)[-_]")
+
+
+def is_furniture(name: str, tag: str, in_article: bool = False) -> bool:
+    """Whether an element is page furniture by its name, role, class or id.
+
+    Articles and what they hold need a label that is about furniture as a
+    whole (``ad``, ``share-buttons``), as their labels may name their subject
+    (``share-price``); elsewhere one such word is enough.
+    """
     if name in NEVER_TEXT:
         return True
     found = attributes(tag) if tag else {}
@@ -41,8 +51,13 @@ def is_furniture(name: str, tag: str) -> bool:
     labels = f"{found.get('class', '')} {found.get('role', '')}"
     if name in CONTAINERS:  # the id of a heading or paragraph often repeats its words
         labels += f" {found.get('id', '')}"
-    labels = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", labels).lower()
-    return any(FURNITURE.search(label) for label in labels.split() if not ABOUT_PAGE.match(label))
+    for label in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", labels).lower().split():
+        words = re.findall("[a-z]+", label)
+        if NOT_ITSELF.match(label) or FURNITURE.isdisjoint(words):
+            continue
+        if not (in_article or name == "article") or FURNITURE_ONLY.issuperset(words):
+            return True
+    return False
 
 
 def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
@@ -54,8 +69,13 @@ def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset(
     header belongs to the text only inside an article.
     """
     tree = Tree(html or "")
-    names = tree.names
-    dropped = [is_furniture(n, t) for n, t in zip(names, tree.tags)]
+    names, known = tree.names, {}
+    in_article = tree.inherited([n in ("article", "main") for n in names])
+    dropped = []
+    for element in zip(names, tree.tags, in_article):
+        if element not in known:
+            known[element] = is_furniture(*element)
+        dropped.append(known[element])
     if template:
         dropped = [d or (x in template and n in CONTAINERS)
                    for d, x, n in zip(dropped, tree.digests, names)]
