@@ -4,17 +4,18 @@
 three labs of an admission, list order of nested children) follow the raw
 file order.  Every scan therefore adds ``_ord``: a sortable key made of the
 file's rank among the scanned files (sorted by path) and the row's position
-inside its file.  The rank table has one row per file, so its size is known
-before it is broadcast.
+inside its file.
 """
 
 from __future__ import annotations
 
+import csv
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clinispark.schemas import ORD, RAW_SCHEMAS
 
@@ -35,10 +36,15 @@ def _norm_py(path: str) -> str:
     return re.sub(_SCHEME, lambda m: m.group(1) + ":///", path)
 
 
-def _file_ranks(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``_file, _rank`` of the scanned files: one row per file, a list that every scan holds anyway."""
-    files = sorted({_norm_py(p) for p in df.inputFiles()})
-    return F.broadcast(spark.createDataFrame(list(zip(files, range(len(files)))), "_file string, _rank long"))
+#: Files whose ranks are broadcast, at most; the ranks of more files are joined by a shuffle.
+BROADCAST_FILES = 50_000
+
+
+def _file_ranks(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``_file, _rank`` of the scanned files in the order of their paths."""
+    files = sorted(set(map(_norm_py, paths)))
+    ranks = spark.createDataFrame(list(zip(files, range(len(files)))), "_file string, _rank long")
+    return F.broadcast(ranks) if len(files) <= BROADCAST_FILES else ranks
 
 
 def with_source_order(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def with_source_order(spark: SparkSession, df: DataFrame) -> DataFrame:
     # The hidden metadata column ends at the join, so the row index is taken before it.
     placed = df.select("*", F.col("_metadata.row_index").alias("_row"),
                        _norm_col(F.col("_metadata.file_path")).alias("_file"))
-    return (placed.join(_file_ranks(spark, df), "_file")
+    return (placed.join(_file_ranks(spark, df.inputFiles()), "_file")
             .withColumn(ORD, F.shiftleft("_rank", _ROW_BITS) + F.col("_row")).drop("_file", "_rank", "_row"))
 
 
@@ -64,29 +70,60 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str, ordered: bool = Fa
     return read_parquet(spark, table_path(tables_dir, name), RAW_SCHEMAS[name], ordered)
 
 
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names in the first line of a CSV file, which may be compressed."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    where = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    stream = where.getFileSystem(conf).open(where)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(where)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        line = reader.readLine() or ""
+    finally:
+        reader.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), ()))
+
+
+def _readable(spark: SparkSession, uri: str) -> str:
+    """The address of one file as Spark's readers take it: not percent-encoded, with glob characters escaped."""
+    jvm = spark.sparkContext._jvm
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString())
+
+
 def read_csv(spark: SparkSession, path: str, columns: list[str], null_tokens=("",),
              ordered: bool = True) -> DataFrame:
-    """Read header CSV as text and select columns by name.
-
-    A CSV schema binds by position, so the file is read with its header and
-    the wanted columns are selected by name; all values stay text for the
-    cleaners to type.  ``null_tokens`` lists cell texts read as missing.
-    ``_ord`` is a decimal of file rank, split start and position in the split.
+    """Read CSV files with a header line each and select columns by name; all values stay text.
+
+    Every file is bound by its own header, so files may differ in the order and
+    number of their columns; one that lacks a needed column is an error.  Quoted
+    values keep their commas, doubled quotes and line breaks, so a file is read
+    by one task, as a stream.  ``null_tokens`` lists cell texts read as missing.
+    ``_ord`` follows the files' paths, then the rows of a file.  A file without
+    a header has no columns and is an error too.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    df = reader.csv(path)
-    missing = sorted(set(columns) - set(df.columns))
-    if missing:
-        raise ValueError(f"missing columns in {path}: {missing}")
-    out = df.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in columns],
-                    F.col("_metadata.file_path").alias("_file"),
-                    F.col("_metadata.file_block_start").alias("_block"))
+    paths = spark.read.text(path).inputFiles()
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in paths:
+        by_header.setdefault(_header(spark, file), []).append(file)
+    parts = []
+    for names, files in by_header.items():
+        missing = sorted(set(columns) - set(names))
+        if missing:
+            raise ValueError(f"missing columns in {files[0]}: {missing}")
+        # Positions, as a header may repeat names that aren't needed.
+        schema = StructType([StructField(f"_{i}", StringType()) for i in range(len(names))])
+        rows = (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+                .csv([_readable(spark, f) for f in files]))
+        cells = {c: F.col(f"_{names.index(c)}") for c in columns}
+        parts.append(rows.select(*(F.when(~v.isin(*null_tokens), v).alias(c) for c, v in cells.items()),
+                                 _norm_col(F.col("_metadata.file_path")).alias("_file"),
+                                 F.monotonically_increasing_id().alias("_pos")))
+    if not parts:
+        raise ValueError(f"no CSV file in {path}")
     if not ordered:
-        return out.drop("_file", "_block")
-    part_pos = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    out = out.withColumn("_pos", part_pos).withColumn("_file", _norm_col(F.col("_file")))
-    out = out.join(_file_ranks(spark, df), "_file")
-    key = (F.col("_rank").cast("decimal(38,0)") * F.lit(str(10 ** 25)).cast("decimal(38,0)")
-           + F.col("_block").cast("decimal(38,0)") * F.lit(str(10 ** 12)).cast("decimal(38,0)")
-           + F.col("_pos").cast("decimal(38,0)"))
-    return out.withColumn(ORD, key.cast("decimal(38,0)")).drop("_file", "_block", "_pos", "_rank")
+        return reduce(DataFrame.unionByName, (p.select(*columns) for p in parts))
+    # A file lies in one partition, so the low bits of the running id order its rows.
+    position = F.col("_pos").bitwiseAND((1 << 33) - 1)
+    return (reduce(DataFrame.unionByName, parts).join(_file_ranks(spark, paths), "_file")
+            .select(*columns, (F.shiftleft("_rank", _ROW_BITS) + position).alias(ORD)))
