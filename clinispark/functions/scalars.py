@@ -56,11 +56,12 @@ def parse_number(col) -> Column:
 def normalize_id(col) -> Column:
     """A number or numeric text to a long, truncating ('123.0' gives 123); junk gives null.
 
-    Goes through a wide decimal, so ids beyond 2^53 stay exact.
+    Goes through a wide decimal, so ids beyond 2^53 stay exact.  A column of
+    doubles may have an exponent in its text (2.9600294E7), other text not.
     """
     c = _c(col)
     text = strip_text(c.cast("string"))
-    return F.when(text.rlike(_PLAIN_DECIMAL),
+    return F.when(text.rlike(_PLAIN_DECIMAL) | F.typeof(c).isin("double", "float"),
                   text.try_cast("decimal(38,18)").try_cast("long"))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinispark.functions import normalize_id, parse_timestamp, strict_integer, strip_text
+from clinispark.operators.extract import lab_events, numeric_results
 from clinispark.operators.quality import orphan_rows
+from clinispark.operators.registry import resolve_patient
 from clinispark.schemas import ORD
 from clinispark.sources.store import loaded_admission_ids, template_documents
 
@@ -178,3 +180,29 @@ def lab_value_percentiles(labs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return (labs.where(F.col("valuenum").isNotNull()).groupBy("lab_item_id")
             .agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
             .select("lab_item_id", "n", F.get("_p", 0).alias("p50"), F.get("_p", 1).alias("p95")))
+
+
+def patient_lab_history(store: DataFrame, registry: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per patient, lab item and unit: results over all stored encounters, abnormal ones, first and latest value.
+
+    Of several documents of one patient's admission only the one committed last
+    counts (ties: largest id).  First and last go by time, then document, then
+    place in the document; both come from one aggregate that merges.
+    """
+    docs = resolve_patient(template_documents(store), registry, patients).where("patient_id is not null")
+    dated = docs.join(store.select("composition_id", "committed_at"), "composition_id")
+    # A document without an admission number stands for itself.
+    stay = F.coalesce(F.col("admission_number").cast("string"), F.concat(F.lit("document "), "composition_id"))
+    latest = (dated.groupBy("patient_id", stay.alias("stay"))
+              .agg(F.max(F.struct("committed_at", "composition_id"))["composition_id"].alias("composition_id"))
+              .select("patient_id", "composition_id"))
+    events = numeric_results(lab_events(store.join(latest, "composition_id", "left_semi"))).join(latest, "composition_id")
+    place = F.struct("time", "composition_id", "event_pos")
+    first, last = (f(F.struct("time", "value"), place) for f in (F.min_by, F.max_by))
+    return (events.groupBy("patient_id", "lab_item_id", "unit")
+            .agg(F.count(F.lit(1)).alias("n_results"), F.count_if("is_abnormal").alias("n_abnormal"),
+                 first.alias("first"), last.alias("last"))
+            .select("patient_id", "lab_item_id", "unit", "n_results", "n_abnormal", F.col("first.time").alias("first_time"),
+                    F.col("first.value").alias("first_value"), F.col("last.time").alias("last_time"),
+                    F.col("last.value").alias("last_value")))
+

@@ -10,6 +10,8 @@ are meant for the Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -404,28 +406,12 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def reconcile(patients: DataFrame, admissions: DataFrame, labs: DataFrame,
-              prescriptions: DataFrame, store: DataFrame, registry: DataFrame,
-              k: int | None = 10, seed: int = 42) -> DataFrame:
-    """The twelve-row reconciliation report (seq, check, expected, observed, status)."""
-    totals = reconcile_totals(source_totals(patients, admissions, labs, prescriptions),
-                              store_totals(store, registry, patients))
-    rows = [totals.select("seq", F.concat(F.lit("total_"), "entity").alias("check"),
-                          "expected", "observed", "status")]
-
-    def fail_if_any(seq, check, df):
-        c = _count(df)
-        return _report_row(seq, check, c, None, F.col("n"),
-                           F.when(F.col("n") == 0, "PASS").otherwise("FAIL"))
-
-    rows.append(fail_if_any(5, "patient_admission_counts",
-                            reconcile_patient_admissions(admissions, store, registry, patients)))
-    rows.append(fail_if_any(6, "lab_counts", reconcile_lab_counts(labs, store)))
-    rows.append(fail_if_any(7, "medication_counts",
-                            reconcile_medication_counts(prescriptions, store)))
+def _fail_if_any(seq: int, check: str, found: DataFrame) -> DataFrame:
+    return _report_row(seq, check, _count(found), None, F.col("n"), F.when(F.col("n") == 0, "PASS").otherwise("FAIL"))
 
-    shared = shared_admissions(admissions, store)
-    sample = sample_admissions(shared, k, seed)
+
+def _sample_row(patients, admissions, labs, prescriptions, store: DataFrame, k: int | None, seed: int) -> DataFrame:
+    sample = sample_admissions(shared_admissions(admissions, store), k, seed)
     sampled = admissions.join(sample, "admission_id", "left_semi")
     issues = [reconcile_values(admissions, labs, prescriptions, store, shared=sample),
               reconcile_admit_times(sampled, store), unexpected_children(sampled, labs, prescriptions, store)]
@@ -433,14 +419,45 @@ def reconcile(patients: DataFrame, admissions: DataFrame, labs: DataFrame,
                         *(x.select(F.lit(0).alias("s"), F.lit(1).alias("i")) for x in issues)])
     sums = extra.agg(F.coalesce(F.sum("s"), F.lit(0)).alias("s"),
                      F.coalesce(F.sum("i"), F.lit(0)).alias("n"))
-    rows.append(_report_row(8, "sample_values", sums, None, F.col("n"),
-                            F.when(F.col("s") == 0, "WARN")
-                            .when(F.col("n") == 0, "PASS").otherwise("FAIL")))
-
-    audit = audit_source_anomalies(patients, admissions, prescriptions)
-    rows.append(audit.select((F.col("seq") + 8).cast("int").alias("seq"), "check",
-                             F.lit(None).cast("long").alias("expected"),
-                             F.col("n").alias("observed"),
-                             F.when(F.col("n") == 0, "PASS").otherwise("WARN").alias("status")))
-    rows.append(fail_if_any(12, "empty_compositions", empty_compositions(store)))
-    return _union_all(rows)
+    return _report_row(8, "sample_values", sums, None, F.col("n"),
+                       F.when(F.col("s") == 0, "WARN").when(F.col("n") == 0, "PASS").otherwise("FAIL"))
+
+
+def report_parts(patients: DataFrame, admissions: DataFrame, labs: DataFrame, prescriptions: DataFrame,
+                 store: Callable[[], DataFrame], registry: Callable[[], DataFrame],
+                 k: int | None = 10, seed: int = 42) -> list[tuple[dict[int, str], Callable[[], DataFrame]]]:
+    """The parts of the reconciliation report: the rows (seq, check) of each, and how to compute them.
+
+    ``store`` and ``registry`` are read when a part needs them, so that a part
+    that can't read them leaves the others alone.
+    """
+    def totals():
+        found = reconcile_totals(source_totals(patients, admissions, labs, prescriptions),
+                                 store_totals(store(), registry(), patients))
+        return found.select("seq", F.concat(F.lit("total_"), "entity").alias("check"), "expected", "observed", "status")
+
+    def anomalies():
+        found = audit_source_anomalies(patients, admissions, prescriptions)
+        return found.select((F.col("seq") + 8).cast("int").alias("seq"), "check",
+                            F.lit(None).cast("long").alias("expected"), F.col("n").alias("observed"),
+                            F.when(F.col("n") == 0, "PASS").otherwise("WARN").alias("status"))
+
+    single = {
+        5: ("patient_admission_counts", lambda: reconcile_patient_admissions(admissions, store(), registry(), patients)),
+        6: ("lab_counts", lambda: reconcile_lab_counts(labs, store())),
+        7: ("medication_counts", lambda: reconcile_medication_counts(prescriptions, store())),
+        12: ("empty_compositions", lambda: empty_compositions(store())),
+    }
+    return [({i: f"total_{e}" for i, e in enumerate(ENTITIES, 1)}, totals),
+            *(({seq: check}, lambda seq=seq, check=check, find=find: _fail_if_any(seq, check, find()))
+              for seq, (check, find) in single.items()),
+            ({8: "sample_values"}, lambda: _sample_row(patients, admissions, labs, prescriptions, store(), k, seed)),
+            ({9: "patients_missing_id", 10: "admissions_missing_ids", 11: "nonpositive_doses"}, anomalies)]
+
+
+def reconcile(patients: DataFrame, admissions: DataFrame, labs: DataFrame,
+              prescriptions: DataFrame, store: DataFrame, registry: DataFrame,
+              k: int | None = 10, seed: int = 42) -> DataFrame:
+    """The twelve-row reconciliation report (seq, check, expected, observed, status)."""
+    parts = report_parts(patients, admissions, labs, prescriptions, lambda: store, lambda: registry, k, seed)
+    return _union_all([compute() for _, compute in parts])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinispark.functions import normalize_id
+from clinispark.sources.store import template_documents
 
 EHR_NAMESPACE = "clinispark:ehr"
 COMPOSITION_NAMESPACE = "clinispark:composition"
@@ -62,3 +63,27 @@ def resolve_patient(docs: DataFrame, registry: DataFrame, patients: DataFrame) -
                         normalize_id("admission_id").alias("admission_number"))
             .join(by_ehr, "ehr_id", "left")
             .select("composition_id", "ehr_id", "patient_id", "admission_number"))
+
+
+def recovered_pairs(store: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Pairs of patient and EHR id that the stored encounter documents prove, for a lost registry.
+
+    A document belongs to every patient whose clean admissions have its
+    admission number.  Output: patient_id, ehr_id, n_documents,
+    first_committed_at and status: 'restored', or 'conflict' if the patient has
+    another EHR id too or the EHR id another patient.
+    """
+    stays = admissions.select("admission_id", "patient_id").dropna().distinct()
+    docs = template_documents(store).select("composition_id", "ehr_id", "committed_at",
+                                            normalize_id("admission_id").alias("admission_id"))
+    pairs = (docs.join(stays, "admission_id").groupBy("patient_id", "ehr_id", "composition_id")
+             .agg(F.min("committed_at").alias("committed_at")).groupBy("patient_id", "ehr_id")
+             .agg(F.count(F.lit(1)).alias("n_documents"), F.min("committed_at").alias("first_committed_at")))
+
+    def ambiguous(key):
+        return pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key, F.lit(True).alias(f"_{key}"))
+
+    conflict = F.coalesce("_patient_id", "_ehr_id", F.lit(False))
+    return (pairs.join(ambiguous("patient_id"), "patient_id", "left").join(ambiguous("ehr_id"), "ehr_id", "left")
+            .select("patient_id", "ehr_id", "n_documents", "first_committed_at",
+                    F.when(conflict, "conflict").otherwise("restored").alias("status")))

@@ -8,7 +8,11 @@ never have to be recomputed against an already updated store.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +25,14 @@ from clinispark.operators.compose import (
     first_per_key,
 )
 from clinispark.operators.quality import gate_passed, quality_gate
-from clinispark.operators.reconcile import reconcile
-from clinispark.operators.registry import COMPOSITION_NAMESPACE, new_registry_rows, uuid_text
+from clinispark.operators.reconcile import REPORT_SCHEMA, report_parts
+from clinispark.operators.registry import COMPOSITION_NAMESPACE, new_registry_rows, recovered_pairs, uuid_text
+from clinispark.operators.versions import outdated_documents
 from clinispark.plans.tables import CleanTables
-from clinispark.schemas import ORD
+from clinispark.schemas import CLEAN_SCHEMAS, ORD
 from clinispark.session import fresh_dir
 from clinispark.sources import rest
+from clinispark.sources.records import read_records
 from clinispark.sources.store import DocumentStore, Registry, loaded_admission_ids
 
 SYSTEM_ID = "clinispark.local"
@@ -67,6 +73,22 @@ def _pair_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
                     F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("clean_rows"))
 
 
+# --------------------------------------------------------------------------- registry recovery
+def recover_registry(spark: SparkSession, store: DocumentStore, admissions: DataFrame, registry: Registry,
+                     review_dir: str) -> DataFrame:
+    """Write a new registry from the stored documents; pairs in conflict go to ``review_dir``.
+
+    Restored patients keep their EHR, so later loads give none a second one.
+    Returns all pairs (see :func:`~clinispark.operators.registry.recovered_pairs`).
+    """
+    pairs_dir = fresh_dir(spark, "recovered-pairs")
+    recovered_pairs(store.read(spark), admissions).write.parquet(pairs_dir)
+    pairs = spark.read.parquet(pairs_dir)
+    registry.append(pairs.where("status = 'restored'").withColumnRenamed("first_committed_at", "created_at"))
+    pairs.where("status = 'conflict'").write.parquet(review_dir)
+    return pairs
+
+
 # --------------------------------------------------------------------------- incremental load
 def register_patients(spark: SparkSession, patients: DataFrame, registry: Registry) -> int:
     """Append registry rows for patients without one; never overwrite.  Returns rows added."""
@@ -127,6 +149,31 @@ def load_incremental(spark: SparkSession, clean: CleanTables, registry: Registry
     return staged.select(*RECEIPT_COLUMNS)
 
 
+def refresh_documents(spark: SparkSession, clean: CleanTables, store: DocumentStore,
+                      profile: DocumentProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Store a new version of every document that no longer matches its admission; return what changed.
+
+    New versions go under the old document's EHR id and are committed after it;
+    old versions stay as they are.  A second run adds nothing.
+    """
+    found = outdated_documents(clean.admissions, clean.labs, clean.prescriptions, store.read(spark))
+    changes_dir, staged_dir = fresh_dir(spark, "outdated"), fresh_dir(spark, "versions-stage")
+    found.write.parquet(changes_dir)
+    changes = spark.read.parquet(changes_dir)
+
+    def cut(rows):
+        return rows.join(changes.select("admission_id"), "admission_id", "left_semi")
+
+    docs = build_compositions(cut(clean.admissions), cut(clean.labs), cut(clean.prescriptions), profile)
+    later = F.greatest(F.localtimestamp(), F.col("committed_at") + F.expr("INTERVAL 1 MICROSECOND"))
+    (docs.select("admission_id", composition_json("document").alias("composition")).join(changes, "admission_id")
+     .select("composition_id", "ehr_id", F.lit(profile.template_id).alias("template_id"),
+             F.col("admission_id").cast("string").alias("admission_id"), later.alias("committed_at"), "composition")
+     .write.parquet(staged_dir))
+    store.append(spark.read.parquet(staged_dir))
+    return changes.drop("ehr_id", "committed_at")
+
+
 def load_remote(spark: SparkSession, clean: CleanTables, registry: Registry, store: DocumentStore,
                 endpoint: str, transport=None, profile: DocumentProfile = DEFAULT_PROFILE, **settings) -> DataFrame:
     """Load a remote document server; return one receipt per posted document.
@@ -158,31 +205,72 @@ def standardize(spark: SparkSession, raw: dict[str, DataFrame], registry: Regist
     """Clean, gate, load and reconcile; stop before loading when the gate fails.
 
     Output: stage ('gate' or 'reconcile'), seq, check, observed, status.
-    The gate rows are materialised once, because their outcome decides
-    whether anything is registered or stored.
     """
     clean, _ = clean_stage(spark, raw, clean_dir)
+    return load_gated(spark, clean, registry, store, k, profile).drop("expected")
+
+
+def load_gated(spark: SparkSession, clean: CleanTables, registry: Registry, store: DocumentStore,
+               k: int | None = None, profile: DocumentProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Gate clean tables, load them and reconcile ``k`` admissions (default: all); nothing is stored if the gate fails.
+
+    Output: stage ('gate' or 'reconcile'), seq, check, expected, observed, status.
+    """
     gate_dir = fresh_dir(spark, "gate")
     quality_gate(spark, clean.as_dict()).write.parquet(gate_dir)
     gate = spark.read.parquet(gate_dir)
-    gate_rows = gate.select(F.lit("gate").alias("stage"), "seq", "check", "observed", "status")
+    rows = gate.select(F.lit("gate").alias("stage"), "seq", "check", F.lit(None).cast("long").alias("expected"),
+                       "observed", "status")
     if not gate_passed(gate):
-        return gate_rows
+        return rows
     load_incremental(spark, clean, registry, store, profile)
     report = reconcile_saved(spark, clean, registry, store, k)
-    return gate_rows.unionByName(report.select(F.lit("reconcile").alias("stage"), "seq", "check",
-                                               "observed", "status"))
+    return rows.unionByName(report.select(F.lit("reconcile").alias("stage"), "*"))
+
+
+def load_records(spark: SparkSession, paths: dict[str, str], registry: Registry, store: DocumentStore,
+                 clean_dir: str) -> DataFrame:
+    """Load the clean JSON records of an earlier run, as :func:`load_gated` does with clean tables.
+
+    ``paths`` gives a file or folder for each of the four clean tables; a missing one is an error.
+    """
+    tables = {}
+    for name in TABLES:
+        path = f"{clean_dir.rstrip('/')}/{name}"
+        read_records(spark, paths[name], CLEAN_SCHEMAS[name], ordered=True).write.mode("overwrite").parquet(path)
+        tables[name] = spark.read.parquet(path)
+    return load_gated(spark, CleanTables(**tables), registry, store)
+
+
+#: Error conditions of files that are absent or damaged.
+UNREADABLE = re.compile("PATH_NOT_FOUND|FAILED_READ_FILE|CANNOT_READ_FILE|UNABLE_TO_INFER_SCHEMA")
 
 
 def reconcile_saved(spark: SparkSession, clean: CleanTables, registry: Registry, store: DocumentStore,
                     k: int | None = 10) -> DataFrame:
-    """The reconciliation report, or its one failed row if store or registry can't be read."""
+    """The reconciliation report of a saved store and registry.
+
+    Where one of them can't be read, the rows that need it fail without an
+    observed value and the others are reported as usual.
+    """
+    parts = report_parts(clean.patients, clean.admissions, clean.labs, clean.prescriptions,
+                         lambda: store.read(spark), lambda: registry.read(spark), k)
+    path = fresh_dir(spark, "report")
     try:
-        rows, ids = store.read(spark), registry.read(spark)
-    except AnalysisException:
-        return spark.range(1).selectExpr("0 AS seq", "'store_readable' AS check", "CAST(1 AS bigint) AS expected",
-                                         "CAST(0 AS bigint) AS observed", "'FAIL' AS status")
-    return reconcile(clean.patients, clean.admissions, clean.labs, clean.prescriptions, rows, ids, k=k)
+        reduce(DataFrame.unionByName, [compute() for _, compute in parts]).write.parquet(path)
+        return spark.read.parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if not UNREADABLE.search(str(error)):
+            raise
+    rows = []
+    for names, compute in parts:
+        try:
+            rows += compute().collect()  # four rows at most
+        except (PySparkException, Py4JJavaError) as error:
+            if not UNREADABLE.search(str(error)):
+                raise
+            rows += [(seq, check, None, None, "FAIL") for seq, check in names.items()]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def overall_status(report: DataFrame) -> str:

@@ -230,6 +230,26 @@ def load_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.load_incremental(spark, _clean(spark, tables_dir), registry, store)
 
 
+def refresh_outdated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a new version of each document that no longer matches its admission; what changed in each."""
+    _, store = _writable(spark, tables_dir)
+    return jobs.refresh_documents(spark, _clean_written(spark, tables_dir), store)
+
+
+def recover_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild a lost registry from the stored documents; every pair found and whether it was restored."""
+    run = fresh_dir(spark, "recovery")
+    store = st.DocumentStore(snapshot=table_path(tables_dir, "ehr_compositions"))
+    return jobs.recover_registry(spark, store, _clean(spark, tables_dir).admissions,
+                                 st.Registry(appended=f"{run}/registry"), f"{run}/conflicts")
+
+
+def patient_lab_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest value of each lab item per patient, over all stored encounters."""
+    return A.patient_lab_history(_store(spark, tables_dir), _registry(spark, tables_dir),
+                                 _clean(spark, tables_dir).patients)
+
+
 def standardize_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: clean, gate, load, reconcile; stops at a failed gate."""
     registry, store = _writable(spark, tables_dir)

@@ -70,6 +70,23 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str, ordered: bool = Fa
     return read_parquet(spark, table_path(tables_dir, name), RAW_SCHEMAS[name], ordered)
 
 
+def placed(rows: DataFrame, *columns) -> DataFrame:
+    """Rows of text files with their file and their place in it, for :func:`in_source_order`.
+
+    A part of a file starts at a byte and has fewer rows than bytes, so start
+    plus running number orders the rows of all parts.
+    """
+    number = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return rows.select(*columns, _norm_col(F.col("_metadata.file_path")).alias("_file"),
+                       (F.col("_metadata.file_block_start") + number).alias("_pos"))
+
+
+def in_source_order(spark: SparkSession, rows: DataFrame, paths: list[str]) -> DataFrame:
+    """:func:`placed` rows with ``_ord``: the order of the files' paths, then of their rows."""
+    return (rows.join(_file_ranks(spark, paths), "_file")
+            .withColumn(ORD, F.shiftleft("_rank", _ROW_BITS) + F.col("_pos")).drop("_file", "_rank", "_pos"))
+
+
 def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Column names in the first line of a CSV file, which may be compressed."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
@@ -116,14 +133,8 @@ def read_csv(spark: SparkSession, path: str, columns: list[str], null_tokens=(""
         rows = (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
                 .csv([_readable(spark, f) for f in files]))
         cells = {c: F.col(f"_{names.index(c)}") for c in columns}
-        parts.append(rows.select(*(F.when(~v.isin(*null_tokens), v).alias(c) for c, v in cells.items()),
-                                 _norm_col(F.col("_metadata.file_path")).alias("_file"),
-                                 F.monotonically_increasing_id().alias("_pos")))
+        parts.append(placed(rows, *(F.when(~v.isin(*null_tokens), v).alias(c) for c, v in cells.items())))
     if not parts:
         raise ValueError(f"no CSV file in {path}")
-    if not ordered:
-        return reduce(DataFrame.unionByName, (p.select(*columns) for p in parts))
-    # A file lies in one partition, so the low bits of the running id order its rows.
-    position = F.col("_pos").bitwiseAND((1 << 33) - 1)
-    return (reduce(DataFrame.unionByName, parts).join(_file_ranks(spark, paths), "_file")
-            .select(*columns, (F.shiftleft("_rank", _ROW_BITS) + position).alias(ORD)))
+    rows = reduce(DataFrame.unionByName, parts)
+    return in_source_order(spark, rows, paths) if ordered else rows.select(*columns)
