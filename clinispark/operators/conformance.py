@@ -9,21 +9,22 @@ document, so each is checked where it is read, without a shuffle.
 from __future__ import annotations
 
 import json
-from collections import Counter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clinispark.operators.extract import ELEMENT_SCHEMA, each_part, parsed_documents
 from clinispark.schemas import (
+    DOCUMENT,
     ENCOUNTER_ARCHETYPE,
     ENCOUNTER_TEMPLATE,
     LAB_ARCHETYPE,
     MEDICATION_ARCHETYPE,
+    prune,
 )
-from clinispark.session import ship_by_value
+from clinispark.sources.store import template_documents
+
 
 def missing_mandatory_nodes(store: DataFrame, template_id: str = ENCOUNTER_TEMPLATE) -> DataFrame:
     """Lab events and activities lacking a node the template requires exactly once.
@@ -63,131 +64,149 @@ def missing_mandatory_nodes(store: DataFrame, template_id: str = ENCOUNTER_TEMPL
 
 
 # --------------------------------------------------------------------------- whole template
-Rules = dict[tuple[str, str], dict[str, dict]]
-
+def _texts(prefix: str) -> list[str]:
+    return [f"{prefix}.{f}" for f in ("_type", "archetype_node_id", "name.value", "value._type", "value.value", "value.id")]
 
-def template_rules(constraints: DataFrame, template_id: str = ENCOUNTER_TEMPLATE) -> Rules:
-    """The constraints of one template by (archetype, parent node) and node id.
 
-    A template has at most a few thousand nodes, however many documents use it.
-    """
-    rules: Rules = {}
-    for r in constraints.where(F.col("template_id") == template_id).toLocalIterator():
-        rules.setdefault((r.archetype_id, r.parent_node), {})[r.node_id] = r.asDict()
-    return rules
+#: What the template says something about; the rest of a document is not parsed.
+NODE_SCHEMA = prune(DOCUMENT, [
+    "category._type", "category.defining_code.code_string",
+    *(f"content.{f}" for f in ("_type", "archetype_node_id", "name.value", "data.archetype_node_id",
+                               "activities._type", "activities.archetype_node_id", "activities.name.value",
+                               "activities.description.archetype_node_id", "data.events._type",
+                               "data.events.archetype_node_id", "data.events.name.value", "data.events.time._type",
+                               "data.events.time.value", "data.events.data.archetype_node_id")),
+    *(p for tree in ("data", "data.events.data", "activities.description")
+      for p in _texts(f"content.{tree}.items") + _texts(f"content.{tree}.items.items"))])
+NODE = ("node_id", "kind", "label", "has_value", "value")
+RULE = "node_id: string, rm_type: string, occ_min: int, occ_max: int, code: string"
 
 
-def _tree_nodes(rules: Rules, archetype: str) -> tuple[str | None, str | None]:
-    """Node ids of the parts of an entry that hold events, and that hold elements.
+class TemplateRules:
+    """The constraints of one template as maps that expressions look up: by archetype, and by it and a parent node.
 
-    They are parents in the constraint table without being nodes there, so a
-    document that lacks such a part is still checked for what it must hold.
+    A template has at most a few thousand nodes, however many documents use it.
     """
-    own = {parent: nodes for (a, parent), nodes in rules.items() if a == archetype}
-    nodes = {n for found in own.values() for n in found}
-    trees = [p for p in own if p not in nodes and p != "activities"]
-    events = [p for p in trees if any((r["rm_type"] or "").endswith("EVENT") for r in own[p].values())]
-    items = [p for p in trees if p not in events]
-    return (events or [None])[0], (items or [None])[0]
-
-
-class DocumentCheck:
-    """Findings of one document; each part is visited once, together with its siblings."""
-
-    def __init__(self, rules: Rules):
-        self.rules = rules
-        self.trees = {a: _tree_nodes(rules, a) for a, _ in rules}
-
-    def __call__(self, text: str | None) -> list[tuple]:
-        self.found: list[tuple] = []
-        try:
-            document = json.loads(text or "")
-        except ValueError:
-            document = None
-        if not isinstance(document, dict):
-            return [(None, None, "/", None, "unreadable", None, None)]
-        category, entries = _dict(document, "category"), _dicts(document, "content")
-        top = [("content", "ENTRY", "content", False, None)] if entries else []
-        if category:
-            code = _dict(category, "defining_code").get("code_string")
-            top.append(("category", category.get("_type"), "category", True, code))
-        self._siblings(None, None, ENCOUNTER_ARCHETYPE, "/", top)
-        self._siblings(None, None, ENCOUNTER_ARCHETYPE, "content", [_node(e) for e in entries], each_entry=True)
-        for k, entry in enumerate(entries):
-            self._entry(k, entry)
-        return self.found
-
-    def _entry(self, k: int, entry: dict) -> None:
-        archetype = entry.get("archetype_node_id")
-        for_events, for_items = self.trees.get(archetype, (None, None))
-        data = _dict(entry, "data")
-        if (archetype, "activities") in self.rules or "activities" in entry:
-            activities = _dicts(entry, "activities")
-            self._siblings(k, None, archetype, "activities", [_node(a) for a in activities])
-            for j, activity in enumerate(activities):
-                self._items(k, j, archetype, _dict(activity, "description"), for_items)
-        if for_events or "events" in data:
-            events = _dicts(data, "events")
-            self._siblings(k, None, archetype, data.get("archetype_node_id") or for_events, [_node(e) for e in events])
-            for j, event in enumerate(events):
-                time = _dict(event, "time")
-                self._siblings(k, j, archetype, event.get("archetype_node_id"),
-                               [("time", time.get("_type"), "time", True, time.get("value"))] if time else [])
-                self._items(k, j, archetype, _dict(event, "data"), for_items)
-        elif "data" in entry or (archetype, "activities") not in self.rules:
-            self._items(k, None, archetype, data, for_items)
-
-    def _items(self, k, j, archetype, tree: dict, expected: str | None) -> None:
-        """Elements of an item tree or cluster, which is checked as ``expected`` if it is missing."""
-        items = _dicts(tree, "items")
-        self._siblings(k, j, archetype, tree.get("archetype_node_id") or expected, [_node(i) for i in items])
-        for item in items:
-            if item.get("_type") == "CLUSTER":
-                self._items(k, j, archetype, item, None)
-
-    def _siblings(self, k, j, archetype, parent, nodes: list[tuple], each_entry: bool = False) -> None:
-        """Check the nodes under one parent: each by itself, then how often each occurs."""
-        rules, counts = self.rules.get((archetype, parent), {}), Counter(n[0] for n in nodes)
-        for i, (node, kind, label, has_value, value) in enumerate(nodes):
-            at, rule = (i if each_entry else k, j, parent, node), rules.get(node)
-            if rule is None:
-                self.found.append((*at, "unknown_node", None, label))
-                continue
-            if kind != rule["rm_type"]:
-                self.found.append((*at, "wrong_type", rule["rm_type"], kind))
-            if has_value and value is None:
-                self.found.append((*at, "null_value", None, None))
-            if rule["code"] is not None and value != rule["code"]:
-                self.found.append((*at, "wrong_code", rule["code"], value))
-        for node, rule in rules.items():
-            n, least, most = counts[node], rule["occ_min"] or 0, rule["occ_max"]
-            if n < least:
-                self.found.append((k, j, parent, node, "too_few", str(least), str(n)))
-            if most is not None and n > most:
-                self.found.append((k, j, parent, node, "too_many", str(most), str(n)))
-
-
-def _dict(parent: dict, name: str) -> dict:
-    found = parent.get(name)
-    return found if isinstance(found, dict) else {}
-
-
-def _dicts(parent: dict, name: str) -> list[dict]:
-    found = parent.get(name)
-    return [x for x in found if isinstance(x, dict)] if isinstance(found, list) else []
-
-
-def _node(part: dict) -> tuple:
-    """``node id, type, label, whether it must have a value, value`` of an entry, event, activity or element."""
-    value = _dict(part, "value")
-    is_element = part.get("_type") == "ELEMENT"
-    found = value.get("value") if value.get("value") is not None else value.get("id")
-    return (part.get("archetype_node_id"), value.get("_type") if is_element else part.get("_type"),
-            _dict(part, "name").get("value"), is_element, None if found is None else str(found))
-
-
-FINDINGS = ("entry_pos int, child_pos int, parent_node string, node_id string, rule string, "
-            "expected string, found string")
+
+    def __init__(self, constraints: DataFrame, template_id: str):
+        rows = constraints.where(F.col("template_id") == template_id).collect()
+        below: dict[str, dict[str, list]] = {}
+        for r in rows:
+            below.setdefault(r.archetype_id, {}).setdefault(r.parent_node, []).append(r)
+        self._rules = {f"{a} {parent}": [{f: r[f] for f in ("node_id", "rm_type", "occ_min", "occ_max", "code")} for r in found]
+                       for a, parents in below.items() for parent, found in parents.items()}
+        self._events, self._items = {}, {}
+        for archetype, parents in below.items():
+            # Parts that hold events or elements are parents without being nodes themselves.
+            nodes = {r.node_id for found in parents.values() for r in found}
+            for parent in (p for p in parents if p not in nodes and p != "activities"):
+                holds_events = any((r.rm_type or "").endswith("EVENT") for r in parents[parent])
+                (self._events if holds_events else self._items).setdefault(archetype, parent)
+        self._with_activities = [a for a, parents in below.items() if "activities" in parents]
+
+    @staticmethod
+    def _map(values: dict, dtype: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), f"map<string, {dtype}>")
+
+    def of(self, archetype: Column, parent: Column) -> Column:
+        """Rules of the nodes under a parent; none gives an empty array."""
+        found = self._map(self._rules, f"array<struct<{RULE}>>")
+        return F.coalesce(F.try_element_at(found, F.concat_ws(" ", archetype, parent)), F.array())
+
+    def events_node(self, archetype: Column) -> Column:
+        return F.try_element_at(self._map(self._events, "string"), archetype)
+
+    def items_node(self, archetype: Column) -> Column:
+        return F.try_element_at(self._map(self._items, "string"), archetype)
+
+    def has_activities(self, archetype: Column) -> Column:
+        return F.coalesce(archetype.isin(self._with_activities), F.lit(False))
+
+
+def _node(*values) -> Column:
+    return F.struct(*(v.alias(n) for v, n in zip(values, NODE, strict=True)))
+
+
+def _nodes(parts: Column, elements: bool = False) -> Column:
+    """Entries, events, activities or elements as nodes; an absent list has none."""
+    def node(part):
+        if not elements:
+            return _node(part["archetype_node_id"], part["_type"], part["name"]["value"], F.lit(False),
+                         F.lit(None).cast("string"))
+        is_element = F.coalesce(part["_type"] == "ELEMENT", F.lit(False))
+        return _node(part["archetype_node_id"], F.when(is_element, part["value"]["_type"]).otherwise(part["_type"]),
+                     part["name"]["value"], is_element, F.coalesce(part["value"]["value"], part["value"]["id"]))
+    return F.coalesce(F.transform(parts, node), F.array())
+
+
+def _parent(entry, child, archetype, parent, nodes) -> Column:
+    return F.struct(entry.cast("int").alias("entry_pos"), child.cast("int").alias("child_pos"),
+                    archetype.alias("archetype"), parent.alias("parent_node"), nodes.alias("nodes"))
+
+
+def _item_parents(entry, child, archetype, tree, expected) -> Column:
+    """An item tree and its clusters as parents; a tree that is missing counts as ``expected``, without items."""
+    clusters = F.coalesce(F.filter(tree["items"], lambda i: i["_type"] == "CLUSTER"), F.array())
+    own = _parent(entry, child, archetype, F.coalesce(tree["archetype_node_id"], expected), _nodes(tree["items"], True))
+    return F.concat(F.array(own), F.transform(clusters, lambda c: _parent(
+        entry, child, archetype, c["archetype_node_id"], _nodes(c["items"], True))))
+
+
+def _entry_parents(entry: Column, k: Column, rules: TemplateRules) -> Column:
+    """All parents inside one entry, each with its nodes."""
+    archetype, data = entry["archetype_node_id"], entry["data"]
+    for_events, for_items = rules.events_node(archetype), rules.items_node(archetype)
+    activities, events = F.coalesce(entry["activities"], F.array()), F.coalesce(data["events"], F.array())
+
+    def event_parents(event, j):
+        time = _node(F.lit("time"), event["time"]["_type"], F.lit("time"), F.lit(True), event["time"]["value"])
+        at_event = _parent(k, j, archetype, event["archetype_node_id"],
+                           F.array_compact(F.array(F.when(event["time"].isNotNull(), time))))
+        return F.concat(F.array(at_event), _item_parents(k, j, archetype, event["data"], for_items))
+
+    of_activities = F.concat(
+        F.array(_parent(k, F.lit(None), archetype, F.lit("activities"), _nodes(activities))),
+        F.flatten(F.transform(activities, lambda a, j: _item_parents(k, j, archetype, a["description"], for_items))))
+    of_events = F.concat(
+        F.array(_parent(k, F.lit(None), archetype, F.coalesce(data["archetype_node_id"], for_events), _nodes(events))),
+        F.flatten(F.transform(events, event_parents)))
+    has_activities = rules.has_activities(archetype)
+    return F.concat(
+        F.when(has_activities | entry["activities"].isNotNull(), of_activities).otherwise(F.array()),
+        F.when(for_events.isNotNull() | data["events"].isNotNull(), of_events)
+        .when(data.isNotNull() | ~has_activities, _item_parents(k, F.lit(None), archetype, data, for_items)).otherwise(F.array()))
+
+
+def _finding(entry, child, node, rule, expected, found) -> Column:
+    names = ("entry_pos", "child_pos", "node_id", "rule", "expected", "found")
+    kinds = ("int", "int", "string", "string", "string", "string")
+    return F.struct(*(v.cast(t).alias(n) for v, t, n in zip(
+        (entry, child, node, F.lit(rule), expected, found), kinds, names, strict=True)))
+
+
+def _findings(rules: Column) -> Column:
+    """Findings of one parent: each node by itself, then how often each node of the template occurs."""
+    nodes, child = F.col("nodes"), F.col("child_pos")
+    is_content = (F.col("archetype") == ENCOUNTER_ARCHETYPE) & (F.col("parent_node") == "content")
+
+    def of_node(n, i):
+        rule = F.get(F.filter(rules, lambda r: r["node_id"] == n["node_id"]), 0)
+        at = (F.when(is_content, i).otherwise(F.col("entry_pos")), child, n["node_id"])
+        known = rule.isNotNull()
+        return F.array(
+            F.when(~known, _finding(*at, "unknown_node", F.lit(None), n["label"])),
+            F.when(known & ~n["kind"].eqNullSafe(rule["rm_type"]), _finding(*at, "wrong_type", rule["rm_type"], n["kind"])),
+            F.when(known & n["has_value"] & n["value"].isNull(), _finding(*at, "null_value", F.lit(None), F.lit(None))),
+            F.when(rule["code"].isNotNull() & ~n["value"].eqNullSafe(rule["code"]),
+                   _finding(*at, "wrong_code", rule["code"], n["value"])))
+
+    def of_rule(r):
+        n = F.size(F.filter(nodes, lambda x: x["node_id"] == r["node_id"]))
+        at = (F.col("entry_pos"), child, r["node_id"])
+        return F.array(F.when(n < F.coalesce(r["occ_min"], F.lit(0)), _finding(*at, "too_few", r["occ_min"], n)),
+                       F.when(n > r["occ_max"], _finding(*at, "too_many", r["occ_max"], n)))
+
+    return F.array_compact(F.concat(F.flatten(F.transform(nodes, of_node)), F.flatten(F.transform(rules, of_rule))))
 
 
 def conformance_violations(store: DataFrame, constraints: DataFrame,
@@ -200,21 +219,34 @@ def conformance_violations(store: DataFrame, constraints: DataFrame,
     ``wrong_code`` (a coded node with another code), ``too_many`` and
     ``too_few`` (occurrences of a node under one parent; parts that a document
     lacks altogether count as parents without children), ``unreadable`` (no
-    JSON object).  Every document is parsed once where it is read, and only
-    violations leave the task.
+    JSON object).  Each document is parsed once and taken apart into parents
+    with their nodes, without a shuffle.  What lies in a cluster inside another
+    cluster is not looked at; the inner cluster itself is.
     """
-    rules = template_rules(constraints, template_id)
-    schema = T.StructType([T.StructField("composition_id", T.StringType()), *T.StructType.fromDDL(FINDINGS)])
-
-    def run(batches):
-        check = DocumentCheck(rules)
-        for batch in batches:
-            rows = [(key, *found) for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                    for found in check(text)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], pa.int32() if i in (1, 2) else pa.string())
-                 for i in range(len(schema))], schema.names)
-
-    ship_by_value(__name__)
-    return (store.where(F.col("template_id") == template_id)
-            .select("composition_id", "composition").mapInArrow(run, schema))
+    rules = TemplateRules(constraints, template_id)
+    corrupt = StructType([*NODE_SCHEMA, StructField("_corrupt_record", StringType())])
+    docs = (template_documents(store, template_id)
+            .select("composition_id", "composition", F.from_json("composition", corrupt).alias("_doc")))
+    text = F.col("composition")
+    # Single fields of another type are null, but leave the document readable.
+    broken = F.when(F.col("_doc._corrupt_record").isNotNull(), F.try_parse_json(text).isNull()).otherwise(F.lit(False))
+    readable = text.isNotNull() & F.ltrim(text).startswith("{") & ~broken
+
+    content, category = F.coalesce("_doc.content", F.array()), F.col("_doc.category")
+    top = F.array_compact(F.array(
+        F.when(F.size(content) > 0, _node(F.lit("content"), F.lit("ENTRY"), F.lit("content"), F.lit(False),
+                                          F.lit(None).cast("string"))),
+        F.when(category.isNotNull(), _node(F.lit("category"), category["_type"], F.lit("category"), F.lit(True),
+                                           category["defining_code"]["code_string"]))))
+    encounter = F.lit(ENCOUNTER_ARCHETYPE)
+    parents = F.concat(F.array(_parent(F.lit(None), F.lit(None), encounter, F.lit("/"), top),
+                               _parent(F.lit(None), F.lit(None), encounter, F.lit("content"), _nodes(content))),
+                       F.flatten(F.transform(content, lambda e, k: _entry_parents(e, k, rules))))
+    unreadable = F.array(_parent(F.lit(None), F.lit(None), F.lit(None).cast("string"), F.lit("/"), _nodes(content)))
+    taken = docs.select("composition_id", F.inline_outer(F.when(readable, parents).otherwise(unreadable)))
+    found = F.when(F.col("archetype").isNull() & (F.col("parent_node") == "/"),
+                   F.array(_finding(F.lit(None), F.lit(None), F.lit(None), "unreadable", F.lit(None), F.lit(None)))).otherwise(
+        _findings(rules.of(F.col("archetype"), F.col("parent_node"))))
+    return (taken.select("composition_id", "parent_node", F.explode_outer(found).alias("f")).where("f is not null")
+            .select("composition_id", "f.entry_pos", "f.child_pos", "parent_node", "f.node_id", "f.rule", "f.expected",
+                    "f.found"))
