@@ -418,7 +418,7 @@ def streaming_load_completed_admissions(spark: SparkSession, tables_dir: str) ->
     """Continuous load of completed admissions; receipts of the documents it stored."""
     from clinispark.streaming.jobs import load_completed_admissions as run
     registry, store = _writable(spark, tables_dir)
-    return run(spark, table_path(tables_dir, "hosp_admissions"), _clean_written(spark, tables_dir),
+    return run(spark, table_path(tables_dir, "hosp_admissions"), lambda: raw_tables(spark, tables_dir),
                registry, store, fresh_dir(spark, "stream-load"))
 
 

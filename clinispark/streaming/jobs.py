@@ -10,17 +10,28 @@ and return the final result read back from the durable output.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinispark.functions import normalize_id
+from clinispark.operators import cleaning as C
+from clinispark.operators.cleaning import RAW_ADMISSION_COLUMNS, keep_with_parent
 from clinispark.operators.compose import first_per_key
 from clinispark.plans import jobs
 from clinispark.plans.tables import CleanTables
 from clinispark.schemas import ORD, RAW_SCHEMAS
-from clinispark.sources.store import DocumentStore, Registry, template_documents
+from clinispark.session import fresh_dir
+from clinispark.sources.store import (
+    DocumentStore,
+    Registry,
+    loaded_admission_ids,
+    path_exists,
+    scan_compositions,
+    template_documents,
+)
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType,
@@ -107,55 +118,63 @@ def late_lab_results(spark: SparkSession, labs_path: str, store: DataFrame, work
 
 
 # --------------------------------------------------------------------------- continuous load
-def completed_admissions(arrived: DataFrame, clean: CleanTables) -> DataFrame:
-    """First clean row (source order) of each arrived admission, if it has a discharge time."""
-    ids = arrived.select(F.col("hadm_id").alias("admission_id")).distinct()
-    rows = clean.admissions.join(ids, "admission_id", "left_semi")
-    return first_per_key(rows, "admission_id", ORD).where(F.col("discharge_time").isNotNull())
-
-
-def load_completed_admissions(spark: SparkSession, admissions_path: str, clean: CleanTables,
-                              registry: Registry, store: DocumentStore, work_dir: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+def load_completed_admissions(spark: SparkSession, admissions_path: str,
+                              others: Callable[[], dict[str, DataFrame]], registry: Registry, store: DocumentStore,
+                              work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load a document for each admission once its first clean row has a discharge time.
 
-    The stream of raw admissions tells which ids arrived; each micro-batch looks
-    up their first rows in the written clean table and loads the completed ones
-    like the incremental batch load (register, skip stored, build, stage,
-    append).  Nothing is kept between micro-batches but the store itself, so a
-    replayed micro-batch appends nothing twice.  Returns receipts for every
-    document this store's append folder holds.
+    Raw admission rows are cleaned in the micro-batch they arrive in.  Rows
+    whose admission isn't stored wait in a table below ``work_dir``: no discharge
+    yet, or a patient who isn't known yet.  Every micro-batch looks at them again
+    together with the new rows.  ``others`` reads the other raw tables
+    (``patients``, ``labs``, ``prescriptions``) as they are by then.  A replayed
+    micro-batch starts from the same waiting rows and skips stored admissions,
+    so a restart skips nothing and stores nothing twice.  Returns receipts for
+    every document in the store's append folder.
     """
-    stream = stream_table(spark, admissions_path, RAW_SCHEMAS["hosp_admissions"], max_files_per_trigger)
+    def waiting(batch_id: int) -> str:
+        return f"{work_dir}/waiting/{batch_id}"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        done = completed_admissions(batch, clean).persist()
-        try:
-            # Only this batch's patients are registered and only its admissions built.
-            patients = clean.patients.join(done.select("patient_id").distinct(), "patient_id",
-                                           "left_semi")
-            batch_clean = CleanTables(patients, done, clean.labs, clean.prescriptions)
-            jobs.load_incremental(spark, batch_clean, registry, store)
-        finally:
-            done.unpersist()
-
-    _run(stream.select("hadm_id").writeStream.foreachBatch(load)
+        place = F.struct(F.lit(batch_id).cast("long").alias("batch"), "_file", "_row")
+        rows = batch.where("hadm_id is not null").withColumn(ORD, place).drop("_file", "_row")
+        if batch_id and path_exists(spark, waiting(batch_id - 1)):
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(waiting(batch_id - 1)))
+        arrived_dir = fresh_dir(spark, "arrived")
+        rows.write.parquet(arrived_dir)
+        arrived = spark.read.schema(rows.schema).parquet(arrived_dir)
+
+        raw = others()
+        patients = C.clean_patients(raw["patients"])
+        stays = first_per_key(C.clean_admissions(arrived, patients), "admission_id").where("discharge_time is not null")
+        done_dir = fresh_dir(spark, "completed")
+        stays.join(loaded_admission_ids(store.read(spark)), "admission_id", "left_anti").write.parquet(done_dir)
+        done = spark.read.parquet(done_dir)
+
+        def of_done(table: str) -> DataFrame:
+            return raw[table].join(done.select("admission_id"), normalize_id("hadm_id") == F.col("admission_id"), "left_semi")
+
+        # Only this batch's patients are registered, and only the rows of its admissions cleaned.
+        jobs.load_incremental(spark, CleanTables(
+            keep_with_parent(patients, done, "patient_id"), done, C.clean_labs(of_done("labs"), done),
+            C.clean_prescriptions(of_done("prescriptions"), done)), registry, store)
+        stored = loaded_admission_ids(store.read(spark))
+        (arrived.join(stored, F.col("hadm_id") == F.col("admission_id"), "left_anti")
+         .write.mode("overwrite").parquet(waiting(batch_id)))
+
+    stream = stream_table(spark, admissions_path, RAW_SCHEMAS["hosp_admissions"], max_files_per_trigger)
+    placed = stream.select(*RAW_ADMISSION_COLUMNS, F.col("_metadata.file_path").alias("_file"),
+                           F.col("_metadata.row_index").alias("_row"))
+    _run(placed.writeStream.foreachBatch(load)
          .option("checkpointLocation", f"{work_dir}/load-checkpoint")
          .trigger(availableNow=True).start())
-    return appended_receipts(spark, clean, registry, store)
+    return appended_receipts(spark, registry, store)
 
 
-def appended_receipts(spark: SparkSession, clean: CleanTables, registry: Registry,
-                      store: DocumentStore) -> DataFrame:
+def appended_receipts(spark: SparkSession, registry: Registry, store: DocumentStore) -> DataFrame:
     """Receipts of every document in the store's append folder, derived from durable state."""
-    appended = DocumentStore(appended=store.appended).read(spark)
-    reg = registry.read(spark).select("patient_id", "ehr_id")
-    n_labs = clean.labs.groupBy("admission_id").agg(F.count(F.lit(1)).alias("n_labs"))
-    n_meds = clean.prescriptions.groupBy("admission_id").agg(F.count(F.lit(1)).alias("n_meds"))
-    docs = appended.select(F.col("admission_id").cast("long").alias("admission_id"), "ehr_id",
-                           "composition_id")
-    return (docs.join(reg, "ehr_id", "left")
-            .join(n_labs, "admission_id", "left").join(n_meds, "admission_id", "left")
-            .select("admission_id", "patient_id", "ehr_id", "composition_id",
-                    F.coalesce("n_labs", F.lit(0)).alias("n_labs"),
-                    F.coalesce("n_meds", F.lit(0)).alias("n_meds")))
+    docs = scan_compositions(DocumentStore(appended=store.appended).read(spark))
+    return (docs.join(registry.read(spark).select("patient_id", "ehr_id"), "ehr_id", "left")
+            .select(F.col("admission_id").cast("long").alias("admission_id"), "patient_id", "ehr_id", "composition_id",
+                    F.col("n_lab_events").cast("long").alias("n_labs"),
+                    F.col("n_med_activities").cast("long").alias("n_meds")))

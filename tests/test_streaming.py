@@ -12,6 +12,7 @@ from clinispark.plans import jobs
 from clinispark.plans.tables import clean_tables, raw_tables
 from clinispark.sources.store import DocumentStore, Registry
 from clinispark.streaming import jobs as S
+from tests.helpers import raw_frame
 
 
 def test_daily_lab_arrivals_matches_batch(spark, sf001, scratch):
@@ -48,7 +49,7 @@ def test_streaming_load_equals_batch_load_of_completed(spark, sf001, scratch):
     registry = Registry(snapshot=f"{sf001}/ehr_registry.parquet", appended=f"{scratch}/sreg")
     store = DocumentStore(snapshot=f"{sf001}/ehr_compositions.parquet", appended=f"{scratch}/sdoc")
     receipts = S.load_completed_admissions(
-        spark, f"{sf001}/hosp_admissions.parquet", ct, registry, store, f"{scratch}/work",
+        spark, f"{sf001}/hosp_admissions.parquet", lambda: raw_tables(spark, sf001), registry, store, f"{scratch}/work",
         max_files_per_trigger=1)
     got = {(r.admission_id, r.patient_id, r.n_labs, r.n_meds) for r in receipts.collect()}
 
@@ -66,7 +67,7 @@ def test_streaming_load_equals_batch_load_of_completed(spark, sf001, scratch):
 
     # A restart over the same input and checkpoint stores nothing twice.
     again = S.load_completed_admissions(
-        spark, f"{sf001}/hosp_admissions.parquet", ct, registry, store, f"{scratch}/work")
+        spark, f"{sf001}/hosp_admissions.parquet", lambda: raw_tables(spark, sf001), registry, store, f"{scratch}/work")
     assert again.count() == len(got)
     appended = DocumentStore(appended=store.appended).read(spark)
     assert appended.count() == appended.select("admission_id").distinct().count()
@@ -102,10 +103,36 @@ def test_streaming_load_on_odd_rows_across_batches(spark, odd_dir, scratch):
         registry = Registry(snapshot=f"{odd_dir}/ehr_registry.parquet", appended=f"{scratch}/{name}-registry")
         store = DocumentStore(snapshot=f"{odd_dir}/ehr_compositions.parquet", appended=f"{scratch}/{name}-documents")
         if name == "stream":
-            ends[name] = S.load_completed_admissions(spark, folder, clean, registry, store, f"{scratch}/work", 1)
+            ends[name] = S.load_completed_admissions(spark, folder, lambda: raw_tables(spark, odd_dir), registry, store,
+                                                     f"{scratch}/work", 1)
         else:
             first = first_per_key(clean.admissions, "admission_id").where("discharge_time is not null")
             ends[name] = jobs.load_incremental(spark, clean, registry, store).join(first, "admission_id", "left_semi")
     got, expected = (sorted((r.admission_id, r.patient_id, r.n_labs, r.n_meds) for r in ends[n].collect())
                      for n in ("stream", "batch"))
     assert got == expected and got
+
+
+def test_files_that_arrive_after_the_start_are_loaded(spark, scratch):
+    """A stay waits for its patient; a stay that arrives between two runs is loaded by the second."""
+    patient = {"subject_id": 1, "gender": "F", "anchor_age": 50}
+    stay = {"admittime": "2150-01-01 00:00:00", "dischtime": "2150-01-02 00:00:00"}
+    stays = [{"subject_id": p, "hadm_id": a, **stay} for p, a in ((1, 10), (2, 20), (2, 20), (1, 30), (1, 40))]
+    stays[3]["dischtime"] = None  # still in hospital
+    patients = [patient]
+
+    def others():
+        return {"patients": raw_frame(spark, "hosp_patients", patients), "labs": raw_frame(spark, "hosp_labevents", []),
+                "prescriptions": raw_frame(spark, "hosp_prescriptions", [])}
+
+    def deliver(rows):
+        raw_frame(spark, "hosp_admissions", rows).drop("_ord").coalesce(1).write.mode("append").parquet(f"{scratch}/admissions")
+
+    state = Registry(appended=f"{scratch}/registry"), DocumentStore(appended=f"{scratch}/store")
+    loaded = []
+    for rows, more in ((stays[:2], []), (stays[2:4], []), (stays[4:], [patient | {"subject_id": 2}])):
+        deliver(rows)
+        patients += more
+        receipts = S.load_completed_admissions(spark, f"{scratch}/admissions", others, *state, f"{scratch}/work")
+        loaded.append(sorted((r.admission_id, r.patient_id) for r in receipts.collect()))
+    assert loaded == [[(10, 1)], [(10, 1)], [(10, 1), (20, 2), (40, 1)]]
