@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from clinispark.llm.frames import utf8, with_computed
 from clinispark.llm.license_texts import LONGEST, POSSIBLE, RULES, sentence_id, words
 
+#: Abbreviations after which a sentence goes on with a small letter or a number, also behind comment marks.
+_GOES_ON = r"(?!(?:(?<=Inc\.)|(?<=Ltd\.)|(?<=Corp\.)|(?<=Co\.)|(?<= v\.))[\s*#/;-]+[a-z0-9])"
 #: Where a sentence surely ends: at a stop or semicolon before white space, a colon at a line's end, a blank line.
-SENTENCE_END = re.compile(r"(?<=[.!?;])\s+|(?<=:)[ \t]*\n|\n[ \t\r]*\n")
+SENTENCE_END = re.compile(rf"(?<=[.!?;]){_GOES_ON}\s+|(?<=:)[ \t]*\n|\n[ \t\r]*\n")
 #: Sentences of other text that may stand between two sentences of one licence.
 GAP = 4
 SCHEMA = ("licenses array<string>, license_spans array<struct<license:string,start:long,length:long>>, "

@@ -51,10 +51,41 @@ SENTENCES = {
     "apache-see": "See the License for the specific language governing permissions and limitations under the License",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but without any warranty",
     "gpl-copy": "You should have received a copy of the GNU General Public License along with this program",
+    "apache-definition": "License shall mean the terms and conditions for use, reproduction, and distribution as defined "
+    "by Sections 1 through 9 of this document",
+    "gnu-verbatim": "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing "
+    "it is not allowed",
+    "mpl-contributor": "means each individual or legal entity that creates, contributes to the creation of, or owns "
+    "Covered Software",
+    "cc0-purpose": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and "
+    "Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an owner) of an original "
+    "work of authorship and/or a database (each, a Work)",
+    "notice MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense-grant": "This is free and unencumbered software released into the public domain",
     "unlicense-use": "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either "
     "in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means",
 }
+#: Titles of full licence texts, with what the text is a copy of.
+TITLES = {
+    "Apache License Version 2.0, January 2004": "Apache-2.0",
+    "GNU General Public License Version 1, February 1989": "GPL-1.0-only",
+    "GNU General Public License Version 2, June 1991": "GPL-2.0-only",
+    "GNU General Public License Version 3, 29 June 2007": "GPL-3.0-only",
+    "GNU Lesser General Public License Version 2.1, February 1999": "LGPL-2.1-only",
+    "GNU Lesser General Public License Version 3, 29 June 2007": "LGPL-3.0-only",
+    "GNU Affero General Public License Version 3, 19 November 2007": "AGPL-3.0-only",
+    "Mozilla Public License Version 2.0": "MPL-2.0",
+    "CC0 1.0 Universal": "CC0-1.0",
+}
+#: The sentence that follows a title in the text itself; a title alone may just be mentioned.
+FIRST_SENTENCES = {"Apache-2.0": "apache-definition", "MPL-2.0": "mpl-contributor", "CC0-1.0": "cc0-purpose"}
+#: Sentences with a slot for a name, as patterns over their words.
+SLOTS = {
+    "bsd-endorsement": r"neither the names? of .{1,200}? nor the names of (?:its|their|the|other|any) contributors "
+    r"may be used to endorse or promote products derived from this software without specific prior written permission",
+    "mpl-contributor": r"(?:1\.1 )?contributor means each individual or legal entity that creates contributes to the "
+    r"creation of or owns covered software",
+}
 #: The grant of the GNU licences; the name and number of the licence follow.
 GNU_GRANT = ("you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
              "Foundation, either version {version} of the License, or (at your option) any later version")
@@ -91,6 +122,7 @@ RULES = [
     ("Apache-2.0", ("notice Apache-2.0", "apache-comply")),
     ("Unlicense", ("unlicense-grant", "unlicense-use")),
     ("Unlicense", ("unlicense-grant",)),
+    *((name, (f"title {name}", FIRST_SENTENCES.get(name, "gnu-verbatim"))) for name in TITLES.values()),
 ]
 
 
@@ -135,9 +167,12 @@ KNOWN = {" ".join(words(text)): name for name, text in SENTENCES.items()}
 KNOWN |= {" ".join(words(GNU_GRANT.format(name=f"gnu {middle}general public license", version=version))):
           f"notice {kind}-{_dotted(version)}-or-later"
           for kind, middle in (("GPL", ""), ("LGPL", "lesser "), ("AGPL", "affero ")) for version in GNU_VERSIONS[kind]}
+KNOWN |= {" ".join(words(title)): f"title {name}" for title, name in TITLES.items()}
+WITH_SLOTS = re.compile("|".join(f"(?P<{name.replace('-', '_')}>{pattern})" for name, pattern in SLOTS.items()))
 LONGEST = max(len(k.split()) for k in KNOWN)
 #: Found in the words of everything that sentence_id recognises.
-POSSIBLE = re.compile("|".join(["spdx license identifier ", GRANT, *sorted({" ".join(k.split()[:4]) for k in KNOWN})]))
+POSSIBLE = re.compile("|".join(["spdx license identifier ", GRANT, "neither the names? of ", "contributor means each ",
+                                *sorted({" ".join(k.split()[:4]) for k in KNOWN})]))
 
 
 def sentence_id(normalised: str) -> str | None:
@@ -145,6 +180,8 @@ def sentence_id(normalised: str) -> str | None:
     normalised = FREE_SOFTWARE.sub("", normalised)
     if normalised in KNOWN:
         return KNOWN[normalised]
+    if slotted := WITH_SLOTS.fullmatch(normalised):
+        return slotted.lastgroup.replace("_", "-")
     found = SPDX.match(normalised) or NOTICE.match(normalised)
     name = found and LICENSE_NAMES.get(_name_key(found[found.re.groups].split()))
     if not name or found.re is NOTICE and DENIAL.search(found[1] or ""):

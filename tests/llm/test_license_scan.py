@@ -1,5 +1,5 @@
 from clinispark.llm import license_scan
-from clinispark.llm.license_texts import KNOWN, POSSIBLE, RULES, SENTENCES, sentence_id
+from clinispark.llm.license_texts import KNOWN, POSSIBLE, RULES, SENTENCES, TITLES, sentence_id
 from tests.llm.rows import documents, empty, frame
 
 
@@ -33,7 +33,67 @@ def test_notices():
 
 def test_every_known_sentence_can_be_found():
     assert all(POSSIBLE.search(k) and license_scan.known_sentences(k) for k in KNOWN)
-    assert {s for _, rule in RULES for s in rule if not s.startswith("notice")} <= set(SENTENCES)
+    assert {s for _, rule in RULES for s in rule if not s.startswith(("notice", "title"))} <= set(SENTENCES)
+
+
+#: How some full licence texts begin.
+OPENINGS = {
+    "Apache-2.0": """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+   1. Definitions.
+
+      "License" shall mean the terms and conditions for use, reproduction,
+      and distribution as defined by Sections 1 through 9 of this document.
+""",
+    "GPL-3.0-only": """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+""",
+    "MPL-2.0": """Mozilla Public License Version 2.0
+==================================
+
+1. Definitions
+--------------
+
+1.1. "Contributor"
+    means each individual or legal entity that creates, contributes to
+    the creation of, or owns Covered Software.
+""",
+    "CC0-1.0": """Creative Commons Legal Code
+
+CC0 1.0 Universal
+
+Statement of Purpose
+
+The laws of most jurisdictions throughout the world automatically confer
+exclusive Copyright and Related Rights (defined below) upon the creator
+and subsequent owner(s) (each and all, an "owner") of an original work of
+authorship and/or a database (each, a "Work").
+""",
+}
+
+
+def test_full_texts_are_known_by_their_opening():
+    for name, text in OPENINGS.items():
+        assert [x for x, *_ in license_scan.licenses(text)[0]] == [name]
+    for title in TITLES:  # a title alone is only a mention
+        assert license_scan.licenses(f"See also:\n\n{title}\n\nand more.")[0] == []
+    header = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy */"
+    assert [x for x, *_ in license_scan.licenses(header)[0]] == ["MPL-2.0"]
+
+
+def test_endorsement_clause_with_any_name():
+    for owner in ("Example Inc.", "the University of Somewhere, Elsewhere", "the copyright holder", "ACME"):
+        clause = SENTENCES["bsd-endorsement"].replace("the copyright holder", owner)
+        text = wrapped(["bsd-grant", "bsd-source", "bsd-binary"], "# ") + "\n# " + clause + "."
+        assert [x for x, *_ in license_scan.licenses(text)[0]] == ["BSD-3-Clause"], owner
 
 
 def test_notices_without_the_word_licence(spark):
