@@ -264,9 +264,11 @@ def mine_phrases(documents: DataFrame, text: str = "text", lang: str = "lang", l
     """
     spark = documents.sparkSession.sparkContext
     texts = documents.select(column(text).alias("text"), F.coalesce(column(lang), F.lit("und")).alias("lang"))
-    words = stored(suffixes(texts, 0, 1), "word-counts")
+    # Rare words matter only for the total, so they are added up before anything is written.
+    words = stored(suffixes(texts, 0, 1).groupBy("lang", F.when(F.col("n") >= min_count, F.col("suffix")).alias("suffix"))
+                   .agg(F.sum("n").alias("n")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    found = [_frequent(words, 1, min_count)]
+    found = [_frequent(words.where("suffix is not null"), 1, min_count)]
     pairs = suffixes(texts, 1, 2, spark.broadcast(_filter(found[0])))
     found.append(stored(_frequent(pairs, 2, min_count), "frequent-pairs"))
     if longest > 2:
