@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -55,85 +54,97 @@ def _numbered(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             np.array([w.decode("utf-8", "replace") for w in numbers], object))
 
 
-# --------------------------------------------------------------------------- filter of frequent phrases
-def _hashes(words) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+# --------------------------------------------------------------------------- filter of frequent words and pairs
+def _hashes(lang: str, words) -> np.ndarray:
+    """The words' hashes, as Spark's ``xxhash64(lang, word)`` gives them."""
+    seed = xxhash.xxh64_intdigest(lang, 42)
+    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
 
 
-def _slots(lang: np.ndarray, first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
-    """The filter's bits for phrases of one or two words, given by their hashes (0: no second word)."""
+def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    """A hash for each word and the next one."""
     with np.errstate(over="ignore"):
-        x = (first * np.uint64(3) + second) ^ lang
+        x = hashes[:-1] * np.uint64(3) + hashes[1:]
         x = (x ^ x >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-        return ((x ^ x >> np.uint64(29)) % np.uint64(bits)).astype(np.int64)
+        return x ^ x >> np.uint64(29)
 
 
-def _filter(phrases: DataFrame) -> np.ndarray:
-    """An array with a bit for each of ``phrases`` (``lang, phrase``, one or two words); each part is built by a task."""
-    parts = int(min(FILTER_BITS, 16 * phrases.count())) // FILTER_PART + 1
-    bits = parts * FILTER_PART
-
-    def slots(batches):
-        for batch in batches:
-            words = [p.split(" ") for p in batch.column("phrase").to_pylist()]
-            second = np.array([xxhash.xxh64_intdigest(w[1]) if len(w) > 1 else 0 for w in words], np.uint64)
-            found = np.unique(_slots(_hashes(batch.column("lang").to_pylist()), _hashes([w[0] for w in words]),
-                                     second, bits))
-            yield pa.RecordBatch.from_arrays([pa.array(found // FILTER_PART), pa.array(found % FILTER_PART)],
-                                             ["part", "bit"])
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """An array with a bit for each of ``hashes`` (column ``hash``); each part of it is built by a task."""
+    bits = FILTER_PART
+    while bits < min(FILTER_BITS, 16 * hashes.count()):
+        bits *= 2
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         part = np.zeros(FILTER_PART, bool)
-        part[rows["bit"].to_numpy()] = True
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [np.packbits(part).tobytes()]})
+        part[rows["slot"].to_numpy() % FILTER_PART] = True
+        return pd.DataFrame({"part": rows["slot"].iloc[:1] // FILTER_PART, "bits": [np.packbits(part).tobytes()]})
 
-    built = (phrases.select("lang", "phrase").mapInArrow(slots, "part long, bit long").distinct()
-             .groupBy("part").applyInPandas(build, "part long, bits binary"))
-    out = np.zeros((parts, FILTER_PART // 8), np.uint8)
-    for row in built.toLocalIterator():
+    slots = hashes.select(F.col("hash").bitwiseAND(bits - 1).alias("slot")).distinct()
+    out = np.zeros((bits // FILTER_PART, FILTER_PART // 8), np.uint8)
+    for row in slots.groupBy(F.floor(F.col("slot") / FILTER_PART)).applyInPandas(build, "part long, bits binary").toLocalIterator():
         out[row.part] = np.frombuffer(row.bits, np.uint8)
     return out.reshape(-1)
 
 
-def _is_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = (hashes & np.uint64(8 * len(bits) - 1)).astype(np.int64)
     return bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1 > 0
 
 
-# --------------------------------------------------------------------------- suffixes
-def _goes_on(lang: str, at: np.ndarray, words: np.ndarray, bits: np.ndarray, known: int) -> np.ndarray:
-    """Whether a frequent phrase can go on from each word to the next, by the frequent phrases of ``known`` words."""
-    hashes, lang = _hashes(words), _hashes([lang])[0]
-    both = (at[:-1] > 0) & (at[1:] > 0)
-    if known == 1:
-        frequent = _is_set(bits, _slots(lang, hashes, np.zeros(1, np.uint64), 8 * len(bits)))[at]
-        return both & frequent[:-1] & frequent[1:]
-    return both & _is_set(bits, _slots(lang, hashes[at[:-1]], hashes[at[1:]], 8 * len(bits)))
+# --------------------------------------------------------------------------- counts over the texts
+def _counted(hashes: np.ndarray) -> pa.RecordBatch:
+    found, n = np.unique(hashes, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
 
-def suffixes(texts: DataFrame, known: int, longest: int, frequent=None) -> DataFrame:
-    """``lang, suffix, n``: the words from each place of a piece on, ``longest`` at most, counted over all texts.
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``lang, word, n``: how often each word occurs."""
+    def run(batches):
+        for batch in batches:
+            for lang, at, words in _chunks(batch):
+                n = np.bincount(at, minlength=len(words))[1:]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(n), pa.string()), pa.array(words[1:], pa.string()), pa.array(n)],
+                    ["lang", "word", "n"])
+
+    return texts.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
-    A suffix ends where no frequent phrase goes on; those of ``known`` words or
-    fewer are counted already and left out.  Copies are added up in the tasks
-    before they are shuffled by the whole suffix, so no key is hot.
+
+def pair_counts(texts: DataFrame, frequent_words) -> DataFrame:
+    """``hash, n``: how often each pair of frequent words occurs within a piece; pairs that share a hash count together."""
+    def run(batches):
+        for batch in batches:
+            for lang, at, words in _chunks(batch):
+                hashes = _hashes(lang, words)
+                frequent = _is_set(frequent_words.value, hashes)
+                frequent[0] = False
+                both = frequent[at[:-1]] & frequent[at[1:]]
+                yield _counted(_pair_hashes(hashes[at])[both])
+
+    return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def suffixes(texts: DataFrame, frequent_pairs, longest: int) -> DataFrame:
+    """``lang, suffix, n``: the two to ``longest`` words from each place of a piece on, as far as pairs are frequent.
+
+    No frequent phrase goes on beyond a rare pair.  Copies are added up in the
+    tasks before they are shuffled by the whole suffix, so no key is hot.
     """
     def run(batches):
         for batch in batches:
             for lang, at, words in _chunks(batch):
-                if not known:
-                    n = np.bincount(at, minlength=len(words))[1:]
-                    rows = np.arange(1, len(words))[:, None]
-                else:
-                    goes_on = np.concatenate([_goes_on(lang, at, words, frequent.value, known), np.zeros(longest, bool)])
-                    starts = np.flatnonzero(np.logical_and.reduce([goes_on[k:len(at) + k] for k in range(known)]))
-                    rows, open_ = np.zeros((len(starts), longest), np.int64), np.ones(len(starts), bool)
-                    rows[:, 0] = at[starts]
-                    for k in range(1, longest):
-                        open_ &= goes_on[starts + k - 1]
-                        rows[open_, k] = at[starts[open_] + k]
-                    rows = rows[np.lexsort(rows.T[::-1])]
-                    first = np.flatnonzero(_changes(rows))
-                    n, rows = np.diff(np.append(first, len(rows))), rows[first]
+                goes_on = _is_set(frequent_pairs.value, _pair_hashes(_hashes(lang, words)[at])) & (at[:-1] > 0) & (at[1:] > 0)
+                goes_on = np.concatenate([goes_on, np.zeros(longest, bool)])
+                starts = np.flatnonzero(goes_on)
+                rows, open_ = np.zeros((len(starts), longest), np.int64), np.ones(len(starts), bool)
+                rows[:, 0] = at[starts]
+                for k in range(1, longest):
+                    open_ &= goes_on[starts + k - 1]
+                    rows[open_, k] = at[starts[open_] + k]
+                rows = rows[np.lexsort(rows.T[::-1])]
+                first = np.flatnonzero(_changes(rows))
+                n, rows = np.diff(np.append(first, len(rows))), rows[first]
                 columns = [pa.array(np.where(r > 0, words[r], None), pa.string()) for r in rows.T]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(rows), pa.string()),
@@ -179,7 +190,7 @@ def grouped(leaves: DataFrame, longest: int, group_size: int) -> tuple[DataFrame
 
 
 def subtree_counts(leaves: DataFrame, longest: int, min_count: int, group_size: int) -> DataFrame:
-    """``lang, phrase, words, a``: phrases of three words or more that occur ``min_count`` times.
+    """``lang, phrase, words, a``: phrases of two words or more that occur ``min_count`` times.
 
     Suffixes are grouped by prefix, groups having about ``group_size`` of
     them.  The subtree of a group is its sorted suffixes: a node is a run with
@@ -196,7 +207,7 @@ def subtree_counts(leaves: DataFrame, longest: int, min_count: int, group_size:
         order = np.lexsort(table.T[::-1])
         table, n, depth = table[order], rows["n"].to_numpy()[order], rows["depth"].to_numpy()[order]
         langs, phrases, lengths, counts = [], [], [], []
-        for words in range(3, longest + 1):
+        for words in range(2, longest + 1):
             first = np.flatnonzero(_changes(table[:, :words + 1]))
             total = np.add.reduceat(n, first)
             node = (table[first, words] > 0) & (total >= min_count) & (depth[first] <= words)
@@ -212,7 +223,7 @@ def subtree_counts(leaves: DataFrame, longest: int, min_count: int, group_size:
     nodes = (rows.groupBy(F.pmod(F.xxhash64("lang", "prefix"), F.lit(groups)).alias("group"))
              .applyInPandas(build, "lang string, phrase string, words int, a long"))
     if extended is not None:
-        nodes = nodes.unionByName(extended.where((F.col("words") > 2) & (F.col("a") >= min_count)))
+        nodes = nodes.unionByName(extended.where(F.col("a") >= min_count))
     return nodes
 
 
@@ -258,29 +269,22 @@ def mine_phrases(documents: DataFrame, text: str = "text", lang: str = "lang", l
     the score; the first of equal ones.  Phrases that a longer one always holds
     are left out.  Ranks go by score, then count, then phrase.
 
-    Words are counted first, then pairs of frequent words, then the longer
-    suffixes of frequent pairs in subtrees of bounded size.  Null and empty texts
+    Words are counted first, then pairs of frequent words, then all suffixes made
+    of frequent pairs, in subtrees of bounded size.  Null and empty texts
     have no words; a null language is ``und``.
     """
     spark = documents.sparkSession.sparkContext
     texts = documents.select(column(text).alias("text"), F.coalesce(column(lang), F.lit("und")).alias("lang"))
     # Rare words matter only for the total, so they are added up before anything is written.
-    words = stored(suffixes(texts, 0, 1).groupBy("lang", F.when(F.col("n") >= min_count, F.col("suffix")).alias("suffix"))
-                   .agg(F.sum("n").alias("n")), "word-counts")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    found = [_frequent(words.where("suffix is not null"), 1, min_count)]
-    pairs = suffixes(texts, 1, 2, spark.broadcast(_filter(found[0])))
-    found.append(stored(_frequent(pairs, 2, min_count), "frequent-pairs"))
-    if longest > 2:
-        leaves = stored(suffixes(texts, 2, longest, spark.broadcast(_filter(found[1]))), "suffixes")
-        found.append(subtree_counts(leaves, longest, min_count, group_size))
-    phrases = stored(reduce(DataFrame.unionByName, found), "frequent-phrases")
+    words = stored(word_counts(texts).groupBy("lang", F.when(F.col("n") >= min_count, F.col("word")).alias("phrase"))
+                   .agg(F.sum("n").alias("a")), "word-counts")
+    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    frequent = words.where("phrase is not null").withColumn("words", F.lit(1))
+    known = spark.broadcast(_filter(frequent.select(F.xxhash64("lang", "phrase").alias("hash"))))
+    pairs = stored(pair_counts(texts, known).where(F.col("n") >= min_count), "frequent-pairs")
+    leaves = stored(suffixes(texts, spark.broadcast(_filter(pairs)), longest), "suffixes")
+    phrases = stored(frequent.unionByName(subtree_counts(leaves, longest, min_count, group_size)), "frequent-phrases")
     kept = scored(phrases, totals).join(within_longer(phrases), ["lang", "phrase"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     return (kept.withColumn("rank", rank).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
-
-
-def _frequent(counts: DataFrame, words: int, min_count: int) -> DataFrame:
-    return counts.where(F.col("n") >= min_count).select(
-        "lang", F.col("suffix").alias("phrase"), F.lit(words).alias("words"), F.col("n").alias("a"))
