@@ -208,7 +208,8 @@ def test_report_shows_a_lost_order_and_unexpected_orders(spark, loaded):
 def test_unreadable_store_fails_the_report(spark, loaded, scratch):
     ct, _, _ = loaded
     report = jobs.reconcile_saved(spark, ct, Registry(), DocumentStore(snapshot=f"{scratch}/missing")).collect()
-    assert [(r.check, r.status) for r in report] == [("store_readable", "FAIL")]
+    assert sorted(r.seq for r in report) == list(range(1, 13))
+    assert {r.seq for r in report if r.status == "FAIL"} == {1, 2, 3, 4, 5, 6, 7, 8, 12}  # those that need the store
 
 
 def test_lab_without_a_value_is_no_mismatch(spark, loaded):
