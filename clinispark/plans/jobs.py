@@ -175,13 +175,15 @@ def refresh_documents(spark: SparkSession, clean: CleanTables, store: DocumentSt
 
 
 def load_remote(spark: SparkSession, clean: CleanTables, registry: Registry, store: DocumentStore,
-                endpoint: str, transport=None, profile: DocumentProfile = DEFAULT_PROFILE, **settings) -> DataFrame:
+                endpoint: str, transport=None, profile: DocumentProfile = DEFAULT_PROFILE, outbox: str | None = None,
+                **settings) -> DataFrame:
     """Load a remote document server; return one receipt per posted document.
 
     EHRs are created for patients without one and the returned ids are saved in
     the registry; then each new document is posted under its patient's saved id.
     Documents that arrived are noted in the store, so a second run posts only
-    what is missing.
+    what is missing.  After a run that was stopped, run again with the same
+    ``outbox`` folder: documents that arrived without a receipt aren't posted twice.
     """
     patients = new_registry_rows(clean.patients, registry.read(spark))
     created = rest.provision_ehrs(patients, endpoint, transport, **settings)
@@ -191,7 +193,7 @@ def load_remote(spark: SparkSession, clean: CleanTables, registry: Registry, sto
     new_documents(clean, candidates, profile).write.parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
     receipts = rest.post_compositions(staged.select("ehr_id", "admission_id", "composition"), endpoint, transport,
-                                      **settings)
+                                      outbox=outbox, **settings)
     arrived = receipts.where("composition_id is not null").select("admission_id", "composition_id")
     store.append(staged.drop("composition_id", "admission_id").withColumnRenamed("admission_id_text", "admission_id")
                  .join(arrived, "admission_id"))

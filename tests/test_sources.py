@@ -4,6 +4,8 @@ import json
 import os
 import uuid
 
+import pytest
+
 from clinispark.operators import cleaning as C
 from clinispark.plans import jobs
 from clinispark.plans.tables import clean_tables
@@ -126,6 +128,53 @@ def test_remote_load_posts_under_returned_ids_and_only_once(spark, sf001, scratc
     assert again.count() == 0 and len(server.requests()) == len(requests)
 
 
+class TaskLost(BaseException):
+    """Ends a task as a lost executor would: no receipt is written."""
+
+
+class ForgetfulServer(Server):
+    """A made-up server that keeps one document per request and can answer for it; some answers never arrive."""
+
+    def __init__(self, folder, loss):
+        super().__init__(folder, busy=0)
+        self.loss = loss
+
+    def send(self, method, url, body, headers, timeout):
+        if url.endswith("/query/aql"):
+            asked = json.loads(body)["query_parameters"]
+            known = [f for f in os.listdir(self.folder) if open(f"{self.folder}/{f}").read().endswith(
+                f"/ehr/{asked['ehr_id']}/composition")]
+            return 200, {}, json.dumps({"rows": [[f"{f}::node::1"] for f in known]}).encode()
+        answer = super().send(method, url, body, headers, timeout)
+        if "/ehr/e2/" in url and self.loss:
+            raise self.loss("after the document arrived")
+        return answer
+
+
+def test_an_unanswered_post_is_not_repeated(spark, scratch):
+    docs = spark.createDataFrame([(f"e{i}", i, f'{{"n":{i}}}') for i in range(4)],
+                                 "ehr_id string, admission_id long, composition string")
+    receipts = rest.post_compositions(docs, "http://server.invalid", ForgetfulServer(scratch, TimeoutError), backoff=0.0)
+    assert {r.admission_id: (r.status, r.attempts, r.composition_id is None) for r in receipts.collect()} == {
+        "0": (201, 1, False), "1": (201, 1, False), "2": (200, 2, False), "3": (201, 1, False)}
+    assert len(ForgetfulServer(scratch, None).requests()) == 4
+
+
+def test_a_run_after_a_lost_one_posts_only_what_never_arrived(spark, tmp_path):
+    (tmp_path / "server").mkdir()
+    docs = spark.createDataFrame([(f"e{i}", i, f'{{"n":{i}}}') for i in range(6)],
+                                 "ehr_id string, admission_id long, composition string").coalesce(1)
+    folder, outbox = str(tmp_path / "server"), str(tmp_path / "outbox")
+    with pytest.raises(Exception, match="TaskLost"):
+        rest.post_compositions(docs, "http://server.invalid", ForgetfulServer(folder, TaskLost), outbox=outbox)
+    assert len(ForgetfulServer(folder, None).requests()) == 3
+    receipts = rest.post_compositions(docs, "http://server.invalid", ForgetfulServer(folder, None), outbox=outbox)
+    assert sorted((r.admission_id, r.status) for r in receipts.collect()) == [
+        (str(i), 200 if i < 3 else 201) for i in range(6)]
+    requests = ForgetfulServer(folder, None).requests()
+    assert len(requests) == len(set(requests)) == 6
+
+
 def test_dry_run_says_so_and_names_malformed_payloads(spark):
     docs = spark.createDataFrame([("e1", 1, "{}"), ("e2", 2, "{")],
                                  "ehr_id string, admission_id long, composition string")
