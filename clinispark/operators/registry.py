@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinispark.functions import normalize_id
+from clinispark.operators.compose import first_per_key
 from clinispark.sources.store import template_documents
 
 EHR_NAMESPACE = "clinispark:ehr"
@@ -87,3 +88,36 @@ def recovered_pairs(store: DataFrame, admissions: DataFrame) -> DataFrame:
     return (pairs.join(ambiguous("patient_id"), "patient_id", "left").join(ambiguous("ehr_id"), "ehr_id", "left")
             .select("patient_id", "ehr_id", "n_documents", "first_committed_at",
                     F.when(conflict, "conflict").otherwise("restored").alias("status")))
+
+
+def second_ehrs(store: DataFrame, admissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Patients with their EHR ids, and what becomes of each of their documents if every patient keeps one.
+
+    A document belongs to the patient of the first clean row of its admission
+    number; others are left alone.  First result, per patient: patient_id,
+    status ('conflict' if one of the EHR ids holds another patient's document
+    too, 'merged' if there are several, else 'single'), ehr_id (of the document
+    committed first), n_ehrs, n_documents.  Second result, per document of the
+    patients without a conflict: composition_id, patient_id, ehr_id (the one to
+    keep), is_removed (a later document of the same admission exists), is_moved.
+    """
+    owner = first_per_key(admissions, "admission_id").select("admission_id", "patient_id")
+    docs = (template_documents(store).select("composition_id", F.col("ehr_id").alias("old_ehr_id"), "committed_at",
+                                             normalize_id("admission_id").alias("admission_id"))
+            .join(owner, "admission_id"))
+    place = F.struct("committed_at", "composition_id")
+    pairs = docs.groupBy("patient_id", "old_ehr_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("committed_at", "composition_id", "old_ehr_id")).alias("first"))
+    shared = pairs.groupBy("old_ehr_id").agg((F.count(F.lit(1)) > 1).alias("is_shared"))
+    patients = (pairs.join(shared, "old_ehr_id").groupBy("patient_id")
+                .agg(F.bool_or("is_shared").alias("conflict"), F.min("first")["old_ehr_id"].alias("ehr_id"),
+                     F.count(F.lit(1)).alias("n_ehrs"), F.sum("n").alias("n_documents"))
+                .select("patient_id", F.when(F.col("conflict"), "conflict").when(F.col("n_ehrs") > 1, "merged")
+                        .otherwise("single").alias("status"), "ehr_id", "n_ehrs", "n_documents"))
+    latest = docs.groupBy("admission_id").agg(F.max(place)["composition_id"].alias("latest_id"))
+    removed = F.col("composition_id") != F.col("latest_id")
+    plan = (docs.join(latest, "admission_id")
+            .join(patients.where("status != 'conflict'").select("patient_id", "ehr_id"), "patient_id")
+            .select("composition_id", "patient_id", "ehr_id", removed.alias("is_removed"),
+                    (~removed & (F.col("old_ehr_id") != F.col("ehr_id"))).alias("is_moved")))
+    return patients, plan

@@ -26,7 +26,14 @@ from clinispark.operators.compose import (
 )
 from clinispark.operators.quality import gate_passed, quality_gate
 from clinispark.operators.reconcile import REPORT_SCHEMA, report_parts
-from clinispark.operators.registry import COMPOSITION_NAMESPACE, new_registry_rows, recovered_pairs, uuid_text
+from clinispark.operators.registry import (
+    COMPOSITION_NAMESPACE,
+    new_registry_rows,
+    recovered_pairs,
+    second_ehrs,
+    uuid_text,
+)
+from clinispark.operators.restore import current_documents, restored_labs, restored_orders, restored_rows
 from clinispark.operators.versions import outdated_documents
 from clinispark.plans.tables import CleanTables
 from clinispark.schemas import CLEAN_SCHEMAS, ORD
@@ -89,6 +96,43 @@ def recover_registry(spark: SparkSession, store: DocumentStore, admissions: Data
     return pairs
 
 
+def merge_second_ehrs(spark: SparkSession, store: DocumentStore, admissions: DataFrame, registry: Registry,
+                      repaired_store: DocumentStore, repaired_registry: Registry, removed_dir: str) -> DataFrame:
+    """Write a store and a registry in which each patient has one EHR and each admission one document.
+
+    Moved documents keep their id and text; removed ones go to ``removed_dir``.
+    Patients whose EHR ids hold documents of others stay as they are.  Returns
+    one row per patient with documents (see
+    :func:`~clinispark.operators.registry.second_ehrs`), with n_removed and
+    n_moved.  A repair of the repaired store changes nothing.
+    """
+    run = fresh_dir(spark, "second-ehrs")
+    for name, rows in zip(("patients", "plan"), second_ehrs(store.read(spark), admissions), strict=True):
+        rows.write.parquet(f"{run}/{name}")
+    patients, plan = (spark.read.parquet(f"{run}/{name}") for name in ("patients", "plan"))
+    changes = plan.where("is_removed or is_moved").select("composition_id", F.col("ehr_id").alias("new_ehr_id"), "is_removed")
+    docs = store.read(spark).join(changes, "composition_id", "left")
+    docs.where("is_removed").drop("new_ehr_id", "is_removed").write.parquet(removed_dir)
+    repaired_store.append(docs.where("is_removed is null or not is_removed")
+                          .withColumn("ehr_id", F.coalesce("new_ehr_id", "ehr_id")))
+    kept = patients.where("status != 'conflict'").select("patient_id", F.col("ehr_id").alias("kept_ehr_id"))
+    repaired_registry.append(
+        registry.read(spark).join(kept, "patient_id", "full")
+        .select("patient_id", F.coalesce("kept_ehr_id", "ehr_id").alias("ehr_id"),
+                F.coalesce("created_at", F.localtimestamp()).alias("created_at")))
+    counts = plan.groupBy("patient_id").agg(F.count_if("is_removed").alias("n_removed"), F.count_if("is_moved").alias("n_moved"))
+    return (patients.join(counts, "patient_id", "left").fillna(0, ["n_removed", "n_moved"])
+            .select("patient_id", "status", "ehr_id", "n_ehrs", "n_documents", "n_removed", "n_moved"))
+
+
+def restore_tables(spark: SparkSession, store: DataFrame, registry: DataFrame, out_dir: str) -> DataFrame:
+    """Write the labs and orders of all stored admissions to ``out_dir`` under their clean names; return both."""
+    docs, owners = current_documents(store, registry)
+    for name, rows in (("labs", restored_labs(docs, owners)), ("prescriptions", restored_orders(docs, owners))):
+        rows.write.parquet(f"{out_dir}/{name}")
+    return restored_rows(spark.read.parquet(f"{out_dir}/labs"), spark.read.parquet(f"{out_dir}/prescriptions"))
+
+
 # --------------------------------------------------------------------------- incremental load
 def register_patients(spark: SparkSession, patients: DataFrame, registry: Registry) -> int:
     """Append registry rows for patients without one; never overwrite.  Returns rows added."""

@@ -21,6 +21,7 @@ from clinispark.operators import cleaning as C
 from clinispark.operators import compose as D
 from clinispark.operators import conformance as K
 from clinispark.operators import extract as X
+from clinispark.operators import outcomes as O
 from clinispark.operators import quality as G
 from clinispark.operators import reconcile as R
 from clinispark.operators import registry as J
@@ -244,6 +245,22 @@ def recover_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  st.Registry(appended=f"{run}/registry"), f"{run}/conflicts")
 
 
+def restore_tables_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed lab and order tables rebuilt from the latest stored document of each admission."""
+    return jobs.restore_tables(spark, _store(spark, tables_dir), _registry(spark, tables_dir), fresh_dir(spark, "restored"))
+
+
+def readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each discharge with the patient's next stay, and whether it began within 30 days."""
+    return O.readmissions(_clean(spark, tables_dir).admissions)
+
+
+def lab_change_after_drug(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lab results before and after the start of each drug, over all admissions."""
+    ct = _clean(spark, tables_dir)
+    return O.lab_change_after_drug(ct.labs, ct.prescriptions)
+
+
 def patient_lab_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and latest value of each lab item per patient, over all stored encounters."""
     return A.patient_lab_history(_store(spark, tables_dir), _registry(spark, tables_dir),

@@ -239,6 +239,31 @@ SELECT composition_id, admission_id FROM ehr_compositions
 WHERE template_id = 'Inpatient_Encounter'
   AND coalesce(json_array_length(json_extract(composition, '$.content')), 0) = 0"""
 
+READMISSIONS_SQL = CLEAN_TABLES_SQL + """,
+stays AS (SELECT * FROM admissions QUALIFY row_number() OVER (PARTITION BY admission_id ORDER BY _ord) = 1)
+SELECT d.admission_id, d.patient_id, n.admission_id, floor(epoch(n.admit_time - d.discharge_time) / 86400)::INTEGER,
+       coalesce(n.admit_time <= d.discharge_time + INTERVAL 720 HOUR, false)
+FROM stays d LEFT JOIN stays n
+  ON n.patient_id = d.patient_id AND n.admission_id <> d.admission_id AND n.admit_time >= d.discharge_time
+WHERE d.discharge_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY d.admission_id ORDER BY n.admit_time, n.admission_id) = 1"""
+
+LAB_CHANGE_AFTER_DRUG_SQL = CLEAN_TABLES_SQL + """,
+starts AS (
+  SELECT admission_id, lower(drug) AS drug, min(med_start_time) AS start FROM prescriptions
+  WHERE med_start_time IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT admission_id, drug, lab_item_id, nullif(unit, '') AS unit, valuenum, observation_time < start AS earlier,
+         rank() OVER (PARTITION BY admission_id, drug, lab_item_id, nullif(unit, ''), observation_time < start
+                      ORDER BY abs(epoch(observation_time - start))) AS distance
+  FROM labs JOIN starts USING (admission_id) WHERE observation_time IS NOT NULL AND valuenum IS NOT NULL),
+cases AS (
+  SELECT drug, lab_item_id, unit, min(valuenum) FILTER (earlier) AS before, min(valuenum) FILTER (NOT earlier) AS after
+  FROM pairs WHERE distance = 1 GROUP BY admission_id, drug, lab_item_id, unit)
+SELECT drug, lab_item_id, unit, count(*), avg(before), avg(after), count(*) FILTER (after > before),
+       count(*) FILTER (after < before)
+FROM cases WHERE before IS NOT NULL AND after IS NOT NULL GROUP BY ALL"""
+
 REFERENCE_SQL = {
     "clean_patients": CLEAN_PATIENTS_SQL,
     "clean_admissions": CLEAN_ADMISSIONS_SQL,
@@ -262,4 +287,6 @@ REFERENCE_SQL = {
     "orphan_documents": ORPHAN_DOCUMENTS_SQL,
     "resolve_patient": RESOLVE_PATIENT_SQL,
     "empty_compositions": EMPTY_COMPOSITIONS_SQL,
+    "readmissions": READMISSIONS_SQL,
+    "lab_change_after_drug": LAB_CHANGE_AFTER_DRUG_SQL,
 }

@@ -152,3 +152,62 @@ def test_ids_from_doubles_and_text(spark):
     rows = spark.createDataFrame([(29600294.0, "29600294.0"), (-5.9, "-5.9"), (float("nan"), "1.5E7")], "d double, t string")
     got = [tuple(r) for r in rows.select(normalize_id("d"), normalize_id("t")).collect()]
     assert got == [(29600294, 29600294), (-5, -5), (None, None)]
+
+
+def merge(spark, store, stays, registry, folder):
+    """Repair into ``folder``: the report, the repaired store and registry, and the removed documents."""
+    repaired = DocumentStore(appended=f"{folder}/store"), Registry(appended=f"{folder}/registry")
+    report = jobs.merge_second_ehrs(spark, store, stays, registry, *repaired, f"{folder}/removed")
+    return {r.patient_id: tuple(r)[1:] for r in report.collect()}, *repaired, spark.read.parquet(f"{folder}/removed")
+
+
+def test_second_ehrs_are_merged_once(spark, scratch):
+    docs = [("d1", "E1", "10", 1), ("d2", "E2", "10.0", 2), ("d3", "E2", "11", 3),  # patient 1 with a second EHR
+            ("d4", "E3", "20", 1), ("d5", "E3", "20", 1),  # one EHR, one stay stored twice
+            ("d6", "E4", "30", 1), ("d7", "E4", "40", 1), ("d8", "E5", "30", 2),  # patients 3 and 4 share E4
+            ("d9", "E2", "99", 9), ("d0", "E1", None, 9)]
+    rows = [(d, e, "Inpatient_Encounter", a, n, f'{{"n": "{d}"}}') for d, e, a, n in docs] + [("x", "E2", "Other", "10", 5, "{}")]
+    (spark.createDataFrame(rows, STORED.replace("timestamp_ntz", "int")).withColumn(
+        "committed_at", F.lit("2150-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.col("committed_at")))
+     .write.parquet(f"{scratch}/snapshot"))
+    stays = spark.createDataFrame([(1, 10, 0), (2, 10, 1), (1, 11, 2), (2, 20, 3), (3, 30, 4), (4, 40, 5)],
+                                  f"patient_id long, admission_id long, {ORD} long")
+    registry = Registry(appended=f"{scratch}/registry")
+    registry.append(spark.createDataFrame([(1, "E2"), (3, "E5"), (7, "E7")], "patient_id long, ehr_id string")
+                    .withColumn("created_at", F.localtimestamp()))
+    found, store, ids, removed = merge(spark, DocumentStore(snapshot=f"{scratch}/snapshot"), stays, registry, f"{scratch}/1")
+    assert found == {1: ("merged", "E1", 2, 3, 1, 2), 2: ("single", "E3", 1, 2, 1, 0),
+                     3: ("conflict", "E4", 2, 2, 0, 0), 4: ("conflict", "E4", 1, 1, 0, 0)}
+    kept = {r.composition_id: (r.ehr_id, r.composition) for r in store.read(spark).collect()}
+    assert {d: e for d, (e, _) in kept.items()} == {
+        "d2": "E1", "d3": "E1", "d5": "E3", "d6": "E4", "d7": "E4", "d8": "E5", "d9": "E2", "d0": "E1", "x": "E2"}
+    assert all(text == f'{{"n": "{d}"}}' for d, (_, text) in kept.items() if d != "x")
+    assert sorted(r.composition_id for r in removed.collect()) == ["d1", "d4"]
+    assert {r.patient_id: r.ehr_id for r in ids.read(spark).collect()} == {1: "E1", 2: "E3", 3: "E5", 7: "E7"}
+
+    again, same, _, none = merge(spark, store, stays, ids, f"{scratch}/2")
+    assert again[1] == ("single", "E1", 1, 2, 0, 0) and {r[4:] for r in again.values()} == {(0, 0)}
+    assert {r.composition_id: (r.ehr_id, r.composition) for r in same.read(spark).collect()} == kept
+    assert none.count() == 0
+
+
+def test_loaded_documents_give_back_their_rows(spark, scratch):
+    labs = [lab(10, 5, 7.25, unit="mg", ref_range_lower=0.00001, ref_range_upper=1e16, flag="abnormal"), lab(10, 5, -3.0, 2),
+            lab(10, 6, None, 3, value="5,2 high", unit="mg", ref_range_lower=1.0, ref_range_upper=2.0),
+            lab(10, 7, None, 4), lab(10, 8, None, 5, flag="low"), lab(11, 6, 1.5, 6, ref_range_lower=1.0, ref_range_upper=2.0)]
+    orders = [{"patient_id": 1, "admission_id": 10, "drug": d, "dose_value": v, "dose_unit": u, "route": r, "doses_per_24_hrs": n,
+               "med_start_time": f"2150-01-01 0{i}:00:00"}
+              for i, (d, v, u, r, n) in enumerate([("A", 1.5, "mg", "iv", 2.0), ("B", 2.0, None, "po/ng", None),
+                                                   ("C", 3.0, "ml", None, 0.5), ("D", 1e-5, None, None, None),
+                                                   ("E", 4.0, "iv bag", "iv", 1.0)])]
+    clean = clean_tables(spark, labs)
+    clean.prescriptions = table(spark, "prescriptions", orders)
+    registry, store = Registry(appended=f"{scratch}/registry"), DocumentStore(appended=f"{scratch}/store")
+    jobs.load_incremental(spark, clean, registry, store)
+    found = jobs.restore_tables(spark, store.read(spark), registry.read(spark), f"{scratch}/restored")
+    names = {"labs": set(), "prescriptions": {"drug_type"}}
+    for name, lost in names.items():
+        columns = [f.name for f in CLEAN_SCHEMAS[name].fields if f.name not in lost]
+        back = spark.read.parquet(f"{scratch}/restored/{name}").select(columns).collect()
+        assert sorted(map(str, back)) == sorted(map(str, clean.as_dict()[name].select(columns).collect()))
+    assert found.count() == len(labs) + len(orders)
