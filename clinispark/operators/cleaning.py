@@ -28,6 +28,7 @@ RAW_LAB_COLUMNS = ["subject_id", "hadm_id", "itemid", "charttime", "value", "val
 RAW_PRESCRIPTION_COLUMNS = ["subject_id", "hadm_id", "starttime", "stoptime", "drug",
                             "drug_type", "dose_val_rx", "dose_unit_rx", "route",
                             "doses_per_24_hrs"]
+LAB_KEYS = ["patient_id", "admission_id", "lab_item_id"]
 
 
 def _id(df: DataFrame, name: str) -> Column:
@@ -73,12 +74,17 @@ def keep_present(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull())
 
 
+def is_ordered(start: str, end: str) -> Column:
+    """No end, or a start that is not after the end."""
+    return F.col(end).isNull() | (F.col(start).isNotNull() & (F.col(end) >= F.col(start)))
+
+
 def keep_ordered_interval(df: DataFrame, start: str, end: str) -> DataFrame:
     """Keep rows with no end, or with a start that is not after the end.
 
     A row with an end but no start is dropped; with neither it is kept.
     """
-    return df.where(F.col(end).isNull() | (F.col(start).isNotNull() & (F.col(end) >= F.col(start))))
+    return df.where(is_ordered(start, end))
 
 
 def keep_positive(df: DataFrame, col: str) -> DataFrame:
@@ -107,29 +113,30 @@ def keep_with_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame
     return child.join(parent.select(key), key, "left_semi")
 
 
-# --------------------------------------------------------------------------- cleaners
-def clean_patients(raw: DataFrame) -> DataFrame:
-    """Raw patients to typed patients aged 0..120 with gender M or F.
+# --------------------------------------------------------------------------- types
+#: A column of this name passes through typing unchanged, for callers that need the raw row beside the typed one.
+RAW_ROW = "_raw"
 
-    A null patient_id is kept; a patient_id may repeat.
-    """
-    df = drop_exact_duplicates(raw, RAW_PATIENT_COLUMNS)
-    df = strip_all_text(df)
-    df = df.select(
+
+def _carried(df: DataFrame) -> list[str]:
+    return [c for c in (ORD, RAW_ROW) if c in df.columns]
+
+
+def typed_patients(raw: DataFrame) -> DataFrame:
+    """Raw patient rows with clean names and types; no row is dropped."""
+    df = strip_all_text(raw)
+    return df.select(
         _id(df, "subject_id").alias("patient_id"),
         F.upper("gender").alias("gender"),
         _id(df, "anchor_age").cast("int").alias("age"),
         parse_timestamp("dod").alias("death_date"),
-        *([ORD] if ORD in df.columns else []))
-    df = keep_in_range(df, "age", 0, 120)
-    return keep_in_domain(df, "gender", ["M", "F"])
+        *_carried(df))
 
 
-def clean_admissions_unlinked(raw: DataFrame) -> DataFrame:
-    """Raw admissions to typed stays, before the check against clean patients."""
-    df = drop_exact_duplicates(raw, RAW_ADMISSION_COLUMNS)
-    df = strip_all_text(df)
-    df = df.select(
+def typed_admissions(raw: DataFrame) -> DataFrame:
+    """Raw admission rows with clean names and types; no row is dropped."""
+    df = strip_all_text(raw)
+    return df.select(
         _id(df, "subject_id").alias("patient_id"),
         _id(df, "hadm_id").alias("admission_id"),
         parse_timestamp("admittime").alias("admit_time"),
@@ -137,43 +144,74 @@ def clean_admissions_unlinked(raw: DataFrame) -> DataFrame:
         parse_timestamp("deathtime").alias("death_time"),
         "admission_type", "admission_location", "discharge_location",
         default_flag(_id(df, "hospital_expire_flag")).alias("hospital_expired"),
-        *([ORD] if ORD in df.columns else []))
-    df = require_fields(df, ["patient_id", "admission_id", "admit_time"])
-    return keep_ordered_interval(df, "admit_time", "discharge_time")
+        *_carried(df))
 
 
-def clean_admissions(raw: DataFrame, patients: DataFrame) -> DataFrame:
-    """Typed stays of patients that survive patient cleaning."""
-    return keep_with_parent(clean_admissions_unlinked(raw), patients, "patient_id")
-
-
-def _typed_labs(df: DataFrame) -> DataFrame:
-    df = strip_all_text(df)
-    df = df.select(
+def typed_labs(raw: DataFrame) -> DataFrame:
+    """Raw lab rows with clean names and types, and ``labevent_id`` if there; no row is dropped."""
+    df = strip_all_text(raw)
+    return df.select(
         _id(df, "subject_id").alias("patient_id"),
         _id(df, "hadm_id").alias("admission_id"),
         _id(df, "itemid").alias("lab_item_id"),
         parse_timestamp("charttime").alias("observation_time"),
-        "value", "valuenum",
+        "value", parse_number("valuenum").alias("valuenum"),
         F.lower("valueuom").alias("unit"),
         _num(df, "ref_range_lower"), _num(df, "ref_range_upper"), "flag",
-        *(c for c in ("labevent_id", ORD) if c in df.columns))
-    df = require_fields(df, ["patient_id", "admission_id", "lab_item_id"])
-    return df.withColumn("valuenum", parse_number("valuenum"))
+        *(c for c in ("labevent_id",) if c in df.columns), *_carried(df))
+
+
+def typed_prescriptions(raw: DataFrame) -> DataFrame:
+    """Raw order rows with clean names and types; no row is dropped."""
+    df = strip_all_text(raw)
+    return df.select(
+        _id(df, "subject_id").alias("patient_id"),
+        _id(df, "hadm_id").alias("admission_id"),
+        parse_timestamp("starttime").alias("med_start_time"),
+        parse_timestamp("stoptime").alias("med_stop_time"),
+        "drug_type", "drug",
+        parse_number("dose_val_rx").alias("dose_value"),
+        F.lower("dose_unit_rx").alias("dose_unit"),
+        _num(df, "doses_per_24_hrs"),
+        F.lower("route").alias("route"),
+        *_carried(df))
+
+
+# --------------------------------------------------------------------------- cleaners
+def clean_patients(raw: DataFrame) -> DataFrame:
+    """Raw patients to typed patients aged 0..120 with gender M or F.
+
+    A null patient_id is kept; a patient_id may repeat.
+    """
+    df = typed_patients(drop_exact_duplicates(raw, RAW_PATIENT_COLUMNS))
+    df = keep_in_range(df, "age", 0, 120)
+    return keep_in_domain(df, "gender", ["M", "F"])
+
+
+def clean_admissions_unlinked(raw: DataFrame) -> DataFrame:
+    """Raw admissions to typed stays, before the check against clean patients."""
+    df = typed_admissions(drop_exact_duplicates(raw, RAW_ADMISSION_COLUMNS))
+    df = require_fields(df, ["patient_id", "admission_id", "admit_time"])
+    return keep_ordered_interval(df, "admit_time", "discharge_time")
+
+
+def clean_admissions(raw: DataFrame, patients: DataFrame) -> DataFrame:
+    """Typed stays of patients that survive patient cleaning."""
+    return keep_with_parent(clean_admissions_unlinked(raw), patients, "patient_id")
 
 
 def clean_labs_unlinked(raw: DataFrame) -> DataFrame:
     """Raw lab events to typed results, before the check against clean admissions.
 
-    The raw valuenum must be present; it is parsed only after the required
-    fields are checked, so junk numbers survive as null.
+    The raw valuenum must be present; junk numbers survive as null.
     """
-    return _typed_labs(drop_exact_duplicates(keep_present(raw, "valuenum"), RAW_LAB_COLUMNS))
+    df = typed_labs(drop_exact_duplicates(keep_present(raw, "valuenum"), RAW_LAB_COLUMNS))
+    return require_fields(df, LAB_KEYS)
 
 
 def lab_filings(raw: DataFrame, admissions: DataFrame) -> DataFrame:
     """Lab rows as :func:`clean_labs` types and filters them, with ``labevent_id`` and all duplicates."""
-    return keep_with_parent(_typed_labs(keep_present(raw, "valuenum")), admissions, "admission_id")
+    return keep_with_parent(require_fields(typed_labs(keep_present(raw, "valuenum")), LAB_KEYS), admissions, "admission_id")
 
 
 def clean_labs(raw: DataFrame, admissions: DataFrame) -> DataFrame:
@@ -183,20 +221,8 @@ def clean_labs(raw: DataFrame, admissions: DataFrame) -> DataFrame:
 
 def clean_prescriptions_unlinked(raw: DataFrame) -> DataFrame:
     """Raw orders to typed, positively dosed orders, before the check against admissions."""
-    df = keep_present(raw, "dose_val_rx")
-    df = drop_exact_duplicates(df, RAW_PRESCRIPTION_COLUMNS)
-    df = strip_all_text(df)
-    df = df.select(
-        _id(df, "subject_id").alias("patient_id"),
-        _id(df, "hadm_id").alias("admission_id"),
-        parse_timestamp("starttime").alias("med_start_time"),
-        parse_timestamp("stoptime").alias("med_stop_time"),
-        "drug_type", "drug",
-        parse_number("dose_val_rx").alias("dose_value"),
-        F.lower("dose_unit_rx").alias("dose_unit"),
-        _num(df, "doses_per_24_hrs"),
-        F.lower("route").alias("route"),
-        *([ORD] if ORD in df.columns else []))
+    df = drop_exact_duplicates(keep_present(raw, "dose_val_rx"), RAW_PRESCRIPTION_COLUMNS)
+    df = typed_prescriptions(df)
     df = require_fields(df, ["patient_id", "admission_id", "drug"]).where(F.col("drug") != "")
     df = keep_positive(df, "dose_value")
     return keep_ordered_interval(df, "med_start_time", "med_stop_time")

@@ -24,6 +24,7 @@ from clinispark.operators.compose import (
     composition_json,
     first_per_key,
 )
+from clinispark.operators.fates import KEPT, RULES, set_aside, with_fates
 from clinispark.operators.quality import gate_passed, quality_gate
 from clinispark.operators.reconcile import REPORT_SCHEMA, report_parts
 from clinispark.operators.registry import (
@@ -274,6 +275,34 @@ def load_gated(spark: SparkSession, clean: CleanTables, registry: Registry, stor
     return rows.unionByName(report.select(F.lit("reconcile").alias("stage"), "*"))
 
 
+def load_sound_rows(spark: SparkSession, raw: dict[str, DataFrame], registry: Registry, store: DocumentStore,
+                    aside_dir: str) -> DataFrame:
+    """Load what is sound of the raw tables and account for every raw row.
+
+    Faulty rows are written to ``aside_dir``, one table each, with all raw
+    columns and their reason; the others must pass the quality gate before
+    anything is stored.  Returns the rows of each table by fate (see
+    :mod:`~clinispark.operators.fates`); a second run stores nothing.
+    """
+    run, stored, marked = fresh_dir(spark, "fates"), loaded_admission_ids(store.read(spark)), {}
+    parents = {"admissions": "patients", "labs": "admissions", "prescriptions": "admissions"}
+    for name in TABLES:
+        above = marked[parents[name]].where(F.col("fate").isin(KEPT)) if name in parents else None
+        with_fates(raw[name], RULES[name], above, stored).write.parquet(f"{run}/{name}")
+        marked[name] = spark.read.parquet(f"{run}/{name}")
+        set_aside(marked[name]).write.parquet(f"{aside_dir}/{name}")
+    clean = CleanTables(**{name: rows.where(F.col("fate").isin(KEPT)).select(*CLEAN_SCHEMAS[name].names, ORD)
+                           for name, rows in marked.items()})
+    gate_dir = fresh_dir(spark, "gate")
+    quality_gate(spark, clean.as_dict()).write.parquet(gate_dir)
+    if not gate_passed(spark.read.parquet(gate_dir)):
+        raise ValueError(f"nothing was stored, as the remaining rows fail the quality gate: see {gate_dir}")
+    load_incremental(spark, clean, registry, store)
+    return reduce(DataFrame.unionByName, (
+        rows.groupBy(F.lit(name).alias("table_name"), "fate").agg(F.count(F.lit(1)).alias("n_rows"))
+        for name, rows in marked.items()))
+
+
 def load_records(spark: SparkSession, paths: dict[str, str], registry: Registry, store: DocumentStore,
                  clean_dir: str) -> DataFrame:
     """Load the clean JSON records of an earlier run, as :func:`load_gated` does with clean tables.

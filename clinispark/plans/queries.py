@@ -245,6 +245,12 @@ def recover_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  st.Registry(appended=f"{run}/registry"), f"{run}/conflicts")
 
 
+def account_for_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set faulty raw rows aside, load the rest, and count the rows of each table by what became of them."""
+    registry, store = _writable(spark, tables_dir)
+    return jobs.load_sound_rows(spark, raw_tables(spark, tables_dir), registry, store, fresh_dir(spark, "set-aside"))
+
+
 def restore_tables_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lab and order tables rebuilt from the latest stored document of each admission."""
     return jobs.restore_tables(spark, _store(spark, tables_dir), _registry(spark, tables_dir), fresh_dir(spark, "restored"))
