@@ -19,7 +19,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least"))
     least = least.select("a", F.least("a", "least").alias("least"))
-    return (both.where("b > a").join(least, "a")
+    return (both.where("b > a").join(least.hint("merge"), "a")
             .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
 
 
@@ -27,7 +27,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = down.groupBy("a").agg(F.min("b").alias("least"))
-    passed_on = (down.join(least, "a").where("b > least")
+    passed_on = (down.join(least.hint("merge"), "a").where("b > least")
                  .select(F.col("b").alias("a"), F.col("least").alias("b")))
     return passed_on.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is its smallest node.  Rounds of large and small stars bring
     every node next to that node in a logarithmic number of rounds; each round
     shuffles at most as many links as there are, and no component is ever
-    gathered in one place.  An empty table gives an empty result.
+    gathered in one place; nor are links broadcast, whose files may be far smaller than they are.  An empty table gives an empty result.
     """
     links = stored(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")

@@ -78,7 +78,8 @@ def links(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
     entered in one table per segment, under its other two segments, and looks
     up the small Hamming ball of :func:`probe_masks` around its own keys; a
     match counts after the complete distance is checked.  Keys of 42 bits or
-    more keep the tables' buckets small at any number of documents.
+    more keep the tables' buckets small at any number of documents.  Probes and
+    tables are many times larger than the file they come from, so they are shuffled.
     """
     kept = [~sum(1 << bit for bit in segment) & (1 << 64) - 1 for segment in SEGMENTS]
     entry = F.explode(F.array(*(
@@ -96,7 +97,7 @@ def links(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
                       .bitwiseXOR(F.col("m.flips")).alias("key"), "m.flips"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     once = (F.col("flips") != 0) | (F.col("a") < F.col("b"))
-    return probes.join(tables, ["table", "key"]).where(near & once).select("a", "b")
+    return probes.join(tables.hint("merge"), ["table", "key"]).where(near & once).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -114,11 +115,12 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
                     .select(key, "fingerprint"), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("least"))
     groups = connected_components(links(distinct.select("fingerprint"), distance))
-    members = (distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    # Stored copies take little room as files but not in memory, so these joins shuffle too.
+    members = (distinct.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
     names = members.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (prints.join(members.join(names, "component").select("fingerprint", "component_id"),
-                        "fingerprint")
+    return (prints.join(members.join(names, "component").select("fingerprint", "component_id")
+                        .hint("merge"), "fingerprint")
             .select(key, "fingerprint", "component_id"))
 
 

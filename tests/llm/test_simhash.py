@@ -2,6 +2,7 @@ import re
 from itertools import combinations
 
 import xxhash
+from pyspark.sql import functions as F
 
 from clinispark.llm import simhash
 from clinispark.llm.components import connected_components
@@ -48,6 +49,12 @@ def test_links_find_every_pair_within_distance(spark):
                           if (p[0] ^ p[1]).bit_count() <= 2}
 
 
+def test_fingerprints_stored_in_a_small_file_are_not_broadcast(spark, scratch):
+    spark.range(2000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(scratch + "/prints")
+    pairs = simhash.links(spark.read.parquet(scratch + "/prints"), 2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(frame(spark))
     groups = {r.component_id for r in simhash.near_duplicate_groups(frame(spark)).collect()}
