@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is its smallest node.  Rounds of large and small stars bring
     every node next to that node in a logarithmic number of rounds; each round
     shuffles at most as many links as there are, and no component is ever
-    gathered in one place; nor are links broadcast, whose files may be far smaller than they are.  An empty table gives an empty result.
+    gathered in one place.  Links aren't broadcast either, as their files may be
+    far smaller than they are in memory.  An empty table gives an empty result.
     """
     links = stored(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")

@@ -119,7 +119,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     members = (distinct.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
     names = members.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (prints.join(members.join(names, "component").select("fingerprint", "component_id")
+    return (prints.join(members.join(names.hint("merge"), "component").select("fingerprint", "component_id")
                         .hint("merge"), "fingerprint")
             .select(key, "fingerprint", "component_id"))
 

@@ -55,6 +55,11 @@ def test_fingerprints_stored_in_a_small_file_are_not_broadcast(spark, scratch):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_groups_of_documents_are_not_broadcast(spark):
+    groups = simhash.near_duplicate_groups(frame(spark))
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(frame(spark))
     groups = {r.component_id for r in simhash.near_duplicate_groups(frame(spark)).collect()}
