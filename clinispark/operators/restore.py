@@ -40,12 +40,13 @@ def current_documents(store: DataFrame, registry: DataFrame) -> tuple[DataFrame,
     """The latest document of each admission: its store row, and its ``admission_id`` and ``patient_id``.
 
     The patient is the one registered for the document's EHR id, null if there are none or several.
+    Joins with documents hash the ids, so that no task has to sort the texts it reads.
     """
     owner = (registry.groupBy("ehr_id").agg(F.min("patient_id").alias("patient_id"), F.max("patient_id").alias("_last"))
              .where("patient_id = _last").drop("_last"))
     latest = (latest_documents(store, "admission_id").join(owner, "ehr_id", "left")
               .select("composition_id", F.col("admission_id").alias("number"), "patient_id"))
-    return store.join(latest.select("composition_id"), "composition_id", "left_semi"), latest
+    return store.join(latest.select("composition_id").hint("shuffle_hash"), "composition_id", "left_semi"), latest
 
 
 def restored_labs(docs: DataFrame, owners: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def restored_labs(docs: DataFrame, owners: DataFrame) -> DataFrame:
     The conclusion's parts become valuenum and unit (or value, if its first part
     has no amount), the reference range and the flag; absent parts are null.
     """
-    rows = (lab_events(docs).drop("admission_id").join(owners, "composition_id")
+    rows = (lab_events(docs).drop("admission_id").join(owners.hint("shuffle_hash"), "composition_id")
             .withColumns({"_first": _first("conclusion", REFERENCE, FLAG), "_ref": _part("conclusion", REFERENCE)}))
     first, ref = F.col("_first"), F.col("_ref")
     return rows.select(
@@ -73,7 +74,7 @@ def restored_orders(docs: DataFrame, owners: DataFrame) -> DataFrame:
     Directions end in the route, which the document also holds by itself; what
     stands between amount and route is the unit.
     """
-    rows = (medication_activities(docs).drop("admission_id").join(owners, "composition_id")
+    rows = (medication_activities(docs).drop("admission_id").join(owners.hint("shuffle_hash"), "composition_id")
             .withColumn("route", F.nullif("route", F.lit(""))).withColumn("_first", _first("directions", PER_DAY)))
     first = F.col("_first")
     rest, route = _group(first, AMOUNT, 2), F.col("route")

@@ -27,3 +27,10 @@ def test_documents_are_stored_well_packed_and_settings_stay(spark, scratch):
     assert files and all(f.endswith(".zstd.parquet") for f in files)
     assert sorted(r.composition_id for r in store.read(spark).collect()) == ["c0", "c1", "c2"]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_restoring_hashes_the_ids_of_documents(spark):
+    registry = raw_frame(spark, "ehr_registry", [{"patient_id": 1, "ehr_id": "e"}])
+    docs, owners = restore.current_documents(documents(spark), registry)
+    for rows in (restore.restored_labs(docs, owners), restore.restored_orders(docs, owners)):
+        assert plan(rows).count("ShuffledHashJoin") >= 2
