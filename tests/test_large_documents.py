@@ -34,3 +34,12 @@ def test_restoring_hashes_the_ids_of_documents(spark):
     docs, owners = restore.current_documents(documents(spark), registry)
     for rows in (restore.restored_labs(docs, owners), restore.restored_orders(docs, owners)):
         assert plan(rows).count("ShuffledHashJoin") >= 2
+
+
+def test_a_task_holds_few_documents_at_a_time(spark):
+    def rows_held(row):
+        return row.id, len(sys._getframe(1).f_locals["batch"])
+
+    receipts = rest._receipts(spark.range(0, 1000, 1, 1), rows_held, "id long, held long", "receipts")
+    assert receipts.count() == 1000
+    assert max(r.held for r in receipts.collect()) <= 100
