@@ -187,7 +187,8 @@ def patient_lab_history(store: DataFrame, registry: DataFrame, patients: DataFra
 
     Of several documents of one patient's admission only the one committed last
     counts (ties: largest id).  First and last go by time, then document, then
-    place in the document; both come from one aggregate that merges.
+    place in the document; both come from one aggregate that merges.  Joins with
+    documents hash the ids, so that no task has to sort the texts it reads.
     """
     docs = resolve_patient(template_documents(store), registry, patients).where("patient_id is not null")
     dated = docs.join(store.select("composition_id", "committed_at"), "composition_id")
@@ -195,7 +196,7 @@ def patient_lab_history(store: DataFrame, registry: DataFrame, patients: DataFra
     stay = F.coalesce(F.col("admission_number").cast("string"), F.concat(F.lit("document "), "composition_id"))
     latest = (dated.groupBy("patient_id", stay.alias("stay"))
               .agg(F.max(F.struct("committed_at", "composition_id"))["composition_id"].alias("composition_id"))
-              .select("patient_id", "composition_id"))
+              .select("patient_id", "composition_id").hint("shuffle_hash"))
     events = numeric_results(lab_events(store.join(latest, "composition_id", "left_semi"))).join(latest, "composition_id")
     place = F.struct("time", "composition_id", "event_pos")
     first, last = (f(F.struct("time", "value"), place) for f in (F.min_by, F.max_by))

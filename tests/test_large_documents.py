@@ -43,3 +43,9 @@ def test_a_task_holds_few_documents_at_a_time(spark):
     receipts = rest._receipts(spark.range(0, 1000, 1, 1), rows_held, "id long, held long", "receipts")
     assert receipts.count() == 1000
     assert max(r.held for r in receipts.collect()) <= 100
+
+
+def test_lab_history_hashes_the_ids_of_documents(spark):
+    registry = raw_frame(spark, "ehr_registry", [{"patient_id": 1, "ehr_id": "e"}])
+    patients = spark.createDataFrame([(1,)], "patient_id long")
+    assert plan(audit.patient_lab_history(documents(spark), registry, patients)).count("ShuffledHashJoin") >= 2
