@@ -52,35 +52,39 @@ def with_fates(raw: DataFrame, rules: Rules, parents: DataFrame | None, stored:
 
     ``raw`` has its source order; ``parents`` holds the ids that its parent
     column may have, ``stored`` the admission ids that are stored already.
-    First rows are found by grouped minima that are joined back by source order,
-    so many copies of one row never meet in one task.
+    Everything is decided on the typed columns of first rows alone, and only the
+    fate is joined back by source order: whole raw rows are shuffled once and
+    never sorted, and many copies of one row never meet in one task.
     """
     has_value = F.col(rules.value).isNotNull() if rules.value else F.lit(True)
-    firsts = C.drop_exact_duplicates(raw.where(has_value), rules.compared).select(ORD, F.lit(True).alias("_first"))
-    fate = (F.when(~F.col(f"{C.RAW_ROW}._has_value"), "no_value").when(F.col("_first").isNull(), "duplicate")
-            .when(reduce(Column.__or__, (F.col(c).isNull() for c in rules.required)), "missing_field"))
+    firsts = rules.typed(C.drop_exact_duplicates(raw.where(has_value), rules.compared))
+    fate = F.when(reduce(Column.__or__, (F.col(c).isNull() for c in rules.required)), "missing_field")
     if "drug" in rules.required:
         fate = fate.when(F.col("drug") == "", "missing_field")
     fate = fate.when(~F.coalesce(rules.good_value(), F.lit(False)), "bad_value")
     if rules.interval:
         fate = fate.when(~C.is_ordered(*rules.interval), "time_order")
-    rows = rules.typed(raw.withColumn(C.RAW_ROW, F.struct(*(c for c in raw.columns if c != ORD), has_value.alias("_has_value"))))
-    rows = rows.join(firsts, ORD, "left").withColumn("fate", fate).drop("_first")
+    ids = [c for c in ("patient_id", "admission_id") if c in firsts.columns]
+    fates = firsts.select(ORD, *ids, fate.alias("fate"))
     if rules.parent:
         known = parents.select(rules.parent).distinct().withColumn("_known", F.lit(True))
-        rows = (rows.join(known, rules.parent, "left")
-                .withColumn("fate", F.coalesce("fate", F.when(F.col("_known").isNull(), "no_parent"))).drop("_known"))
+        fates = (fates.join(known, rules.parent, "left")
+                 .withColumn("fate", F.coalesce("fate", F.when(F.col("_known").isNull(), "no_parent"))).drop("_known"))
     if rules.key:
-        first = (rows.where("fate is null").groupBy(rules.key).agg(F.min(ORD).alias(ORD))
+        first = (fates.where("fate is null").groupBy(rules.key).agg(F.min(ORD).alias(ORD))
                  .select(ORD, F.lit(True).alias("_first")))
-        rows = (rows.join(first, ORD, "left")
-                .withColumn("fate", F.coalesce("fate", F.when(F.col("_first").isNull(), "repeated_key"))).drop("_first"))
-    if "admission_id" in rows.columns:
-        rows = (rows.join(stored.select("admission_id", F.lit(True).alias("_stored")), "admission_id", "left")
-                .withColumn("fate", F.coalesce("fate", F.when(F.col("_stored"), "already_stored"))).drop("_stored"))
-    return rows.withColumn("fate", F.coalesce("fate", F.lit("loaded")))
+        fates = (fates.join(first, ORD, "left")
+                 .withColumn("fate", F.coalesce("fate", F.when(F.col("_first").isNull(), "repeated_key"))).drop("_first"))
+    if "admission_id" in ids:
+        fates = (fates.join(stored.select("admission_id", F.lit(True).alias("_stored")), "admission_id", "left")
+                 .withColumn("fate", F.coalesce("fate", F.when(F.col("_stored"), "already_stored"))).drop("_stored"))
+    fates = fates.select(ORD, F.coalesce("fate", F.lit("loaded")).alias("_fate"))
+    found = F.when(~has_value, "no_value").otherwise(F.coalesce("_fate", F.lit("duplicate")))
+    rows = raw.join(fates.hint("shuffle_hash"), ORD, "left").withColumn(
+        C.RAW_ROW, F.struct(*(c for c in raw.columns if c != ORD), found.alias("_fate")))
+    return rules.typed(rows).withColumn("fate", F.col(f"{C.RAW_ROW}._fate"))
 
 
 def set_aside(rows: DataFrame) -> DataFrame:
     """The rows that are not kept, with all raw columns and the ``reason``."""
-    return rows.where(~F.col("fate").isin(KEPT)).select(f"{C.RAW_ROW}.*", F.col("fate").alias("reason")).drop("_has_value")
+    return rows.where(~F.col("fate").isin(KEPT)).select(f"{C.RAW_ROW}.*", F.col("fate").alias("reason")).drop("_fate")

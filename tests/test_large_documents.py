@@ -49,3 +49,11 @@ def test_lab_history_hashes_the_ids_of_documents(spark):
     registry = raw_frame(spark, "ehr_registry", [{"patient_id": 1, "ehr_id": "e"}])
     patients = spark.createDataFrame([(1,)], "patient_id long")
     assert plan(audit.patient_lab_history(documents(spark), registry, patients)).count("ShuffledHashJoin") >= 2
+
+
+def test_whole_raw_rows_are_joined_once(spark):
+    raw = raw_frame(spark, "hosp_labevents", [{"subject_id": 9, "hadm_id": "10", "itemid": 5, "valuenum": "1"}])
+    stays = spark.createDataFrame([(10,)], "admission_id long")
+    found = fates.with_fates(raw, fates.RULES["labs"], stays, stays)
+    assert plan(found).count("ShuffledHashJoin") == 1
+    assert [r.fate for r in found.collect()] == ["already_stored"]
