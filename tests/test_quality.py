@@ -218,3 +218,36 @@ def test_lab_without_a_value_is_no_mismatch(spark, loaded):
     labs = ct.labs.withColumn("valuenum", F.lit(None).cast("double")).withColumn("value", F.lit(None).cast("string"))
     issues = R.reconcile_values(ct.admissions, labs, ct.prescriptions, store).where("kind = 'lab'")
     assert issues.count() == 0
+
+
+def test_checks_of_documents_parsed_once_equal_checks_of_their_texts(spark, loaded):
+    ct, store, registry = loaded
+    # Documents damaged for the test: cut off, emptied, mistyped, or with other values, labels and times.
+    text, kind = F.col("composition"), F.pmod(F.xxhash64("composition_id"), F.lit(8))
+    damaged = store.withColumn("composition", F.when(kind == 0, F.substring(text, 1, 300)).when(kind == 1, '{"content":[]}')
+                               .when(kind == 2, F.regexp_replace(text, '"time":\\{[^{}]*\\}', '"time":"soon"'))
+                               .when(kind == 3, F.regexp_replace(text, '"value":"[0-9.]+ [^"]*"', '"value":"-1"'))
+                               .when(kind == 4, F.replace(text, F.lit("Medication item"), F.lit("Drug")))
+                               .when(kind == 5, F.regexp_replace(text, "T[0-9]{2}:", "T00:")).otherwise(text))
+    facts = R.document_facts(damaged)
+    checks = {
+        "totals": lambda s: R.store_totals(s, registry, ct.patients),
+        "labs": lambda s: R.reconcile_lab_counts(ct.labs, s),
+        "orders": lambda s: R.reconcile_medication_counts(ct.prescriptions, s),
+        "times": lambda s: R.reconcile_admit_times(ct.admissions, s),
+        "children": lambda s: R.unexpected_children(ct.admissions, ct.labs.limit(1), ct.prescriptions.limit(1), s),
+        "values": lambda s: R.reconcile_values(ct.admissions, ct.labs, ct.prescriptions, s),
+        "empty": lambda s: R.empty_compositions(s),
+    }
+    for name, check in checks.items():
+        found = sorted(map(str, check(facts).collect()))
+        assert found and found == sorted(map(str, check(damaged).collect())), name
+
+
+def test_a_saved_report_parses_each_document_once(spark, loaded, scratch):
+    ct, store, registry = loaded
+    R.document_facts(store).write.parquet(f"{scratch}/facts")
+    parts = R.report_parts(ct.patients, ct.admissions, ct.labs, ct.prescriptions, lambda: store, lambda: registry, None,
+                           facts=lambda: spark.read.parquet(f"{scratch}/facts"))
+    for names, compute in parts:
+        assert "from_json" not in compute()._jdf.queryExecution().optimizedPlan().toString(), names
