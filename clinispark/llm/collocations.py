@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clinispark.llm.frames import column, stored, utf8
+from clinispark.session import setting
 
 #: Bytes that end a piece of text, and A-Z: no phrase crosses the former, the latter are lower-cased.
 BREAK = b"."
@@ -22,36 +22,49 @@ TABLE = bytes(BREAK[0] if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c +
               for c in range(256))
 #: Bytes of text that a task counts at once, about.
 CHUNK = 1 << 24
+#: Bytes of the batches in which tasks get the texts, and rows of those they return: neither side holds more at once.
+BATCH_BYTES = "4m"
+BATCH_ROWS = 1 << 16
 #: Distinct suffixes in one group, about: bounds the memory that builds a subtree.
 GROUP_SUFFIXES = 1 << 18
 #: Bits of the filter of frequent words or pairs, at most: what it wrongly lets through is counted exactly later.
 FILTER_BITS = 1 << 27
 FILTER_PART = 1 << 20
+#: Bits for each frequent word or pair, while there is room: of the rare ones, at most one in so many gets through.
+BITS_EACH = 64
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """``lang, word numbers, words`` of an Arrow batch's texts; number 0 stands between two pieces."""
-    texts = utf8(batch.column("text"))
-    langs = batch.column("lang").to_pylist()
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[str]]]:
+    """``lang, word numbers, words`` of the batches' texts; number 0 stands between two pieces."""
     held: dict[str, list[bytes]] = {}
-    size: dict[str, int] = {}
-    for lang, text in zip(langs, texts):
-        if text:
-            held.setdefault(lang, []).append(text)
-            size[lang] = size.get(lang, 0) + len(text)
-            if size[lang] >= CHUNK:
-                yield lang, *_numbered(held.pop(lang))
-                del size[lang]
-    for lang, rest in held.items():
-        yield lang, *_numbered(rest)
-
-
-def _numbered(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    words = (b"\n".join(texts) + b"\n").translate(TABLE).replace(BREAK, b" . ").split()
-    numbers = dict.fromkeys([BREAK, *words])
-    numbers = dict(zip(numbers, range(len(numbers))))
-    return (np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)),
-            np.array([w.decode("utf-8", "replace") for w in numbers], object))
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch.column("lang"), batch.column("text").cast(pa.large_binary())):
+            if text := text.as_py():
+                held.setdefault(lang.as_py(), []).append(text)
+                size += len(text)
+            if size >= CHUNK:
+                yield from _emptied(held)
+                size = 0
+    yield from _emptied(held)
+
+
+def _emptied(held: dict[str, list[bytes]]) -> Iterator[tuple[str, np.ndarray, list[str]]]:
+    for lang in list(held):
+        yield lang, *_numbered(held.pop(lang))
+
+
+def _numbered(texts: list[bytes]) -> tuple[np.ndarray, list[str]]:
+    """Split in Arrow: a Python object for each word would take several times the memory of the texts."""
+    text = b"\n".join([b"", *texts, b""]).translate(TABLE).replace(BREAK, b" . ")[1:-1]
+    whole = pa.Array.from_buffers(pa.large_string(), 1, [None, pa.py_buffer(np.array([0, len(text)])), pa.py_buffer(text)])
+    found = pc.ascii_split_whitespace(whole).values.dictionary_encode()
+    return found.indices.to_numpy(), [w.decode("utf-8", "replace") for w in utf8(found.dictionary)]
+
+
+def _phrases(rows: np.ndarray, words: pa.Array) -> pa.Array:
+    """The words that each row numbers, joined by spaces; those that are null are left out."""
+    return pc.binary_join_element_wise(*(words.take(pa.array(r)) for r in rows.T), " ", null_handling="skip")
 
 
 # --------------------------------------------------------------------------- filter of frequent words and pairs
@@ -61,10 +74,10 @@ def _hashes(lang: str, words) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
 
 
-def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each word and the next one."""
+def _pair_hashes(hashes: np.ndarray, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash for the word at each of ``places`` and the next one."""
     with np.errstate(over="ignore"):
-        x = hashes[:-1] * np.uint64(3) + hashes[1:]
+        x = hashes[at[places]] * np.uint64(3) + hashes[at[places + 1]]
         x = (x ^ x >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
         return x ^ x >> np.uint64(29)
 
@@ -72,7 +85,7 @@ def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
 def _filter(hashes: DataFrame) -> np.ndarray:
     """An array with a bit for each of ``hashes`` (column ``hash``); each part of it is built by a task."""
     bits = FILTER_PART
-    while bits < min(FILTER_BITS, 16 * hashes.count()):
+    while bits < min(FILTER_BITS, BITS_EACH * hashes.count()):
         bits *= 2
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
@@ -93,20 +106,16 @@ def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 # --------------------------------------------------------------------------- counts over the texts
-def _counted(hashes: np.ndarray) -> pa.RecordBatch:
-    found, n = np.unique(hashes, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+def _batches(**columns) -> list[pa.RecordBatch]:
+    return pa.table(columns).to_batches(max_chunksize=BATCH_ROWS)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``lang, word, n``: how often each word occurs."""
     def run(batches):
-        for batch in batches:
-            for lang, at, words in _chunks(batch):
-                n = np.bincount(at, minlength=len(words))[1:]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(n), pa.string()), pa.array(words[1:], pa.string()), pa.array(n)],
-                    ["lang", "word", "n"])
+        for lang, at, words in _chunks(batches):
+            n = np.bincount(at, minlength=len(words))[1:]
+            yield from _batches(lang=pa.repeat(lang, len(n)), word=pa.array(words[1:], pa.string()), n=n)
 
     return texts.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
@@ -114,13 +123,14 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def pair_counts(texts: DataFrame, frequent_words) -> DataFrame:
     """``hash, n``: how often each pair of frequent words occurs within a piece; pairs that share a hash count together."""
     def run(batches):
-        for batch in batches:
-            for lang, at, words in _chunks(batch):
-                hashes = _hashes(lang, words)
-                frequent = _is_set(frequent_words.value, hashes)
-                frequent[0] = False
-                both = frequent[at[:-1]] & frequent[at[1:]]
-                yield _counted(_pair_hashes(hashes[at])[both])
+        for lang, at, words in _chunks(batches):
+            hashes = _hashes(lang, words)
+            frequent = _is_set(frequent_words.value, hashes)
+            frequent[0] = False
+            frequent = frequent[at]
+            both = np.flatnonzero(frequent[:-1] & frequent[1:])
+            found, n = np.unique(_pair_hashes(hashes, at, both), return_counts=True)
+            yield from _batches(hash=found.view(np.int64), n=n)
 
     return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
@@ -132,24 +142,21 @@ def suffixes(texts: DataFrame, frequent_pairs, longest: int) -> DataFrame:
     tasks before they are shuffled by the whole suffix, so no key is hot.
     """
     def run(batches):
-        for batch in batches:
-            for lang, at, words in _chunks(batch):
-                goes_on = _is_set(frequent_pairs.value, _pair_hashes(_hashes(lang, words)[at])) & (at[:-1] > 0) & (at[1:] > 0)
-                goes_on = np.concatenate([goes_on, np.zeros(longest, bool)])
-                starts = np.flatnonzero(goes_on)
-                rows, open_ = np.zeros((len(starts), longest), np.int64), np.ones(len(starts), bool)
-                rows[:, 0] = at[starts]
-                for k in range(1, longest):
-                    open_ &= goes_on[starts + k - 1]
-                    rows[open_, k] = at[starts[open_] + k]
-                rows = rows[np.lexsort(rows.T[::-1])]
-                first = np.flatnonzero(_changes(rows))
-                n, rows = np.diff(np.append(first, len(rows))), rows[first]
-                columns = [pa.array(np.where(r > 0, words[r], None), pa.string()) for r in rows.T]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(rows), pa.string()),
-                     pc.binary_join_element_wise(*columns, " ", null_handling="skip"), pa.array(n, pa.int64())],
-                    ["lang", "suffix", "n"])
+        for lang, at, words in _chunks(batches):
+            starts = np.flatnonzero((at[:-1] > 0) & (at[1:] > 0))
+            starts = starts[_is_set(frequent_pairs.value, _pair_hashes(_hashes(lang, words), at, starts))]
+            goes_on = np.zeros(len(at) + longest, bool)
+            goes_on[starts] = True
+            rows, open_ = np.zeros((len(starts), longest), np.int32), np.ones(len(starts), bool)
+            rows[:, 0] = at[starts]
+            for k in range(1, longest):
+                open_ &= goes_on[starts + k - 1]
+                rows[open_, k] = at[starts[open_] + k]
+            rows = rows[np.lexsort(rows.T[::-1])]
+            first = np.flatnonzero(_changes(rows))
+            n = np.diff(np.append(first, len(rows)))
+            found = _phrases(rows[first], pa.array([None, *words[1:]], pa.string()))
+            yield from _batches(lang=pa.repeat(lang, len(n)), suffix=found, n=n)
 
     found = texts.mapInArrow(run, "lang string, suffix string, n long")
     return found.groupBy("lang", "suffix").agg(F.sum("n").alias("n"))
@@ -196,32 +203,35 @@ def subtree_counts(leaves: DataFrame, longest: int, min_count: int, group_size:
     them.  The subtree of a group is its sorted suffixes: a node is a run with
     the same first words, and its count is the total of the leaves in the run.
     """
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        split = [s.split(" ") for s in rows["suffix"]]
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        table = np.zeros((len(split), longest + 1), np.int64)
-        table[:, 0] = pd.factorize(rows["lang"])[0]
+    def build(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        split = pc.split_pattern(rows["suffix"].chunk(0), " ")
+        found = split.flatten().dictionary_encode()
+        words = pa.concat_arrays([pa.nulls(1, found.dictionary.type), found.dictionary])
+        sizes = pc.list_value_length(split).to_numpy()
+        table = np.zeros((len(split), longest + 1), np.int32)
+        table[:, 0] = rows["lang"].chunk(0).dictionary_encode().indices
         row = np.repeat(np.arange(len(split)), sizes)
         place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        table[row, place + 1] = pd.factorize(np.array(list(chain.from_iterable(split)), object))[0] + 1
+        table[row, place + 1] = found.indices.to_numpy() + 1
         order = np.lexsort(table.T[::-1])
         table, n, depth = table[order], rows["n"].to_numpy()[order], rows["depth"].to_numpy()[order]
-        langs, phrases, lengths, counts = [], [], [], []
-        for words in range(2, longest + 1):
-            first = np.flatnonzero(_changes(table[:, :words + 1]))
+        nodes = []
+        for size in range(2, longest + 1):
+            first = np.flatnonzero(_changes(table[:, :size + 1]))
             total = np.add.reduceat(n, first)
-            node = (table[first, words] > 0) & (total >= min_count) & (depth[first] <= words)
-            at = order[first[node]]
-            langs += rows["lang"].iloc[at].tolist()
-            phrases += [" ".join(split[i][:words]) for i in at]
-            lengths += [words] * len(at)
-            counts += total[node].tolist()
-        return pd.DataFrame({"lang": langs, "phrase": phrases, "words": lengths, "a": counts}, dtype=object)
+            node = (table[first, size] > 0) & (total >= min_count) & (depth[first] <= size)
+            at = first[node]
+            nodes.append(pa.table({"lang": rows["lang"].take(pa.array(order[at])),
+                                   "phrase": _phrases(table[at, 1:size + 1], words),
+                                   "words": np.full(len(at), size, np.int32), "a": total[node]}))
+        return pa.concat_tables(nodes)
 
     rows, extended = grouped(leaves, longest, group_size)
     groups = leaves.count() // group_size + 1
-    nodes = (rows.groupBy(F.pmod(F.xxhash64("lang", "prefix"), F.lit(groups)).alias("group"))
-             .applyInPandas(build, "lang string, phrase string, words int, a long"))
+    group = F.pmod(F.xxhash64("lang", "prefix"), F.lit(groups)).alias("group")
+    nodes = (rows.select(group, "lang", "suffix", "n", "depth").groupBy("group")
+             .applyInArrow(build, "lang string, phrase string, words int, a long"))
     if extended is not None:
         nodes = nodes.unionByName(extended.where(F.col("a") >= min_count))
     return nodes
@@ -273,16 +283,17 @@ def mine_phrases(documents: DataFrame, text: str = "text", lang: str = "lang", l
     of frequent pairs, in subtrees of bounded size.  Null and empty texts
     have no words; a null language is ``und``.
     """
-    spark = documents.sparkSession.sparkContext
+    spark = documents.sparkSession
     texts = documents.select(column(text).alias("text"), F.coalesce(column(lang), F.lit("und")).alias("lang"))
-    # Rare words matter only for the total, so they are added up before anything is written.
-    words = stored(word_counts(texts).groupBy("lang", F.when(F.col("n") >= min_count, F.col("word")).alias("phrase"))
-                   .agg(F.sum("n").alias("a")), "word-counts")
-    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    frequent = words.where("phrase is not null").withColumn("words", F.lit(1))
-    known = spark.broadcast(_filter(frequent.select(F.xxhash64("lang", "phrase").alias("hash"))))
-    pairs = stored(pair_counts(texts, known).where(F.col("n") >= min_count), "frequent-pairs")
-    leaves = stored(suffixes(texts, spark.broadcast(_filter(pairs)), longest), "suffixes")
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        # Rare words matter only for the total, so they are added up before anything is written.
+        words = stored(word_counts(texts).groupBy("lang", F.when(F.col("n") >= min_count, F.col("word")).alias("phrase"))
+                       .agg(F.sum("n").alias("a")), "word-counts")
+        totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
+        frequent = words.where("phrase is not null").withColumn("words", F.lit(1))
+        known = spark.sparkContext.broadcast(_filter(frequent.select(F.xxhash64("lang", "phrase").alias("hash"))))
+        pairs = stored(pair_counts(texts, known).where(F.col("n") >= min_count), "frequent-pairs")
+        leaves = stored(suffixes(texts, spark.sparkContext.broadcast(_filter(pairs)), longest), "suffixes")
     phrases = stored(frequent.unionByName(subtree_counts(leaves, longest, min_count, group_size)), "frequent-phrases")
     kept = scored(phrases, totals).join(within_longer(phrases), ["lang", "phrase"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))

@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from clinispark.llm.collocations import mine_phrases
+from clinispark.llm.collocations import _filter, _numbered, mine_phrases
 from tests.llm.rows import SCHEMA, empty, frame
 
 
@@ -71,3 +73,21 @@ def test_counts_beyond_64_bits_are_exact(spark):
 def test_an_empty_table_has_no_phrases(spark):
     assert mine_phrases(empty(spark)).count() == 0
     assert mine_phrases(spark.createDataFrame([(1, None, None, None, 1, 0.5, "")], SCHEMA)).count() == 0
+
+
+def test_splitting_texts_makes_no_python_object_for_each_word():
+    r = random.Random(5)
+    texts = [" ".join(f"w{r.randrange(20_000)}" for _ in range(50_000)).encode() for _ in range(20)]
+    tracemalloc.start()
+    try:
+        at, words = _numbered(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * sum(map(len, texts))
+    assert [words[i] for i in at if i] == b" ".join(texts).decode().split()
+
+
+def test_the_filter_lets_few_rare_pairs_through(spark):
+    bits = np.unpackbits(_filter(spark.range(60_000).selectExpr("xxhash64(id) as hash")))
+    assert 0 < bits.mean() <= 1 / 64
